@@ -1,7 +1,10 @@
 """Bank side: available balances, pending fees, hand-kept balances.
 
 Label and date filters run before deduplication and joins, and the date
-filters reach the Parquet scan. Only the fee accounts' rows take part in the
+filters reach the Parquet scan. Repeated lines are identical copies, so
+``distinct()`` over the projected columns removes them; unlike keeping the
+first row per key, it lets later filters (the reporting window, an account)
+move below the shuffle into the scan. Only the fee accounts' rows take part in the
 fee pairing; every other available balance passes through without a join.
 """
 
@@ -26,7 +29,7 @@ def available_balances(statement_lines: DataFrame, accounts: DataFrame, label: s
     lines = (
         statement_lines.where(label_equals("description", label))
         .select("line_id", "account_id", "posted_at", "amount")
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
     return _with_account_no(lines, accounts).select(
         "line_id",
@@ -44,7 +47,7 @@ def pending_fees(
     lines = (
         statement_lines.where((F.col("posted_at") >= ntz(cutoff)) & label_equals("description", label))
         .select("line_id", "account_id", "posted_at", "amount")
-        .dropDuplicates(["line_id"])
+        .distinct()
     )
     return _with_account_no(lines, accounts).select(
         "line_id",
@@ -60,7 +63,7 @@ def manual_bank_balances(manual_balances: DataFrame, accounts: DataFrame, cutoff
     rows = (
         manual_balances.where(F.col("posted_at") >= ntz(cutoff))
         .select("balance_id", "account_id", "posted_at", "balance")
-        .dropDuplicates(["balance_id"])
+        .distinct()
     )
     return _with_account_no(rows, accounts).select(
         "balance_id",

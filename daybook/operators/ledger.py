@@ -1,9 +1,11 @@
 """ERP side: signed entries, daily nets, running and closing balances, calendars.
 
 The ledger is the largest relation. Every operator here prunes it to the few
-columns it needs, deduplicates on ``entry_id`` (a unique key, so the shuffle
-is even however hot an account is) and aggregates before any join, so joins
-with ``accounts`` only ever see one row per account id.
+columns it needs, drops repeated entries (rows sharing ``entry_id`` are
+identical copies, so ``distinct()`` over the pruned columns keeps one, hashes
+evenly however hot an account is, and still lets filters reach the scan) and
+aggregates before any join, so joins with ``accounts`` only ever see one row
+per account id.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ def signed_entries(ledger: DataFrame, credit_code: int = 1) -> DataFrame:
         "account_id",
         day_of("posted_at").alias("day"),
         signed_amount("direction", "amount", credit_code).alias("signed_amount"),
-    ).dropDuplicates(["entry_id"])
+    ).distinct()
 
 
 def signed_amounts(ledger: DataFrame, credit_code: int = 1) -> DataFrame:
@@ -35,7 +37,7 @@ def signed_amounts(ledger: DataFrame, credit_code: int = 1) -> DataFrame:
         "posted_at",
         "direction",
         signed_amount("direction", "amount", credit_code).alias("signed_amount"),
-    ).dropDuplicates(["entry_id"])
+    ).distinct()
 
 
 def daily_movements(ledger: DataFrame, credit_code: int = 1) -> DataFrame:

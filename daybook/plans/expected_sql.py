@@ -7,13 +7,20 @@ calendar cross joined with every account, full outer joins). The statements
 read the source relations as tables or views named ``accounts``, ``ledger``,
 ``statement_lines``, ``manual_balances``, ``monthly_balances``,
 ``kpi_history`` and ``run_log``, in SQL that DuckDB runs.
+
+The period's dates appear as ``{AS_OF}``, ``{CUTOFF}`` and ``{RUN_AT}``; a
+query file may set its own with a header line such as ``-- as_of: 2026-01-30``.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
+from daybook.params import PERIOD_END
+
 _SQL = resources.files("daybook.plans") / "sql"
+_SETTING = re.compile(r"^-- (as_of|run_at|cutoff): (.+)$", re.MULTILINE)
 
 
 def names() -> list[str]:
@@ -27,11 +34,18 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The full statement of query ``name``: shared relations, then its SELECT."""
-    base = (_SQL / "_base.sql").read_text(encoding="utf-8")
     body = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
-    if body.lstrip().upper().startswith("WITH"):
-        return body
-    return f"{base}\n{body}"
+    settings = {
+        "as_of": PERIOD_END.as_of.isoformat(),
+        "cutoff": PERIOD_END.cutoff.isoformat(),
+        "run_at": f"{PERIOD_END.run_at:%Y-%m-%d %H:%M:%S}",
+    }
+    settings.update(dict(_SETTING.findall(body)))
+    if not body.lstrip().upper().startswith("WITH"):
+        body = (_SQL / "_base.sql").read_text(encoding="utf-8") + "\n" + body
+    for key, value in settings.items():
+        body = body.replace("{" + key.upper() + "}", value)
+    return body
 
 
 def statements() -> dict[str, str]:

@@ -10,13 +10,18 @@ table read back.
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.operators import diagnostics, history, matching, monthly
 from daybook.operators import ledger as ledger_ops
-from daybook.operators import matching
-from daybook.params import PERIOD_END, ReconParams
+from daybook.params import DAILY_JOB, PERIOD_END, ReconParams
+from daybook.plans.daily_run import PublishTargets, read_sources_from, run_daily
 from daybook.plans.reconcile import Reconciliation
+from daybook.sources import landing, sinks
 from daybook.sources.tables import ReconSources, read_source
+from daybook.sources.workspace import new_workspace
 
 
 def _recon(spark: SparkSession, source_dir: str, params: ReconParams = PERIOD_END) -> Reconciliation:
@@ -140,3 +145,198 @@ def overdue_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overdue_kpi_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return _as_of_mode(spark, source_dir).overdue_kpi
+
+
+# Account lookups and monthly snapshots --------------------------------------
+
+
+def lookup_account_no(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.lookup_account_no(
+        read_source(spark, source_dir, "ledger"), read_source(spark, source_dir, "accounts")
+    )
+
+
+def attach_account_no(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.attach_account_no(
+        read_source(spark, source_dir, "ledger"), read_source(spark, source_dir, "accounts")
+    )
+
+
+def active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.active_accounts(
+        read_source(spark, source_dir, "ledger"),
+        read_source(spark, source_dir, "accounts"),
+        PERIOD_END.activity_since,
+    )
+
+
+def active_monthly_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    accounts = read_source(spark, source_dir, "accounts")
+    return monthly.active_monthly_balances(
+        read_source(spark, source_dir, "monthly_balances"),
+        accounts,
+        active_accounts(spark, source_dir),
+    )
+
+
+def monthly_bank_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.monthly_bank_totals(
+        active_monthly_balances(spark, source_dir), PERIOD_END.activity_since
+    )
+
+
+def monthly_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return monthly.monthly_balance_check(
+        read_source(spark, source_dir, "monthly_balances"),
+        read_source(spark, source_dir, "ledger"),
+        read_source(spark, source_dir, "accounts"),
+        PERIOD_END.activity_since,
+        PERIOD_END.credit_code,
+    )
+
+
+# Diagnostics ---------------------------------------------------------------
+
+
+def ledger_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.ledger_anomalies(
+        read_source(spark, source_dir, "ledger"),
+        read_source(spark, source_dir, "accounts"),
+        PERIOD_END.as_of,
+    )
+
+
+def duplicate_bank_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = PERIOD_END
+    return diagnostics.duplicate_bank_balances(_recon(spark, source_dir).bank_balances, p.cutoff, p.as_of)
+
+
+def shared_account_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.shared_account_numbers(
+        read_source(spark, source_dir, "accounts"), PERIOD_END.excluded_name_token
+    )
+
+
+def unmatched_bank_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = PERIOD_END
+    recon = _recon(spark, source_dir)
+    return diagnostics.unmatched_bank_days(
+        recon.account_balances,
+        recon.bank_balances,
+        p.cutoff,
+        p.as_of,
+        p.tolerance_low,
+        p.tolerance_high,
+    )
+
+
+def lag_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.lag_distribution(_recon(spark, source_dir).account_lag_report)
+
+
+def balance_mode_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.balance_mode_differences(
+        _recon(spark, source_dir).account_lag_report,
+        _as_of_mode(spark, source_dir).account_lag_report,
+    )
+
+
+def daily_reconciliation_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = PERIOD_END
+    recon = _recon(spark, source_dir)
+    return diagnostics.daily_reconciliation_status(
+        recon.account_lag_report, recon.reconciled_days, p.cutoff, p.as_of
+    )
+
+
+def overdue_accounts_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = PERIOD_END
+    return diagnostics.overdue_accounts_by_day(
+        daily_reconciliation_status(spark, source_dir), p.cutoff, p.as_of
+    )
+
+
+def missing_balance_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = PERIOD_END
+    recon = _recon(spark, source_dir)
+    return diagnostics.missing_balance_days(
+        recon.last_statement_days, recon.bank_balances, p.cutoff, p.as_of
+    )
+
+
+# Histories -----------------------------------------------------------------
+
+
+def kpi_history_latest_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.kpi_history_latest_per_day(read_source(spark, source_dir, "kpi_history"))
+
+
+def latest_run_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.latest_run_status(read_source(spark, source_dir, "run_log"))
+
+
+# Landing and publishing ----------------------------------------------------
+
+
+def _land(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    return landing.land(spark, source_dir, name, f"{new_workspace(spark, 'landed')}/{name}")
+
+
+def land_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _land(spark, source_dir, "accounts")
+
+
+def land_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _land(spark, source_dir, "ledger")
+
+
+def land_statement_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _land(spark, source_dir, "statement_lines")
+
+
+def land_manual_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _land(spark, source_dir, "manual_balances")
+
+
+def land_monthly_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _land(spark, source_dir, "monthly_balances")
+
+
+def kpi_history_append(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appends the period's indicator to a history initialised from ``kpi_history``."""
+    path = f"{new_workspace(spark, 'kpi-history')}/kpi_history"
+    sinks.write_table(read_source(spark, source_dir, "kpi_history"), path)
+    sinks.append_kpi(overdue_kpi(spark, source_dir), path)
+    return sinks.read_kpi_history(spark, path)
+
+
+# The day that the replace-by-day run recomputes: the period's second-to-last day.
+REPLACED_DAY = ReconParams(as_of=date(2026, 1, 30), run_at=datetime(2026, 1, 30, 23, 0, 0))
+
+
+def kpi_history_replace_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recomputes one day's indicator and replaces that day's rows in the history."""
+    path = f"{new_workspace(spark, 'kpi-history')}/kpi_history"
+    sinks.create_kpi_history_by_day(read_source(spark, source_dir, "kpi_history"), path)
+    kpi = _recon(spark, source_dir, REPLACED_DAY).overdue_kpi
+    sinks.replace_kpi_day(kpi, path)
+    return sinks.read_kpi_history(spark, path)
+
+
+def run_log_success(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appends the daily job's success row to a log initialised from ``run_log``."""
+    path = f"{new_workspace(spark, 'run-log')}/run_log"
+    sinks.write_table(read_source(spark, source_dir, "run_log"), path)
+    sinks.append_run_log(history.run_log_row(spark, DAILY_JOB, PERIOD_END.run_at), path)
+    return sinks.read_run_log(spark, path)
+
+
+def daily_reconciliation_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily job for the period, publishing into fresh history and log tables."""
+    workspace = new_workspace(spark, "daily-run")
+    targets = PublishTargets(
+        kpi_history=f"{workspace}/kpi_history",
+        run_log=f"{workspace}/run_log",
+        staging=f"{workspace}/staging",
+    )
+    return run_daily(spark, read_sources_from(spark, source_dir), PERIOD_END, targets)
