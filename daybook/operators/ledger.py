@@ -182,41 +182,48 @@ def erp_daily_as_of(
 ) -> DataFrame:
     """Each number's balance as it stood at the end of every day of the window.
 
-    Per number, the daily nets are merged over its ids. Window days of each
-    number are added as probe rows and a running sum in (day, probe) order
-    gives every probe the total of the nets on or before its day. Undated
-    nets sort first, which counts them from the number's first dated day on,
-    as the probes never start before it. Each window partition holds one
-    number's movement days plus at most the window's days.
+    Per number, the daily nets are merged over its ids. In one pass over
+    those nets, each number's first dated day also emits the number's probe
+    days (the window days from that day on), and a running sum in (day,
+    probe) order gives every probe the total of the nets on or before its
+    day. Undated nets sort first, which counts them from the first dated day
+    on, as no probe comes before it. Both windows partition by number, so one
+    shuffle serves them, and a partition holds one number's movement days
+    plus at most the window's days.
     """
     numbers = account_numbers(accounts).select("account_id", "account_no")
-    per_id_day = daily_movements(ledger, credit_code)
     per_no_day = (
-        per_id_day.join(numbers, "account_id")
+        daily_movements(ledger, credit_code)
+        .join(numbers, "account_id")
         .where(F.col("account_no").isNotNull())
         .groupBy("account_no", "day")
         .agg(as_money_sum(F.sum("net_amount")).alias("net_amount"))
     )
-    first_days = per_no_day.groupBy("account_no").agg(F.min("day").alias("first_day"))
-    probes = first_days.select(
-        "account_no",
-        F.explode(
-            days_between(F.greatest(F.col("first_day"), F.lit(cutoff)), F.lit(as_of))
-        ).alias("day"),
-        F.lit(None).cast("decimal(38,2)").alias("net_amount"),
-        F.lit(1).alias("probe"),
-    )
-    movements = per_no_day.where(F.col("day").isNull() | (F.col("day") <= F.lit(as_of))).select(
-        "account_no", "day", "net_amount", F.lit(0).alias("probe")
-    )
-    through_day = (
-        Window.partitionBy("account_no")
-        .orderBy(F.col("day").asc_nulls_first(), F.col("probe"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_number = Window.partitionBy("account_no")
+    first_day = F.min("day").over(by_number)
+    movement = F.struct(
+        F.col("day").alias("day"), F.col("net_amount").alias("net_amount"), F.lit(0).alias("probe")
+    )
+    probe_days = F.transform(
+        days_between(F.greatest(F.col("first_day"), F.lit(cutoff)), F.lit(as_of)),
+        lambda d: F.struct(
+            d.alias("day"), F.lit(None).cast("decimal(38,2)").alias("net_amount"), F.lit(1).alias("probe")
+        ),
+    )
+    emitted = F.when(F.col("day") == F.col("first_day"), F.array_prepend(probe_days, movement)).otherwise(
+        F.array(movement)
+    )
+    rows = (
+        per_no_day.where(F.col("day").isNull() | (F.col("day") <= F.lit(as_of)))
+        .withColumn("first_day", first_day)
+        .select("account_no", F.explode(emitted).alias("row"))
+        .select("account_no", "row.*")
+    )
+    through_day = by_number.orderBy(F.col("day").asc_nulls_first(), F.col("probe")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
     return (
-        movements.unionByName(probes)
-        .withColumn("erp_balance", as_money_sum(F.sum("net_amount").over(through_day)))
+        rows.withColumn("erp_balance", as_money_sum(F.sum("net_amount").over(through_day)))
         .where(F.col("probe") == 1)
         .select("account_no", "day", "erp_balance")
     )

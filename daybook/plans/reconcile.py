@@ -1,9 +1,14 @@
-"""The reconciliation as one lazy plan: sources in, report and indicator out.
+"""The reconciliation as one plan: sources in, report and indicator out.
 
 :class:`Reconciliation` wires the operators for one set of sources and
-parameters. Nothing runs until an action on one of its results; shared
-pieces (the bank rows, the account balances) are plain DataFrames that
-Catalyst plans once per action and that exchange reuse shares within it.
+parameters. Two intermediates feed several branches of the matching: the
+per-number ERP balances (one row per account number; the calendar start is
+a scalar over them) and the reporting window's bank rows. Catalyst pushes
+different filters into each branch, so it cannot share them by exchange
+reuse; left lazy, each branch would rescan and re-aggregate the ledger and
+the statement feed. They are therefore staged once as tables in the
+cluster's shared folder (``stage=True``, the default) and every branch reads
+the staged copy. Everything else stays lazy until an action.
 """
 
 from __future__ import annotations
@@ -12,18 +17,24 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.operators import bank as bank_ops
 from daybook.operators import ledger as ledger_ops
 from daybook.operators import matching, report
 from daybook.params import ReconParams
 from daybook.sources.tables import ReconSources
+from daybook.sources.workspace import stage
 
 
 @dataclass(frozen=True)
 class Reconciliation:
     sources: ReconSources
     params: ReconParams
+    stage: bool = True
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        return stage(df, name) if self.stage else df
 
     # Bank side -----------------------------------------------------------
     @cached_property
@@ -60,6 +71,13 @@ class Reconciliation:
             p.cutoff,
         )
 
+    @cached_property
+    def window_bank_balances(self) -> DataFrame:
+        """Bank rows of the reporting window ``[cutoff, as_of]``."""
+        p = self.params
+        rows = self.bank_balances.where(F.col("day").between(F.lit(p.cutoff), F.lit(p.as_of)))
+        return self._shared(rows, "window_bank_balances")
+
     # ERP side ------------------------------------------------------------
     @cached_property
     def daily_movements(self) -> DataFrame:
@@ -76,7 +94,8 @@ class Reconciliation:
 
     @cached_property
     def account_balances(self) -> DataFrame:
-        return ledger_ops.account_balances(self.closing_balances, self.sources.accounts)
+        balances = ledger_ops.account_balances(self.closing_balances, self.sources.accounts)
+        return self._shared(balances, "account_balances")
 
     @cached_property
     def erp_daily_latest(self) -> DataFrame:
@@ -95,7 +114,7 @@ class Reconciliation:
         if p.balance_mode == "latest":
             return matching.reconciled_days_latest(
                 self.account_balances,
-                self.bank_balances,
+                self.window_bank_balances,
                 p.cutoff,
                 p.as_of,
                 p.tolerance_low,
@@ -104,7 +123,7 @@ class Reconciliation:
             )
         return matching.reconciled_days(
             self.erp_daily_as_of,
-            self.bank_balances,
+            self.window_bank_balances,
             p.cutoff,
             p.as_of,
             p.tolerance_low,

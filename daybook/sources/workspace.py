@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,3 +34,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Registers the configured shared folder for ``DataFrame.checkpoint``."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/daybook/rdd-checkpoints")
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as a table in a fresh shared folder and reads it back.
+
+    Used for intermediates that several branches of one plan read: each
+    branch then scans the staged copy instead of recomputing it, and the
+    lineage stops here, so a lost executor recomputes from the copy.
+    """
+    spark = df.sparkSession
+    path = f"{new_workspace(spark, 'staged')}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
