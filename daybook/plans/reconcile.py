@@ -9,6 +9,10 @@ reuse; left lazy, each branch would rescan and re-aggregate the ledger and
 the statement feed. They are therefore staged once as tables in the
 cluster's shared folder (``stage=True``, the default) and every branch reads
 the staged copy. Everything else stays lazy until an action.
+
+A reconciliation can also start from parts that are maintained elsewhere,
+such as streaming state: closing balances per id, bank rows, and last
+statement days per number (:meth:`Reconciliation.from_parts`).
 """
 
 from __future__ import annotations
@@ -32,6 +36,25 @@ class Reconciliation:
     sources: ReconSources
     params: ReconParams
     stage: bool = True
+    closing_part: DataFrame | None = None
+    bank_part: DataFrame | None = None
+    statement_days_part: DataFrame | None = None
+
+    @classmethod
+    def from_parts(
+        cls,
+        accounts: DataFrame,
+        closing_balances: DataFrame,
+        bank_balances: DataFrame,
+        last_statement_days: DataFrame,
+        params: ReconParams,
+        stage: bool = True,
+    ) -> Reconciliation:
+        """A latest-mode reconciliation over maintained parts instead of raw sources."""
+        if params.balance_mode != "latest":
+            raise ValueError("parts carry final balances only; use balance_mode='latest'")
+        sources = ReconSources(accounts, None, None, None)
+        return cls(sources, params, stage, closing_balances, bank_balances, last_statement_days)
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
         return stage(df, name) if self.stage else df
@@ -60,6 +83,8 @@ class Reconciliation:
 
     @cached_property
     def bank_balances(self) -> DataFrame:
+        if self.bank_part is not None:
+            return self.bank_part
         s, p = self.sources, self.params
         return bank_ops.bank_balances(
             s.statement_lines,
@@ -89,6 +114,8 @@ class Reconciliation:
 
     @cached_property
     def closing_balances(self) -> DataFrame:
+        if self.closing_part is not None:
+            return self.closing_part
         s, p = self.sources, self.params
         return ledger_ops.closing_balances(s.ledger, s.accounts, p.credit_code)
 
@@ -134,6 +161,8 @@ class Reconciliation:
     # Report --------------------------------------------------------------
     @cached_property
     def last_statement_days(self) -> DataFrame:
+        if self.statement_days_part is not None:
+            return self.statement_days_part
         s = self.sources
         return report.last_statement_days(s.statement_lines, s.accounts)
 

@@ -13,15 +13,20 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from daybook.operators import diagnostics, history, matching, monthly
 from daybook.operators import ledger as ledger_ops
 from daybook.params import DAILY_JOB, PERIOD_END, ReconParams
 from daybook.plans.daily_run import PublishTargets, read_sources_from, run_daily
 from daybook.plans.reconcile import Reconciliation
+from daybook.schemas import LEDGER
 from daybook.sources import landing, sinks
 from daybook.sources.tables import ReconSources, read_source
 from daybook.sources.workspace import new_workspace
+from daybook.streaming import queries as stream_queries
+from daybook.streaming.overdue import StreamingReconciliation, StreamLayout
+from daybook.streaming.tables import StreamSource, use_rocksdb_state
 
 
 def _recon(spark: SparkSession, source_dir: str, params: ReconParams = PERIOD_END) -> Reconciliation:
@@ -340,3 +345,106 @@ def daily_reconciliation_run(spark: SparkSession, source_dir: str) -> DataFrame:
         staging=f"{workspace}/staging",
     )
     return run_daily(spark, read_sources_from(spark, source_dir), PERIOD_END, targets)
+
+
+# Streaming -----------------------------------------------------------------
+
+
+def _stream_layout(spark: SparkSession) -> StreamLayout:
+    use_rocksdb_state(spark)
+    return StreamLayout(new_workspace(spark, "streams"))
+
+
+def _finish(*started: StreamingQuery) -> None:
+    for query in started:
+        query.awaitTermination()
+
+
+def streaming_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lands the ledger extract as a stream, one row per entry."""
+    layout = _stream_layout(spark)
+    target = layout.table("ledger")
+    _finish(
+        stream_queries.start_ledger_ingest(
+            spark, StreamSource.table_in(source_dir, "ledger"), target, layout.checkpoint("ledger")
+        )
+    )
+    return sinks.read_table(spark, target, LEDGER)
+
+
+def streaming_daily_movements(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = _stream_layout(spark)
+    target = layout.table("daily_movements")
+    _finish(
+        stream_queries.start_daily_movements(
+            spark,
+            StreamSource.table_in(source_dir, "ledger"),
+            target,
+            layout.checkpoint("daily_movements"),
+            PERIOD_END.credit_code,
+        )
+    )
+    return stream_queries.read_daily_movements(spark, target)
+
+
+def streaming_closing_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = _stream_layout(spark)
+    target = layout.table("closing_balances")
+    _finish(
+        stream_queries.start_closing_balances(
+            spark,
+            StreamSource.table_in(source_dir, "ledger"),
+            read_source(spark, source_dir, "accounts"),
+            target,
+            layout.checkpoint("closing_balances"),
+            PERIOD_END.credit_code,
+        )
+    )
+    return stream_queries.read_closing_balances(spark, target)
+
+
+def streaming_last_statement_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = _stream_layout(spark)
+    target = layout.table("last_statement_days")
+    _finish(
+        stream_queries.start_last_statement_days(
+            spark,
+            StreamSource.table_in(source_dir, "statement_lines"),
+            read_source(spark, source_dir, "accounts"),
+            target,
+            layout.checkpoint("last_statement_days"),
+        )
+    )
+    return stream_queries.read_last_statement_days(spark, target)
+
+
+def streaming_bank_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    layout = _stream_layout(spark)
+    accounts = read_source(spark, source_dir, "accounts")
+    target = layout.table("bank_balances")
+    _finish(
+        *stream_queries.start_bank_balances(
+            spark,
+            StreamSource.table_in(source_dir, "statement_lines"),
+            StreamSource.table_in(source_dir, "manual_balances"),
+            accounts,
+            target,
+            layout.checkpoint("bank_balances"),
+            PERIOD_END,
+        )
+    )
+    return stream_queries.read_bank_balances(spark, target, accounts, PERIOD_END)
+
+
+def streaming_overdue_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
+    streams = StreamingReconciliation(
+        spark,
+        StreamSource.table_in(source_dir, "ledger"),
+        StreamSource.table_in(source_dir, "statement_lines"),
+        StreamSource.table_in(source_dir, "manual_balances"),
+        read_source(spark, source_dir, "accounts"),
+        _stream_layout(spark),
+        PERIOD_END,
+    )
+    _finish(*streams.start())
+    return streams.current_kpi()
