@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.operators import diagnostics, history, matching, monthly
 from daybook.operators import ledger as ledger_ops
 from daybook.params import DAILY_JOB, PERIOD_END, ReconParams
+from daybook.plans import backfill
 from daybook.plans.daily_run import PublishTargets, read_sources_from, run_daily
 from daybook.plans.reconcile import Reconciliation
 from daybook.schemas import LEDGER
@@ -448,3 +449,11 @@ def streaming_overdue_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     _finish(*streams.start())
     return streams.current_kpi()
+
+
+# Backfill ------------------------------------------------------------------
+
+
+def kpi_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The indicator for every day of the period's window, as known at each day's end."""
+    return backfill.kpi_backfill(ReconSources.read(spark, source_dir), PERIOD_END)
