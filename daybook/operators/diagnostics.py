@@ -212,3 +212,49 @@ def missing_balance_days(
         F.coalesce(F.col("missing_weekdays"), F.lit(0)).cast("bigint").alias("missing_weekdays"),
         "first_missing_day",
     )
+
+
+def stalled_feeds(
+    report: DataFrame, last_statement: DataFrame, as_of: date, max_weekdays_behind: int = 1
+) -> DataFrame:
+    """Reported numbers whose statement feed stopped before ``as_of``.
+
+    The lag report measures how far the last reconciled day trails the last
+    statement day, so an account whose feed stopped keeps a small lag and
+    never looks overdue. This counts the weekdays after the last statement
+    day through ``as_of``; more than ``max_weekdays_behind`` marks the feed
+    as stalled.
+    """
+    per_number = report.groupBy("account_no").agg(F.bool_or("is_overdue").alias("is_overdue"))
+    later_days = days_between(F.date_add("last_statement_day", 1), F.lit(as_of))
+    weekdays_behind = F.size(F.filter(later_days, lambda d: ~F.dayofweek(d).isin(1, 7)))
+    return per_number.join(last_statement, "account_no").select(
+        "account_no",
+        "last_statement_day",
+        F.datediff(F.lit(as_of), "last_statement_day").alias("days_behind"),
+        weekdays_behind.cast("bigint").alias("weekdays_behind"),
+        "is_overdue",
+        (weekdays_behind > F.lit(max_weekdays_behind)).alias("stalled"),
+    )
+
+
+def manual_balance_corrections(manual: DataFrame) -> DataFrame:
+    """Account-days of the hand-kept feed with two or more different balances.
+
+    Both rows take part in the match (one of them is a correction), so the
+    day reconciles if either is within tolerance. ``latest_balance`` is the
+    one entered last; ties on entry time keep the larger balance.
+    """
+    latest = F.max_by("balance", F.struct("entered_at", "balance"))
+    return (
+        manual.where(F.col("account_no").isNotNull())
+        .groupBy("account_no", "day")
+        .agg(
+            F.count(F.lit(1)).alias("balance_rows"),
+            F.count_distinct("balance").alias("distinct_balances"),
+            F.min("balance").alias("min_balance"),
+            F.max("balance").alias("max_balance"),
+            latest.alias("latest_balance"),
+        )
+        .where(F.col("distinct_balances") >= 2)
+    )

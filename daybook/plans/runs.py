@@ -13,8 +13,10 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions import day_of, ntz
 from daybook.operators import diagnostics, history, matching, monthly
 from daybook.operators import ledger as ledger_ops
 from daybook.params import DAILY_JOB, PERIOD_END, ReconParams
@@ -23,7 +25,7 @@ from daybook.plans.daily_run import PublishTargets, read_sources_from, run_daily
 from daybook.plans.reconcile import Reconciliation
 from daybook.schemas import LEDGER
 from daybook.sources import landing, sinks
-from daybook.sources.tables import ReconSources, read_source
+from daybook.sources.tables import ReconSources, account_numbers, read_source
 from daybook.sources.workspace import new_workspace
 from daybook.streaming import queries as stream_queries
 from daybook.streaming.overdue import StreamingReconciliation, StreamLayout
@@ -270,6 +272,25 @@ def missing_balance_days(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def stalled_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    recon = _recon(spark, source_dir)
+    return diagnostics.stalled_feeds(recon.account_lag_report, recon.last_statement_days, PERIOD_END.as_of)
+
+
+def manual_balance_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hand-kept balances from the cutoff on, as compared, with the entry time kept."""
+    p = PERIOD_END
+    manual = read_source(spark, source_dir, "manual_balances")
+    rows = (
+        manual.where(F.col("posted_at") >= ntz(p.cutoff))
+        .select("balance_id", "account_id", "posted_at", "balance", "entered_at")
+        .distinct()
+        .join(account_numbers(read_source(spark, source_dir, "accounts")).select("account_id", "account_no"), "account_id")
+        .select("account_no", day_of("posted_at").alias("day"), "balance", "entered_at")
+    )
+    return diagnostics.manual_balance_corrections(rows)
+
+
 # Histories -----------------------------------------------------------------
 
 
