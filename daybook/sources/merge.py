@@ -6,6 +6,10 @@ entry can only collide with landed rows of its own entry day. The key lookup
 therefore reads only the landed partitions whose days occur in the extract;
 the rest of the history is never scanned. New entries are appended once, and
 merging the same extract again appends nothing.
+
+Writes are rebalanced on the entry day first, so each day lands in few files
+instead of one file per writing task; adaptive execution splits a day that
+is too large for one task and packs small days together.
 """
 
 from __future__ import annotations
@@ -28,9 +32,8 @@ def _with_entered_day(entries: DataFrame) -> DataFrame:
 
 def write_landed_ledger(entries: DataFrame, path: str) -> None:
     """Writes distinct entries as the landed ledger, partitioned by entry day."""
-    _with_entered_day(entries.dropDuplicates(["entry_id"])).write.mode("overwrite").partitionBy(
-        ENTERED_DAY
-    ).parquet(path)
+    rows = _with_entered_day(entries.dropDuplicates(["entry_id"]))
+    rows.hint("rebalance", ENTERED_DAY).write.mode("overwrite").partitionBy(ENTERED_DAY).parquet(path)
 
 
 def read_landed_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -49,5 +52,5 @@ def merge_ledger_extract(spark: SparkSession, path: str, extract: DataFrame) ->
             .join(extract_days, ENTERED_DAY, "left_semi")
         )
         incoming = incoming.join(landed_keys, [ENTERED_DAY, "entry_id"], "left_anti")
-    incoming.write.mode("append").partitionBy(ENTERED_DAY).parquet(path)
+    incoming.hint("rebalance", ENTERED_DAY).write.mode("append").partitionBy(ENTERED_DAY).parquet(path)
     return read_landed_ledger(spark, path)
