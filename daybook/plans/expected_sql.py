@@ -44,13 +44,18 @@ def names() -> list[str]:
     )
 
 
-def statement(name: str) -> str:
-    """The full statement of query ``name``: shared relations, then its SELECT."""
+def statement(name: str, as_of: date | None = None, cutoff: date | None = None) -> str:
+    """The full statement of query ``name``: shared relations, then its SELECT.
+
+    ``as_of`` and ``cutoff`` replace the period's dates (the run time becomes
+    23:00 on ``as_of``); a date set in the query file's header still wins.
+    """
     body = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
+    day = as_of or PERIOD_END.as_of
     settings = {
-        "as_of": PERIOD_END.as_of.isoformat(),
-        "cutoff": PERIOD_END.cutoff.isoformat(),
-        "run_at": f"{PERIOD_END.run_at:%Y-%m-%d %H:%M:%S}",
+        "as_of": day.isoformat(),
+        "cutoff": (cutoff or PERIOD_END.cutoff).isoformat(),
+        "run_at": f"{PERIOD_END.run_at:%Y-%m-%d %H:%M:%S}" if as_of is None else f"{day.isoformat()} 23:00:00",
     }
     settings.update(dict(_SETTING.findall(body)))
     each_day = _EACH_DAY.search(body)
