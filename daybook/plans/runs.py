@@ -23,13 +23,13 @@ from daybook.params import DAILY_JOB, PERIOD_END, ReconParams
 from daybook.plans import backfill
 from daybook.plans.daily_run import PublishTargets, read_sources_from, run_daily
 from daybook.plans.reconcile import Reconciliation
-from daybook.schemas import LEDGER
 from daybook.sources import landing, sinks
 from daybook.sources.tables import ReconSources, account_numbers, read_source
 from daybook.sources.workspace import new_workspace
 from daybook.streaming import queries as stream_queries
-from daybook.streaming.overdue import StreamingReconciliation, StreamLayout
-from daybook.streaming.tables import StreamSource, use_rocksdb_state
+from daybook.streaming.overdue import StreamingReconciliation
+from daybook.streaming.queries import StreamLayout
+from daybook.streaming.tables import StreamSource
 
 
 def _recon(spark: SparkSession, source_dir: str, params: ReconParams = PERIOD_END) -> Reconciliation:
@@ -372,104 +372,67 @@ def daily_reconciliation_run(spark: SparkSession, source_dir: str) -> DataFrame:
 # Streaming -----------------------------------------------------------------
 
 
-def _stream_layout(spark: SparkSession) -> StreamLayout:
-    use_rocksdb_state(spark)
-    return StreamLayout(new_workspace(spark, "streams"))
-
-
 def _finish(*started: StreamingQuery) -> None:
     for query in started:
         query.awaitTermination()
 
 
+def _feeds(spark: SparkSession, source_dir: str) -> StreamingReconciliation:
+    return StreamingReconciliation(
+        spark,
+        StreamSource.table_in(source_dir, "ledger"),
+        StreamSource.table_in(source_dir, "statement_lines"),
+        StreamSource.table_in(source_dir, "manual_balances"),
+        read_source(spark, source_dir, "accounts"),
+        StreamLayout(new_workspace(spark, "streams")),
+        PERIOD_END,
+    )
+
+
+def _ledger_feed(spark: SparkSession, source_dir: str) -> StreamLayout:
+    layout = StreamLayout(new_workspace(spark, "streams"))
+    source = StreamSource.table_in(source_dir, "ledger")
+    _finish(stream_queries.start_ledger_feed(spark, source, layout, PERIOD_END.credit_code))
+    return layout
+
+
 def streaming_ledger_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lands the ledger extract as a stream, one row per entry."""
-    layout = _stream_layout(spark)
-    target = layout.table("ledger")
-    _finish(
-        stream_queries.start_ledger_ingest(
-            spark, StreamSource.table_in(source_dir, "ledger"), target, layout.checkpoint("ledger")
-        )
-    )
-    return sinks.read_table(spark, target, LEDGER)
+    return stream_queries.read_landed_ledger(spark, _ledger_feed(spark, source_dir))
 
 
 def streaming_daily_movements(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _stream_layout(spark)
-    target = layout.table("daily_movements")
-    _finish(
-        stream_queries.start_daily_movements(
-            spark,
-            StreamSource.table_in(source_dir, "ledger"),
-            target,
-            layout.checkpoint("daily_movements"),
-            PERIOD_END.credit_code,
-        )
-    )
-    return stream_queries.read_daily_movements(spark, target)
+    return stream_queries.read_daily_movements(spark, _ledger_feed(spark, source_dir))
 
 
 def streaming_closing_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _stream_layout(spark)
-    target = layout.table("closing_balances")
-    _finish(
-        stream_queries.start_closing_balances(
-            spark,
-            StreamSource.table_in(source_dir, "ledger"),
-            read_source(spark, source_dir, "accounts"),
-            target,
-            layout.checkpoint("closing_balances"),
-            PERIOD_END.credit_code,
-        )
-    )
-    return stream_queries.read_closing_balances(spark, target)
+    layout = _ledger_feed(spark, source_dir)
+    return stream_queries.read_closing_balances(spark, layout, read_source(spark, source_dir, "accounts"))
 
 
 def streaming_last_statement_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _stream_layout(spark)
-    target = layout.table("last_statement_days")
-    _finish(
-        stream_queries.start_last_statement_days(
-            spark,
-            StreamSource.table_in(source_dir, "statement_lines"),
-            read_source(spark, source_dir, "accounts"),
-            target,
-            layout.checkpoint("last_statement_days"),
-        )
-    )
-    return stream_queries.read_last_statement_days(spark, target)
+    layout = StreamLayout(new_workspace(spark, "streams"))
+    source = StreamSource.table_in(source_dir, "statement_lines")
+    _finish(stream_queries.start_statement_feed(spark, source, layout, PERIOD_END))
+    return stream_queries.read_last_statement_days(spark, layout, read_source(spark, source_dir, "accounts"))
 
 
 def streaming_bank_balances(spark: SparkSession, source_dir: str) -> DataFrame:
-    layout = _stream_layout(spark)
-    accounts = read_source(spark, source_dir, "accounts")
-    target = layout.table("bank_balances")
+    layout = StreamLayout(new_workspace(spark, "streams"))
+    lines = StreamSource.table_in(source_dir, "statement_lines")
+    manual = StreamSource.table_in(source_dir, "manual_balances")
     _finish(
-        *stream_queries.start_bank_balances(
-            spark,
-            StreamSource.table_in(source_dir, "statement_lines"),
-            StreamSource.table_in(source_dir, "manual_balances"),
-            accounts,
-            target,
-            layout.checkpoint("bank_balances"),
-            PERIOD_END,
-        )
+        stream_queries.start_statement_feed(spark, lines, layout, PERIOD_END),
+        stream_queries.start_manual_feed(spark, manual, layout, PERIOD_END),
     )
-    return stream_queries.read_bank_balances(spark, target, accounts, PERIOD_END)
+    accounts = read_source(spark, source_dir, "accounts")
+    return stream_queries.read_bank_balances(spark, layout, accounts, PERIOD_END)
 
 
 def streaming_overdue_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
-    streams = StreamingReconciliation(
-        spark,
-        StreamSource.table_in(source_dir, "ledger"),
-        StreamSource.table_in(source_dir, "statement_lines"),
-        StreamSource.table_in(source_dir, "manual_balances"),
-        read_source(spark, source_dir, "accounts"),
-        _stream_layout(spark),
-        PERIOD_END,
-    )
-    _finish(*streams.start())
-    return streams.current_kpi()
+    feeds = _feeds(spark, source_dir)
+    _finish(*feeds.start())
+    return feeds.current_kpi()
 
 
 # Backfill ------------------------------------------------------------------

@@ -1,10 +1,10 @@
 """The overdue indicator kept current as ledger and bank rows stream in.
 
-Four streaming queries keep the parts the indicator needs: closing balances
-per account id (from the ledger), last statement times per number and the
-bank-side rows (from the statement lines), and the hand-kept balances. The
-indicator is then computed from those parts, which are small next to the
-ledger, so refreshing it never rescans the ledger. A new entry can turn a
+Three feeds (ledger, statement lines, hand-kept balances) keep the parts the
+indicator needs: partial closing sums per account id, the logged balance and
+fee lines, the latest line time per account id, and the logged hand-kept
+balances. The indicator is computed from those parts, which are small next to
+the ledger, so refreshing it never rescans the ledger. A new entry can turn a
 reconciled account into a never-reconciled one, so the indicator may move
 either way between refreshes.
 """
@@ -19,22 +19,10 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.params import ReconParams
 from daybook.plans.reconcile import Reconciliation
 from daybook.streaming import queries
+from daybook.streaming.queries import StreamLayout, Trigger
 from daybook.streaming.tables import StreamSource
 
 
-@dataclass(frozen=True)
-class StreamLayout:
-    """Where the streaming state tables and checkpoints live, under one shared folder."""
-
-    root: str
-
-    def table(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
-
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/checkpoints/{name}"
-
-
 @dataclass(frozen=True)
 class StreamingReconciliation:
     spark: SparkSession
@@ -45,47 +33,24 @@ class StreamingReconciliation:
     layout: StreamLayout
     params: ReconParams
 
-    def start(self, trigger: queries.Trigger = queries.Trigger()) -> list[StreamingQuery]:
+    def start(self, trigger: Trigger = Trigger()) -> list[StreamingQuery]:
         spark, layout, p = self.spark, self.layout, self.params
-        closing = queries.start_closing_balances(
-            spark,
-            self.ledger,
-            self.accounts,
-            layout.table("closing_balances"),
-            layout.checkpoint("closing_balances"),
-            p.credit_code,
-            trigger,
-        )
-        statement_days = queries.start_last_statement_days(
-            spark,
-            self.statement_lines,
-            self.accounts,
-            layout.table("last_statement_days"),
-            layout.checkpoint("last_statement_days"),
-            trigger,
-        )
-        bank = queries.start_bank_balances(
-            spark,
-            self.statement_lines,
-            self.manual_balances,
-            self.accounts,
-            layout.table("bank_balances"),
-            layout.checkpoint("bank_balances"),
-            p,
-            trigger,
-        )
-        return [closing, statement_days, *bank]
+        return [
+            queries.start_ledger_feed(spark, self.ledger, layout, p.credit_code, trigger),
+            queries.start_statement_feed(spark, self.statement_lines, layout, p, trigger),
+            queries.start_manual_feed(spark, self.manual_balances, layout, p, trigger),
+        ]
 
     def reconciliation(self) -> Reconciliation:
         spark, layout, p = self.spark, self.layout, self.params
         return Reconciliation.from_parts(
             self.accounts,
-            queries.read_closing_balances(spark, layout.table("closing_balances")),
-            queries.read_bank_balances(spark, layout.table("bank_balances"), self.accounts, p),
-            queries.read_last_statement_days(spark, layout.table("last_statement_days")),
+            queries.read_closing_balances(spark, layout, self.accounts),
+            queries.read_bank_balances(spark, layout, self.accounts, p),
+            queries.read_last_statement_days(spark, layout, self.accounts),
             p,
         )
 
     def current_kpi(self) -> DataFrame:
-        """The indicator over everything the streams have processed so far."""
+        """The indicator over everything the feeds have processed so far."""
         return self.reconciliation().overdue_kpi

@@ -1,19 +1,20 @@
-"""Streaming ingestion and continuously maintained reconciliation state.
-
-Every query deduplicates on the entry key across all batches without a
-watermark: a repeat may arrive long after the original, and late rows must
-never be dropped, so the key state is kept for good (in RocksDB, see
-:func:`daybook.streaming.tables.use_rocksdb_state`). Checkpoints make every
-query resume where it stopped and count each source row once.
-
-* :func:`start_ledger_ingest` lands distinct ledger entries through the
-  exactly-once Parquet file sink.
-* :func:`start_daily_movements`, :func:`start_closing_balances` and
-  :func:`start_last_statement_days` keep aggregates in streaming state and
-  publish changed groups per micro-batch to keyed tables.
-* :func:`start_bank_balances` streams bank rows that need no pairing
-  straight to the output, and lands the fee accounts' lines, which are paired
-  when read, so a fee that arrives after its balance still adjusts it.
+"""Streaming ingestion and continuously maintained reconciliation parts.
+
+Each feed is one streaming query over its extract files whose micro-batches
+are handled by ``foreachBatch`` with writes keyed by the batch id, so a batch
+replayed after a failure rewrites exactly what it wrote before. No streaming
+state is kept: the entry logs (see :mod:`daybook.streaming.tables`) remember
+every key ever seen, and late rows are never dropped.
+
+* The ledger feed logs distinct entries and keeps, per batch, partial sums
+  per (account id, day) and per account id.
+* The statement feed logs the available-balance and pending-fee lines and
+  keeps, per batch, the latest line time per account id.
+* The hand-kept feed logs the balances from the cutoff on.
+
+Readers fold the partials and derive bank rows from the logs, joining
+account numbers then, so a fee that arrives after its day's balance still
+adjusts it.
 """
 
 from __future__ import annotations
@@ -28,45 +29,28 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions import as_money_sum, day_of, label_equals, ntz, signed_amount
 from daybook.operators import bank as bank_ops
 from daybook.params import ReconParams
-from daybook.schemas import MONEY, MONEY_SUM
+from daybook.schemas import MONEY_SUM
 from daybook.sources.tables import account_numbers
-from daybook.streaming.tables import StreamSource, read_batches, read_latest, write_batches
+from daybook.streaming.tables import EntryLog, StreamSource, fold, read_partials, write_partials
 
-DAILY_MOVEMENTS = T.StructType(
+DAILY_PARTIALS = T.StructType(
     [
         T.StructField("account_id", T.LongType()),
         T.StructField("day", T.DateType()),
         T.StructField("net_amount", MONEY_SUM),
     ]
 )
-CLOSING_BALANCES = T.StructType(
+CLOSING_PARTIALS = T.StructType(
     [
         T.StructField("account_id", T.LongType()),
         T.StructField("last_day", T.DateType()),
         T.StructField("balance", MONEY_SUM),
     ]
 )
-STATEMENT_DAYS = T.StructType(
+STATEMENT_PARTIALS = T.StructType(
     [
-        T.StructField("account_no", T.StringType()),
-        T.StructField("last_at", T.TimestampNTZType()),
-    ]
-)
-BANK_ROWS = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
         T.StructField("account_id", T.LongType()),
-        T.StructField("account_no", T.StringType()),
-        T.StructField("balance", MONEY),
-    ]
-)
-FEE_ACCOUNT_LINES = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("account_id", T.LongType()),
-        T.StructField("posted_at", T.TimestampNTZType()),
-        T.StructField("is_fee", T.BooleanType()),
-        T.StructField("amount", MONEY),
+        T.StructField("last_at", T.TimestampNTZType()),
     ]
 )
 
@@ -84,185 +68,152 @@ class Trigger:
         return writer.trigger(processingTime=self.processing_time)
 
 
-def _signed_entries(ledger: DataFrame, credit_code: int) -> DataFrame:
-    return ledger.select(
-        "entry_id",
-        "account_id",
-        day_of("posted_at").alias("day"),
-        signed_amount("direction", "amount", credit_code).alias("signed_amount"),
-    ).dropDuplicates(["entry_id"])
+@dataclass(frozen=True)
+class StreamLayout:
+    """Where the logs, partial tables and checkpoints live, under one shared folder."""
 
+    root: str
 
-def start_ledger_ingest(
-    spark: SparkSession,
-    source: StreamSource,
-    target: str,
-    checkpoint: str,
-    trigger: Trigger = Trigger(),
-) -> StreamingQuery:
-    """Appends each ledger entry to the landed table once, whatever batch repeats it."""
-    rows = source.read(spark, "ledger").dropDuplicates(["entry_id"])
-    writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return trigger.apply(writer).start(target)
+    def table(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
 
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/checkpoints/{name}"
 
-def start_daily_movements(
-    spark: SparkSession,
-    source: StreamSource,
-    target: str,
-    checkpoint: str,
-    credit_code: int = 1,
-    trigger: Trigger = Trigger(),
-) -> StreamingQuery:
-    """Keeps the net signed amount per account id and posting day."""
-    sums = (
-        _signed_entries(source.read(spark, "ledger"), credit_code)
-        .groupBy("account_id", "day")
-        .agg(as_money_sum(F.sum("signed_amount")).alias("net_amount"))
-    )
-    writer = sums.writeStream.outputMode("update").foreachBatch(write_batches(target))
-    return trigger.apply(writer.option("checkpointLocation", checkpoint)).start()
+    @property
+    def ledger_log(self) -> EntryLog:
+        return EntryLog(self.table("ledger"), "ledger")
+
+    @property
+    def statement_log(self) -> EntryLog:
+        return EntryLog(self.table("balance_lines"), "statement_lines")
 
+    @property
+    def manual_log(self) -> EntryLog:
+        return EntryLog(self.table("manual_balances"), "manual_balances")
 
-def read_daily_movements(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, DAILY_MOVEMENTS, ["account_id", "day"])
 
+def _start(batches: DataFrame, handle, checkpoint: str, trigger: Trigger) -> StreamingQuery:
+    writer = batches.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return trigger.apply(writer).start()
 
-def start_closing_balances(
+
+def start_ledger_feed(
     spark: SparkSession,
     source: StreamSource,
-    accounts: DataFrame,
-    target: str,
-    checkpoint: str,
+    layout: StreamLayout,
     credit_code: int = 1,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Keeps each known id's latest posting day and total signed amount."""
-    known = accounts.select("account_id").distinct()
-    totals = (
-        _signed_entries(source.read(spark, "ledger"), credit_code)
-        .join(known, "account_id")
-        .groupBy("account_id")
-        .agg(F.max("day").alias("last_day"), as_money_sum(F.sum("signed_amount")).alias("balance"))
-    )
-    writer = totals.writeStream.outputMode("update").foreachBatch(write_batches(target))
-    return trigger.apply(writer.option("checkpointLocation", checkpoint)).start()
+    """Logs distinct ledger entries and keeps partial daily and closing sums."""
+    log = layout.ledger_log
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = log.new_rows(batch, batch_id).persist()
+        try:
+            log.write(new, batch_id)
+            signed = new.select(
+                "account_id",
+                day_of("posted_at").alias("day"),
+                signed_amount("direction", "amount", credit_code).alias("signed_amount"),
+            )
+            daily = signed.groupBy("account_id", "day").agg(
+                as_money_sum(F.sum("signed_amount")).alias("net_amount")
+            )
+            write_partials(daily, layout.table("daily_partials"), batch_id)
+            closing = signed.groupBy("account_id").agg(
+                F.max("day").alias("last_day"), as_money_sum(F.sum("signed_amount")).alias("balance")
+            )
+            write_partials(closing, layout.table("closing_partials"), batch_id)
+        finally:
+            new.unpersist()
 
-def read_closing_balances(spark: SparkSession, target: str) -> DataFrame:
-    """Closing balances of ids with at least one dated entry so far."""
-    return read_latest(spark, target, CLOSING_BALANCES, ["account_id"]).where(
-        F.col("last_day").isNotNull()
-    )
+    return _start(source.read(spark, "ledger"), handle, layout.checkpoint("ledger"), trigger)
 
 
-def start_last_statement_days(
+def start_statement_feed(
     spark: SparkSession,
     source: StreamSource,
-    accounts: DataFrame,
-    target: str,
-    checkpoint: str,
+    layout: StreamLayout,
+    params: ReconParams,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Keeps the latest statement line time per account number.
+    """Logs balance and fee lines and keeps the latest line time per account id.
 
-    A maximum is unchanged by repeats, so lines need no deduplication.
+    A maximum is unchanged by repeats, so the latest time is taken over the
+    raw batch.
     """
-    numbers = account_numbers(accounts).select("account_id", "account_no")
-    latest = (
-        source.read(spark, "statement_lines")
-        .select("account_id", "posted_at")
-        .join(numbers, "account_id")
-        .groupBy("account_no")
-        .agg(F.max("posted_at").alias("last_at"))
+    log = layout.statement_log
+    relevant = label_equals("description", params.available_label) | (
+        label_equals("description", params.fee_label) & (F.col("posted_at") >= ntz(params.cutoff))
     )
-    writer = latest.writeStream.outputMode("update").foreachBatch(write_batches(target))
-    return trigger.apply(writer.option("checkpointLocation", checkpoint)).start()
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(log.new_rows(batch.where(relevant), batch_id), batch_id)
+        latest = batch.groupBy("account_id").agg(F.max("posted_at").alias("last_at"))
+        write_partials(latest, layout.table("statement_partials"), batch_id)
 
-def read_last_statement_days(spark: SparkSession, target: str) -> DataFrame:
-    return read_latest(spark, target, STATEMENT_DAYS, ["account_no"]).select(
-        "account_no", day_of("last_at").alias("last_statement_day")
-    )
+    return _start(source.read(spark, "statement_lines"), handle, layout.checkpoint("statement_lines"), trigger)
 
 
-def start_bank_balances(
+def start_manual_feed(
     spark: SparkSession,
-    lines: StreamSource,
-    manual: StreamSource,
-    accounts: DataFrame,
-    target: str,
-    checkpoint: str,
+    source: StreamSource,
+    layout: StreamLayout,
     params: ReconParams,
     trigger: Trigger = Trigger(),
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Builds bank-side balance rows from the statement and hand-kept streams.
+) -> StreamingQuery:
+    """Logs the hand-kept balances posted from the cutoff on."""
+    log = layout.manual_log
 
-    Returns the two queries (statement lines, hand-kept balances).
-    """
-    numbers = account_numbers(accounts).select("account_id", "account_no")
-    fee_ids = [int(i) for i in params.fee_account_ids]
-    is_available = label_equals("description", params.available_label)
-    is_fee = label_equals("description", params.fee_label) & (F.col("posted_at") >= ntz(params.cutoff))
-    statement = (
-        lines.read(spark, "statement_lines")
-        .where(is_available | is_fee)
-        .select("line_id", "account_id", "posted_at", is_fee.alias("is_fee"), "amount")
-        .dropDuplicates(["line_id"])
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.write(log.new_rows(batch.where(F.col("posted_at") >= ntz(params.cutoff)), batch_id), batch_id)
+
+    return _start(source.read(spark, "manual_balances"), handle, layout.checkpoint("manual_balances"), trigger)
+
+
+def read_landed_ledger(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    return layout.ledger_log.read(spark)
+
+
+def read_daily_movements(spark: SparkSession, layout: StreamLayout) -> DataFrame:
+    partials = read_partials(spark, layout.table("daily_partials"), DAILY_PARTIALS)
+    return fold(partials, ["account_id", "day"], ["net_amount"], [])
+
+
+def read_closing_balances(spark: SparkSession, layout: StreamLayout, accounts: DataFrame) -> DataFrame:
+    """Closing balances of known ids with at least one dated entry so far."""
+    partials = read_partials(spark, layout.table("closing_partials"), CLOSING_PARTIALS)
+    return (
+        fold(partials, ["account_id"], ["balance"], ["last_day"])
+        .where(F.col("last_day").isNotNull())
+        .join(accounts.select("account_id"), "account_id", "left_semi")
+        .select("account_id", "last_day", "balance")
     )
 
-    def split_lines(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            plain = batch.where(~F.col("is_fee") & ~F.col("account_id").isin(fee_ids))
-            plain.join(numbers, "account_id").select(
-                day_of("posted_at").alias("day"), "account_id", "account_no", F.col("amount").alias("balance")
-            ).write.mode("overwrite").parquet(f"{target}/rows/batch_id={batch_id}")
-            batch.where(F.col("account_id").isin(fee_ids)).write.mode("overwrite").parquet(
-                f"{target}/fee_account_lines/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
 
-    hand_kept = (
-        manual.read(spark, "manual_balances")
-        .where(F.col("posted_at") >= ntz(params.cutoff))
-        .select("balance_id", "account_id", "posted_at", "balance")
-        .dropDuplicates(["balance_id"])
+def read_last_statement_days(spark: SparkSession, layout: StreamLayout, accounts: DataFrame) -> DataFrame:
+    partials = read_partials(spark, layout.table("statement_partials"), STATEMENT_PARTIALS)
+    numbers = account_numbers(accounts).select("account_id", "account_no")
+    return (
+        fold(partials, ["account_id"], [], ["last_at"])
         .join(numbers, "account_id")
-        .select(day_of("posted_at").alias("day"), "account_id", "account_no", "balance")
+        .groupBy("account_no")
+        .agg(day_of(F.max("last_at")).alias("last_statement_day"))
     )
-    statement_query = trigger.apply(
-        statement.writeStream.foreachBatch(split_lines).option("checkpointLocation", f"{checkpoint}/lines")
-    ).start()
-    manual_query = trigger.apply(
-        hand_kept.writeStream.foreachBatch(write_batches(f"{target}/manual_rows")).option(
-            "checkpointLocation", f"{checkpoint}/manual"
-        )
-    ).start()
-    return statement_query, manual_query
 
 
 def read_bank_balances(
-    spark: SparkSession, target: str, accounts: DataFrame, params: ReconParams
+    spark: SparkSession, layout: StreamLayout, accounts: DataFrame, params: ReconParams
 ) -> DataFrame:
-    """All bank rows so far: streamed rows plus the fee accounts' paired rows."""
-    plain = read_batches(spark, f"{target}/rows", BANK_ROWS).drop("batch_id")
-    manual = read_batches(spark, f"{target}/manual_rows", BANK_ROWS).drop("batch_id")
-    fee_lines = read_batches(spark, f"{target}/fee_account_lines", FEE_ACCOUNT_LINES)
-    numbers = account_numbers(accounts).select("account_id", "account_no")
-    available = (
-        fee_lines.where(~F.col("is_fee"))
-        .join(numbers, "account_id")
-        .select("line_id", day_of("posted_at").alias("day"), "account_id", "account_no", F.col("amount").alias("balance"))
+    """All bank rows so far, built from the logged lines and hand-kept balances."""
+    p = params
+    return bank_ops.bank_balances(
+        layout.statement_log.read(spark),
+        layout.manual_log.read(spark),
+        accounts,
+        p.available_label,
+        p.fee_label,
+        p.fee_account_ids,
+        p.cutoff,
     )
-    fees = (
-        fee_lines.where(F.col("is_fee"))
-        .join(numbers, "account_id")
-        .select("line_id", day_of("posted_at").alias("day"), "account_id", "account_no", F.col("amount").alias("fee"))
-    )
-    paired = bank_ops.fee_adjusted_balances(available, fees, params.fee_account_ids).select(
-        "day", "account_id", "account_no", "balance"
-    )
-    return plain.unionByName(paired).unionByName(manual)
-

@@ -1,26 +1,44 @@
-"""File streams of extracts and keyed tables that micro-batches maintain.
+"""File streams of extracts, entry logs and per-batch partial tables.
 
 Extract files of one relation arrive in a folder; :class:`StreamSource`
 reads them as a stream with the relation's declared schema.
 
-A keyed table is written by ``foreachBatch`` in update mode: each micro-batch
-writes the groups it changed under ``batch_id=<n>``, overwriting that folder
-if the batch is replayed after a failure, so a replay never doubles a row.
-Readers keep, per key, the row of the highest batch.
+An :class:`EntryLog` is the landed, deduplicated copy of one relation, written
+by ``foreachBatch``: batch ``n`` writes its new entries under
+``batch_id=<n>/recorded_day=<day>``. An entry is new when no earlier batch
+logged its key; since repeated copies of an entry are identical, they share
+the day they were recorded, so that lookup reads only the log partitions of
+the days present in the batch. The log is the memory of every key ever seen,
+so no streaming state grows with the feed. A batch that is replayed after a
+failure computes the same new rows (only earlier batches are excluded) and
+overwrites its own folder, so a replay never doubles a row.
+
+Partial tables hold one aggregate per key and batch under ``batch_id=<n>``,
+written the same idempotent way; readers fold them (sum of sums, maximum of
+maxima).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from daybook.schemas import SOURCES
+from daybook.schemas import ENTRY_KEYS, SOURCES
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+BATCH = "batch_id"
+RECORDED_DAY = "recorded_day"
+
+# The column of each streamed relation that says when a row was recorded;
+# identical copies of an entry share it.
+RECORDED_AT = {
+    "ledger": "entered_at",
+    "statement_lines": "fetched_at",
+    "manual_balances": "entered_at",
+}
 
 
 @dataclass(frozen=True)
@@ -50,25 +68,6 @@ class StreamSource:
         return reader.parquet(self.path)
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keeps streaming state in RocksDB on local disk rather than the JVM heap.
-
-    Deduplication across all batches remembers every key ever seen, which
-    outgrows executor memory on a large feed. Must be set before a query's
-    first start; a checkpoint keeps the provider it was created with.
-    """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
-
-
-def write_batches(target: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer of one keyed table."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-
-    return write
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -76,24 +75,73 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def read_batches(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Every row written to a keyed table, with its ``batch_id``."""
-    with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType(), True)])
+def _with_partitions(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType(schema.fields + [T.StructField(n, t, True) for n, t in extra])
+
+
+@dataclass(frozen=True)
+class EntryLog:
+    """The landed distinct entries of relation ``name`` under ``path``."""
+
+    path: str
+    name: str
+
+    @property
+    def key(self) -> str:
+        return ENTRY_KEYS[self.name][0]
+
+    @property
+    def _schema(self) -> T.StructType:
+        return _with_partitions(SOURCES[self.name], (BATCH, T.LongType()), (RECORDED_DAY, T.DateType()))
+
+    def _logged(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], self._schema)
+        return spark.read.schema(self._schema).parquet(self.path)
+
+    def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's entries that no earlier batch logged, one row per key."""
+        spark = batch.sparkSession
+        rows = batch.dropDuplicates([self.key]).withColumn(
+            RECORDED_DAY, F.to_date(RECORDED_AT[self.name])
+        )
+        days = rows.select(RECORDED_DAY).distinct()
+        seen = (
+            self._logged(spark)
+            .where(F.col(BATCH) < F.lit(batch_id))
+            .select(RECORDED_DAY, self.key)
+            .join(days, RECORDED_DAY, "left_semi")
+        )
+        return rows.join(seen, [RECORDED_DAY, self.key], "left_anti")
+
+    def write(self, new_rows: DataFrame, batch_id: int) -> None:
+        (
+            new_rows.hint("rebalance", RECORDED_DAY)
+            .write.mode("overwrite")
+            .partitionBy(RECORDED_DAY)
+            .parquet(f"{self.path}/{BATCH}={batch_id}")
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Every logged entry, with the relation's declared columns."""
+        return self._logged(spark).select(*[f.name for f in SOURCES[self.name].fields])
+
+
+def write_partials(partials: DataFrame, target: str, batch_id: int) -> None:
+    partials.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
+
+
+def read_partials(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """Every partial row written to ``target``, without its batch."""
+    with_batch = _with_partitions(schema, (BATCH, T.LongType()))
     if not path_exists(spark, target):
-        return spark.createDataFrame([], with_batch)
-    return spark.read.schema(with_batch).parquet(target)
-
-
-def read_latest(
-    spark: SparkSession, target: str, schema: T.StructType, keys: Sequence[str]
-) -> DataFrame:
-    """The current rows of a keyed table: per key, the row of the latest batch."""
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = F.max_by(F.struct(*values), F.col("batch_id")).alias("row")
-    return (
-        read_batches(spark, target, schema)
-        .groupBy(*keys)
-        .agg(latest)
-        .select(*keys, *[F.col(f"row.{v}").alias(v) for v in values])
-        .select(*[f.name for f in schema.fields])
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(with_batch).parquet(target).select(*[f.name for f in schema.fields])
+
+
+def fold(partials: DataFrame, keys: Sequence[str], sums: Sequence[str], maxima: Sequence[str]) -> DataFrame:
+    """Folds per-batch partials into one row per key."""
+    return partials.groupBy(*keys).agg(
+        *[F.sum(c).cast(partials.schema[c].dataType).alias(c) for c in sums],
+        *[F.max(c).alias(c) for c in maxima],
     )

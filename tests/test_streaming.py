@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from daybook.params import PERIOD_END
 from daybook.plans.reconcile import Reconciliation
-from daybook.schemas import LEDGER
-from daybook.sources import sinks
 from daybook.sources.tables import ReconSources
 from daybook.streaming import queries
-from daybook.streaming.overdue import StreamingReconciliation, StreamLayout
-from daybook.streaming.tables import StreamSource, use_rocksdb_state
+from daybook.streaming.overdue import StreamingReconciliation
+from daybook.streaming.queries import StreamLayout
+from daybook.streaming.tables import EntryLog, StreamSource
 from tests.builders import feb, sources
 from tests.compare import assert_same_rows, data_dir
 
@@ -70,10 +69,7 @@ def _source(root, name):
 def test_streams_resume_and_count_each_row_once(spark, arrivals):
     base, _, rounds = arrivals
     root = tempfile.mkdtemp(prefix="streams-")
-    use_rocksdb_state(spark)
     layout = StreamLayout(os.path.join(root, "state"))
-    ledger_target = layout.table("ledger")
-    movements_target = layout.table("daily_movements")
     streams = StreamingReconciliation(
         spark,
         _source(root, "ledger"),
@@ -85,13 +81,7 @@ def test_streams_resume_and_count_each_row_once(spark, arrivals):
     )
 
     def run_all():
-        started = streams.start() + [
-            queries.start_ledger_ingest(spark, _source(root, "ledger"), ledger_target, layout.checkpoint("ledger")),
-            queries.start_daily_movements(
-                spark, _source(root, "ledger"), movements_target, layout.checkpoint("daily_movements")
-            ),
-        ]
-        for query in started:
+        for query in streams.start():
             query.awaitTermination()
 
     _deliver_round(root, rounds, 0)
@@ -101,11 +91,9 @@ def test_streams_resume_and_count_each_row_once(spark, arrivals):
     run_all()
 
     batch = Reconciliation(base, PERIOD_END)
-    landed = sinks.read_table(spark, ledger_target, LEDGER)
+    landed = queries.read_landed_ledger(spark, layout)
     assert_same_rows(_rows(landed), _rows(base.ledger.dropDuplicates(["entry_id"])), "landed ledger")
-    assert_same_rows(
-        _rows(queries.read_daily_movements(spark, movements_target)), _rows(batch.daily_movements), "movements"
-    )
+    assert_same_rows(_rows(queries.read_daily_movements(spark, layout)), _rows(batch.daily_movements), "movements")
     recon = streams.reconciliation()
     assert_same_rows(_rows(recon.closing_balances), _rows(batch.closing_balances), "closing balances")
     assert_same_rows(_rows(recon.bank_balances), _rows(batch.bank_balances), "bank balances")
@@ -113,18 +101,27 @@ def test_streams_resume_and_count_each_row_once(spark, arrivals):
     assert_same_rows(_rows(streams.current_kpi()), _rows(batch.overdue_kpi), "indicator")
 
 
+def test_a_replayed_batch_rewrites_the_same_rows(spark):
+    made = sources(spark, [(1, "A", "a")], [(1, feb(1), "cr", 5), (1, feb(2), "db", 3), (1, feb(2), "db", 3)])
+    log = EntryLog(os.path.join(tempfile.mkdtemp(prefix="log-"), "ledger"), "ledger")
+    first = _rows(log.new_rows(made.ledger, 0))
+    log.write(log.new_rows(made.ledger, 0), 0)
+    replayed = _rows(log.new_rows(made.ledger, 0))
+    log.write(log.new_rows(made.ledger, 0), 0)
+    assert_same_rows(replayed, first, "replayed batch")
+    assert log.new_rows(made.ledger.unionByName(made.ledger), 1).count() == 0
+    assert_same_rows(_rows(log.read(spark)), _rows(made.ledger.dropDuplicates(["entry_id"])), "log")
+
+
 def test_a_late_fee_still_adjusts_its_balance(spark):
     params = PERIOD_END.with_as_of(feb(10))
     early = sources(spark, [(178, "G", "Fees")], bank=[(178, feb(10), "avail", 0)])
     late = sources(spark, [(178, "G", "Fees")], raw_lines=[(178, feb(10), "Tarifas Pendentes", -30)])
     root = os.path.join(tempfile.mkdtemp(prefix="late-fee-"), uuid.uuid4().hex)
+    layout = StreamLayout(os.path.join(root, "state"))
     lines = StreamSource(os.path.join(root, "lines"))
-    manual = StreamSource(os.path.join(root, "manual"))
-    _deliver(early.manual_balances, os.path.join(root, "manual"), "m0")
-    target, checkpoint = os.path.join(root, "bank"), os.path.join(root, "checkpoints")
     for i, batch in enumerate([early, late]):
         _deliver(batch.statement_lines, os.path.join(root, "lines"), f"l{i}")
-        for query in queries.start_bank_balances(spark, lines, manual, early.accounts, target, checkpoint, params):
-            query.awaitTermination()
-    rows = queries.read_bank_balances(spark, target, early.accounts, params).collect()
+        queries.start_statement_feed(spark, lines, layout, params).awaitTermination()
+    rows = queries.read_bank_balances(spark, layout, early.accounts, params).collect()
     assert [(r.day, r.account_no, float(r.balance)) for r in rows] == [(feb(10), "G", -30.0)]
