@@ -20,10 +20,28 @@ from daybook.sources.tables import account_numbers
 
 
 def _with_account_no(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Inner join to the account list: rows of unknown ids are dropped."""
     numbers = account_numbers(accounts).select("account_id", "account_no")
     return rows.join(numbers, "account_id")
 
 
+def attach_pending_fees(
+    available: DataFrame, fees: DataFrame, fee_account_ids: tuple[int, ...]
+) -> DataFrame:
+    """Fee-account balance rows, each paired with every fee of the same id, number and day.
+
+    A left join: a balance row without a fee that day keeps NULL fee columns.
+    Only the fee accounts' rows are joined; the caller keeps the others apart.
+    """
+    ids = [int(i) for i in fee_account_ids]
+    fee_rows = fees.where(F.col("account_id").isin(ids)).select(
+        F.col("line_id").alias("fee_line_id"), "day", "account_id", "account_no", "fee"
+    )
+    return available.where(F.col("account_id").isin(ids)).join(
+        fee_rows, ["account_id", "account_no", "day"], "left"
+    )
+
+
 def available_balances(statement_lines: DataFrame, accounts: DataFrame, label: str) -> DataFrame:
     """Lines reporting the day's available balance, any date, with the account number."""
     lines = (
@@ -94,16 +112,7 @@ def fee_adjusted_balances(
         "account_no",
         "balance",
     )
-    fee_rows = fees.where(is_fee_account).select(
-        F.col("line_id").alias("fee_line_id"),
-        "day",
-        "account_id",
-        "account_no",
-        "fee",
-    )
-    paired = available.where(is_fee_account).join(
-        fee_rows, ["account_id", "account_no", "day"], "left"
-    )
+    paired = attach_pending_fees(available, fees, fee_account_ids)
     adjusted = paired.select(
         "line_id",
         "fee_line_id",

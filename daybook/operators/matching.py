@@ -24,28 +24,42 @@ from daybook.functions import as_money_sum, within
 from daybook.operators.ledger import calendar_start, days_between
 from daybook.params import STATUS_PENDING, STATUS_RECONCILED
 
-MATCH_COLUMNS = ["account_no", "day", "erp_balance", "bank_balance", "diff", "status"]
-
-
 def _difference(bank_balance, erp_balance):
     return as_money_sum(
         F.coalesce(bank_balance, F.lit(0)) - F.coalesce(erp_balance, F.lit(0))
     )
 
 
-def _status(diff, threshold: Decimal):
+def reconciliation_status(diff, threshold: Decimal):
+    """'Reconciled' label when the difference is at most ``threshold``, else 'pending'."""
     return F.when(diff <= F.lit(threshold), F.lit(STATUS_RECONCILED)).otherwise(F.lit(STATUS_PENDING))
 
 
-def balance_difference(erp_daily: DataFrame, bank: DataFrame, status_threshold: Decimal) -> DataFrame:
-    """Aligned ERP and bank balances with their difference and status.
+def reporting_window(rows: DataFrame, cutoff: date, as_of: date) -> DataFrame:
+    """Rows whose ``day`` lies in ``[cutoff, as_of]``."""
+    return rows.where(F.col("day").between(F.lit(cutoff), F.lit(as_of)))
+
+
+def within_tolerance(rows: DataFrame, tolerance_low: Decimal, tolerance_high: Decimal) -> DataFrame:
+    """Rows whose ``diff`` lies in ``[tolerance_low, tolerance_high]``, both inclusive."""
+    return rows.where(within("diff", tolerance_low, tolerance_high))
+
+
+def align_balances(erp_daily: DataFrame, bank: DataFrame) -> DataFrame:
+    """Full outer join of ERP and bank balances on number and day.
 
     Rows pair on equal non-NULL number and equal day; rows without a partner,
-    and rows with a NULL number, stand alone with the other side NULL.
+    and rows with a NULL number, stand alone with the other side NULL. The
+    join keys are merged, so ``account_no`` and ``day`` come from either side.
     """
     erp = erp_daily.select("account_no", "day", "erp_balance")
     banks = bank.select("account_no", "day", F.col("balance").alias("bank_balance"))
-    aligned = erp.join(banks, ["account_no", "day"], "full")
+    return erp.join(banks, ["account_no", "day"], "full")
+
+
+def balance_difference(erp_daily: DataFrame, bank: DataFrame, status_threshold: Decimal) -> DataFrame:
+    """Aligned ERP and bank balances with their difference and status; a missing side counts as 0."""
+    aligned = align_balances(erp_daily, bank)
     diff = _difference(F.col("bank_balance"), F.col("erp_balance"))
     return aligned.select(
         "account_no",
@@ -53,7 +67,7 @@ def balance_difference(erp_daily: DataFrame, bank: DataFrame, status_threshold:
         "erp_balance",
         "bank_balance",
         diff.alias("diff"),
-        _status(diff, status_threshold).alias("status"),
+        reconciliation_status(diff, status_threshold).alias("status"),
     )
 
 
@@ -71,9 +85,10 @@ def reconciled_days(
     The window filter is applied to both inputs before the join: ``day`` is a
     join key, so this drops exactly the rows the filter on the result would.
     """
-    in_window = F.col("day").between(F.lit(cutoff), F.lit(as_of))
-    aligned = balance_difference(erp_daily.where(in_window), bank.where(in_window), status_threshold)
-    return aligned.where(within("diff", tolerance_low, tolerance_high))
+    aligned = balance_difference(
+        reporting_window(erp_daily, cutoff, as_of), reporting_window(bank, cutoff, as_of), status_threshold
+    )
+    return within_tolerance(aligned, tolerance_low, tolerance_high)
 
 
 def reconciled_days_latest(
@@ -95,7 +110,7 @@ def reconciled_days_latest(
     erp = balances.where(F.col("account_no").isNotNull()).select(
         "account_no", "erp_balance", F.lit(True).alias("has_erp")
     )
-    bank_rows = bank.where(F.col("day").between(F.lit(cutoff), F.lit(as_of))).select(
+    bank_rows = reporting_window(bank, cutoff, as_of).select(
         "account_no", "day", F.col("balance").alias("bank_balance")
     )
 
@@ -124,14 +139,12 @@ def reconciled_days_latest(
 
     rows = bank_side.unionByName(erp_side)
     diff = _difference(F.col("bank_balance"), F.col("erp_balance"))
-    return (
-        rows.select(
-            "account_no",
-            "day",
-            "erp_balance",
-            "bank_balance",
-            diff.alias("diff"),
-            _status(diff, status_threshold).alias("status"),
-        )
-        .where(within("diff", tolerance_low, tolerance_high))
+    compared = rows.select(
+        "account_no",
+        "day",
+        "erp_balance",
+        "bank_balance",
+        diff.alias("diff"),
+        reconciliation_status(diff, status_threshold).alias("status"),
     )
+    return within_tolerance(compared, tolerance_low, tolerance_high)

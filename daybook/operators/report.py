@@ -52,16 +52,47 @@ def attach_last_reconciled(last_statement: DataFrame, last_reconciled: DataFrame
     )
 
 
+def exclude_accounts(rows: DataFrame, excluded_token: str) -> DataFrame:
+    """Drops rows whose name is NULL or contains ``excluded_token`` in any case."""
+    return rows.where(~name_excluded("account_name", excluded_token))
+
+
+def distinct_report_rows(rows: DataFrame) -> DataFrame:
+    """Removes repeated rows; a number with different names keeps one row per name."""
+    return rows.distinct()
+
+
 def reportable_names(accounts: DataFrame, excluded_token: str) -> DataFrame:
     """Distinct (number, name) pairs, names right-trimmed, excluded names dropped."""
-    return (
-        account_numbers(accounts)
-        .select("account_no", trim_right("account_name").alias("account_name"))
-        .where(F.col("account_no").isNotNull() & ~name_excluded("account_name", excluded_token))
-        .distinct()
+    names = account_numbers(accounts).select(
+        "account_no", trim_right("account_name").alias("account_name")
+    )
+    return distinct_report_rows(exclude_accounts(names.where(F.col("account_no").isNotNull()), excluded_token))
+
+
+def attach_account_names(rows: DataFrame, accounts: DataFrame, excluded_token: str) -> DataFrame:
+    """One row per reportable name of each row's number; numbers without one drop out.
+
+    Names are reduced to distinct (number, name) pairs and filtered before
+    the join, so the join and the result need no further deduplication.
+    """
+    return rows.join(reportable_names(accounts, excluded_token), "account_no")
+
+
+def lag_labels(rows: DataFrame, cutoff: date, as_of: date) -> DataFrame:
+    """Adds ``lag_days`` (last statement day minus last reconciled day) and its label."""
+    lag = F.datediff("last_statement_day", "last_reconciled_day")
+    return rows.withColumn("lag_days", lag).withColumn(
+        "lag_label", lag_label("lag_days", never_reconciled_label(cutoff, as_of))
     )
 
 
+def overdue_flags(rows: DataFrame, grace_days: int) -> DataFrame:
+    """Adds ``is_overdue``: never reconciled, or lagging more than ``grace_days``."""
+    lag = F.col("lag_days")
+    return rows.withColumn("is_overdue", lag.isNull() | (lag > F.lit(grace_days)))
+
+
 def account_lag_report(
     statement_and_reconciled: DataFrame,
     accounts: DataFrame,
@@ -76,21 +107,19 @@ def account_lag_report(
     The lag runs to the last statement day, not to ``as_of``, and negative lags
     stay; only the label shows -1 as '0'.
     """
-    lag = F.datediff("last_statement_day", "last_reconciled_day")
-    return statement_and_reconciled.join(
-        reportable_names(accounts, excluded_token), "account_no"
-    ).select(
-        "account_no",
-        "account_name",
-        "last_reconciled_day",
-        lag.alias("lag_days"),
-        lag_label(lag, never_reconciled_label(cutoff, as_of)).alias("lag_label"),
-        (lag.isNull() | (lag > F.lit(grace_days))).alias("is_overdue"),
+    named = attach_account_names(statement_and_reconciled, accounts, excluded_token)
+    return overdue_flags(lag_labels(named, cutoff, as_of), grace_days).select(
+        "account_no", "account_name", "last_reconciled_day", "lag_days", "lag_label", "is_overdue"
     )
 
 
 def overdue_counts(report: DataFrame) -> DataFrame:
-    """One row: distinct overdue numbers and distinct numbers of the report."""
+    """One row: distinct reported numbers (``total_accounts``) and distinct overdue ones.
+
+    A number counts as overdue if any of its rows is. Counting per number
+    first and then summing keeps the final step a one-row total of partial
+    counts instead of a distinct count over all rows.
+    """
     per_number = report.groupBy("account_no").agg(F.bool_or("is_overdue").alias("overdue"))
     return per_number.agg(
         F.count("account_no").alias("total_accounts"),
@@ -98,17 +127,25 @@ def overdue_counts(report: DataFrame) -> DataFrame:
     )
 
 
-def overdue_kpi(report: DataFrame, as_of: date, run_at: datetime) -> DataFrame:
-    """The daily indicator row: overdue numbers over reported numbers, stamped."""
-    counts = overdue_counts(report)
-    ratio = F.coalesce(
-        F.try_divide(F.col("overdue_accounts").cast("double"), F.col("total_accounts").cast("double")),
+def overdue_ratio(overdue_accounts, total_accounts):
+    """Overdue over total as a fraction, 0.0 when there is no account."""
+    return F.coalesce(
+        F.try_divide(F.col(overdue_accounts).cast("double"), F.col(total_accounts).cast("double")),
         F.lit(0.0),
     )
+
+
+def kpi_row(counts: DataFrame, as_of: date, run_at: datetime) -> DataFrame:
+    """Stamps the counts with the reference day and the run time."""
     return counts.select(
         F.lit(as_of).alias("as_of"),
         F.col("overdue_accounts").cast("bigint").alias("overdue_accounts"),
         F.col("total_accounts").cast("bigint").alias("total_accounts"),
-        ratio.alias("overdue_ratio"),
+        overdue_ratio("overdue_accounts", "total_accounts").alias("overdue_ratio"),
         ntz(run_at).alias("run_at"),
     )
+
+
+def overdue_kpi(report: DataFrame, as_of: date, run_at: datetime) -> DataFrame:
+    """The daily indicator row: overdue numbers over reported numbers, stamped."""
+    return kpi_row(overdue_counts(report), as_of, run_at)
