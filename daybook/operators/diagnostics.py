@@ -24,13 +24,24 @@ LAG_BUCKETS = ("never", "below_-1", "-1", "0", "1", "over_1")
 
 def ledger_anomalies(ledger: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
     """Distinct entries with an unknown id, no date, a date after ``as_of``,
-    a NULL direction or a NULL amount; one non-NULL flag per condition."""
+    a NULL direction or a NULL amount; one non-NULL flag per condition.
+
+    Entries are never joined with the whole account list: the ledger's
+    distinct ids are checked against it first, and entries then meet only
+    the unknown ids, a small set that adaptive execution can broadcast once
+    it has measured it.
+    """
     entries = ledger.select("entry_id", "account_id", "posted_at", "direction", "amount").distinct()
-    known = accounts.select("account_id", F.lit(True).alias("known"))
-    flagged = entries.join(known, "account_id", "left").select(
-        "entry_id",
-        "account_id",
-        F.col("known").isNull().alias("unknown_account"),
+    unknown_ids = (
+        ledger.select("account_id")
+        .distinct()
+        .join(accounts.select("account_id"), "account_id", "left_anti")
+        .select("account_id", F.lit(True).alias("unknown"))
+    )
+    flagged = entries.join(unknown_ids, entries["account_id"].eqNullSafe(unknown_ids["account_id"]), "left").select(
+        entries["entry_id"],
+        entries["account_id"],
+        F.coalesce(F.col("unknown"), F.lit(False)).alias("unknown_account"),
         F.col("posted_at").isNull().alias("undated"),
         F.coalesce(F.to_date("posted_at") > F.lit(as_of), F.lit(False)).alias("after_as_of"),
         F.col("direction").isNull().alias("null_direction"),
