@@ -187,15 +187,17 @@ def erp_daily_as_of(
     days (the window days from that day on), and a running sum in (day,
     probe) order gives every probe the total of the nets on or before its
     day. Undated nets sort first, which counts them from the first dated day
-    on, as no probe comes before it. Both windows partition by number, so one
-    shuffle serves them, and a partition holds one number's movement days
-    plus at most the window's days.
+    on, as no probe comes before it. The merge over ids and both windows
+    partition by number, so one shuffle of the daily nets serves them all, and
+    a partition holds one number's movement days plus at most the window's
+    days.
     """
     numbers = account_numbers(accounts).select("account_id", "account_no")
     per_no_day = (
         daily_movements(ledger, credit_code)
         .join(numbers, "account_id")
         .where(F.col("account_no").isNotNull())
+        .repartition("account_no")
         .groupBy("account_no", "day")
         .agg(as_money_sum(F.sum("net_amount")).alias("net_amount"))
     )
