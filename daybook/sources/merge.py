@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.schemas import LEDGER
-from daybook.streaming.tables import path_exists
+from daybook.sources.workspace import path_exists
 
 ENTERED_DAY = "entered_day"
 _LANDED = T.StructType(LEDGER.fields + [T.StructField(ENTERED_DAY, T.DateType(), True)])

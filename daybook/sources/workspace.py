@@ -30,10 +30,12 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/daybook/{purpose}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Registers the configured shared folder for ``DataFrame.checkpoint``."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/daybook/rdd-checkpoints")
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

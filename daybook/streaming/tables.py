@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.schemas import ENTRY_KEYS, SOURCES
+from daybook.sources.workspace import path_exists
 
 BATCH = "batch_id"
 RECORDED_DAY = "recorded_day"
@@ -68,13 +69,6 @@ class StreamSource:
         return reader.parquet(self.path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def _with_partitions(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(n, t, True) for n, t in extra])
 

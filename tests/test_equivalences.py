@@ -98,3 +98,16 @@ def test_window_filters_reach_the_statement_scan(spark):
     df = runs.pending_fees(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(posted_at), GreaterThanOrEqual(posted_at" in plan
+
+
+@pytest.mark.parametrize("mode", ["latest", "as_of"])
+def test_report_and_indicator_have_the_published_schemas(spark, mode):
+    from daybook.schemas import KPI, REPORT
+
+    recon = Reconciliation(ReconSources.read(spark, data_dir("sf0.001")), PERIOD_END.with_mode(mode))
+
+    def simple(schema):
+        return [(f.name, f.dataType) for f in schema.fields]
+
+    assert simple(recon.account_lag_report.schema) == simple(REPORT)
+    assert simple(recon.overdue_kpi.schema) == simple(KPI)
