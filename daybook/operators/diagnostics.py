@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import name_excluded, within
@@ -269,3 +269,33 @@ def manual_balance_corrections(manual: DataFrame) -> DataFrame:
         )
         .where(F.col("distinct_balances") >= 2)
     )
+
+
+def reconciliation_streaks(status: DataFrame, cutoff: date, as_of: date) -> DataFrame:
+    """Per reported number: open days of the window, the longest run of
+    consecutive open days, and the run still open on ``as_of`` (0 if that day
+    reconciled).
+
+    Open days of one run share ``day - cutoff - rank``, so each run is one
+    group; windows partition per number over at most the window's days.
+    """
+    numbers = status.select("account_no").distinct()
+    by_day = Window.partitionBy("account_no").orderBy("day")
+    runs = (
+        status.where(~F.col("reconciled"))
+        .withColumn("run", F.datediff("day", F.lit(cutoff)) - F.row_number().over(by_day))
+        .groupBy("account_no", "run")
+        .agg(F.count(F.lit(1)).alias("length"), F.max("day").alias("last_day"))
+    )
+    per_number = runs.groupBy("account_no").agg(
+        F.sum("length").alias("open_days"),
+        F.max("length").alias("longest_open_streak"),
+        F.max(F.when(F.col("last_day") == F.lit(as_of), F.col("length"))).alias("current_open_streak"),
+    )
+    zero = F.lit(0).cast("bigint")
+    return numbers.join(per_number, "account_no", "left").select(
+        "account_no",
+        F.coalesce(F.col("open_days").cast("bigint"), zero).alias("open_days"),
+        F.coalesce(F.col("longest_open_streak").cast("bigint"), zero).alias("longest_open_streak"),
+        F.coalesce(F.col("current_open_streak").cast("bigint"), zero).alias("current_open_streak"),
+    )

@@ -272,6 +272,11 @@ def missing_balance_days(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def reconciliation_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = PERIOD_END
+    return diagnostics.reconciliation_streaks(daily_reconciliation_status(spark, source_dir), p.cutoff, p.as_of)
+
+
 def stalled_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     recon = _recon(spark, source_dir)
     return diagnostics.stalled_feeds(recon.account_lag_report, recon.last_statement_days, PERIOD_END.as_of)
