@@ -61,7 +61,10 @@ def statement(name: str, as_of: date | None = None, cutoff: date | None = None)
     each_day = _EACH_DAY.search(body)
     if each_day:
         days = _days(settings["cutoff"], settings["as_of"])
-        parts = [f"SELECT * FROM ({_as_known_at(each_day.group(1), day)}) AS day_{i}" for i, day in enumerate(days)]
+        parts = [
+            f"SELECT * FROM ({_as_known_at(each_day.group(1), day, settings['cutoff'])}) AS day_{i}"
+            for i, day in enumerate(days)
+        ]
         return "WITH each_day AS (\n" + "\nUNION ALL\n".join(parts) + "\n)\n" + body
     if not body.lstrip().upper().startswith("WITH"):
         body = (_SQL / "_base.sql").read_text(encoding="utf-8") + "\n" + body
@@ -79,13 +82,13 @@ def _days(first: str, last: str) -> list[date]:
     return [start + timedelta(days=i) for i in range((end - start).days + 1)]
 
 
-def _as_known_at(name: str, day: date) -> str:
+def _as_known_at(name: str, day: date, cutoff: str) -> str:
     """Query ``name`` as of ``day``, over the source rows recorded before the next day."""
     text = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
     text = (_SQL / "_base.sql").read_text(encoding="utf-8") + "\n" + text
     settings = {
         "AS_OF": day.isoformat(),
-        "CUTOFF": PERIOD_END.cutoff.isoformat(),
+        "CUTOFF": cutoff,
         "RUN_AT": f"{day.isoformat()} 23:00:00",
     }
     for key, value in settings.items():
