@@ -54,3 +54,23 @@ def test_a_failed_computation_is_logged_too(spark):
         run_daily(spark, read_sources_from(spark, missing), PERIOD_END, targets)
     log = sinks.read_run_log(spark, targets.run_log).where(F.col("status") == RUN_FAILED).collect()
     assert len(log) == 1 and log[0].error_message == str(raised.value)
+
+
+def test_the_command_line_runs_the_daily_job(spark, capsys):
+    from daybook.__main__ import main
+
+    targets = _targets()
+    main(
+        [
+            "--sources", data_dir("sf0.001"),
+            "--kpi-history", targets.kpi_history,
+            "--run-log", targets.run_log,
+            "--as-of", "2026-01-31",
+            "--run-at", "2026-01-31T23:00:00",
+        ]
+    )
+    assert "2026-01-31:" in capsys.readouterr().out
+    history = sinks.read_kpi_history(spark, targets.kpi_history).collect()
+    expected = Reconciliation(ReconSources.read(spark, data_dir("sf0.001")), PERIOD_END, stage=False).overdue_kpi
+    assert_same_rows([tuple(r) for r in history], [tuple(r) for r in expected.collect()], "published row")
+    assert [r.status for r in sinks.read_run_log(spark, targets.run_log).collect()] == [RUN_SUCCEEDED]
