@@ -19,14 +19,19 @@ from daybook.functions import as_money_sum, day_of, signed_amount
 from daybook.sources.tables import account_numbers
 
 
-def signed_entries(ledger: DataFrame, credit_code: int = 1) -> DataFrame:
-    """One row per entry: (entry_id, account_id, day, signed_amount), repeats dropped."""
-    return ledger.select(
+def signed_entries(ledger: DataFrame, credit_code: int = 1, unique: bool = False) -> DataFrame:
+    """One row per entry: (entry_id, account_id, day, signed_amount), repeats dropped.
+
+    ``unique=True`` declares that ``ledger`` already holds one row per entry
+    (a landed ledger), which skips the deduplicating shuffle.
+    """
+    entries = ledger.select(
         "entry_id",
         "account_id",
         day_of("posted_at").alias("day"),
         signed_amount("direction", "amount", credit_code).alias("signed_amount"),
-    ).distinct()
+    )
+    return entries if unique else entries.distinct()
 
 
 def signed_amounts(ledger: DataFrame, credit_code: int = 1) -> DataFrame:
@@ -40,13 +45,13 @@ def signed_amounts(ledger: DataFrame, credit_code: int = 1) -> DataFrame:
     ).distinct()
 
 
-def daily_movements(ledger: DataFrame, credit_code: int = 1) -> DataFrame:
+def daily_movements(ledger: DataFrame, credit_code: int = 1, unique: bool = False) -> DataFrame:
     """Net signed amount per account id and posting day over the whole history.
 
     Undated entries form one row with a NULL day; NULL amounts add nothing.
     """
     return (
-        signed_entries(ledger, credit_code)
+        signed_entries(ledger, credit_code, unique)
         .groupBy("account_id", "day")
         .agg(as_money_sum(F.sum("signed_amount")).alias("net_amount"))
     )
@@ -83,7 +88,9 @@ def last_movement_days(ledger: DataFrame, accounts: DataFrame, as_of: date) -> D
     )
 
 
-def closing_balances(ledger: DataFrame, accounts: DataFrame, credit_code: int = 1) -> DataFrame:
+def closing_balances(
+    ledger: DataFrame, accounts: DataFrame, credit_code: int = 1, unique: bool = False
+) -> DataFrame:
     """Each known id's balance at its last posting day.
 
     The last running balance equals the plain total of the id's signed
@@ -92,7 +99,7 @@ def closing_balances(ledger: DataFrame, accounts: DataFrame, credit_code: int =
     are all undated are left out.
     """
     per_id = (
-        signed_entries(ledger, credit_code)
+        signed_entries(ledger, credit_code, unique)
         .groupBy("account_id")
         .agg(
             F.max("day").alias("last_day"),
@@ -179,6 +186,7 @@ def erp_daily_as_of(
     cutoff: date,
     as_of: date,
     credit_code: int = 1,
+    unique: bool = False,
 ) -> DataFrame:
     """Each number's balance as it stood at the end of every day of the window.
 
@@ -194,7 +202,7 @@ def erp_daily_as_of(
     """
     numbers = account_numbers(accounts).select("account_id", "account_no")
     per_no_day = (
-        daily_movements(ledger, credit_code)
+        daily_movements(ledger, credit_code, unique)
         .join(numbers, "account_id")
         .where(F.col("account_no").isNotNull())
         .repartition("account_no")

@@ -106,7 +106,8 @@ class Reconciliation:
     # ERP side ------------------------------------------------------------
     @cached_property
     def daily_movements(self) -> DataFrame:
-        return ledger_ops.daily_movements(self.sources.ledger, self.params.credit_code)
+        s = self.sources
+        return ledger_ops.daily_movements(s.ledger, self.params.credit_code, s.ledger_is_unique)
 
     @cached_property
     def running_balances(self) -> DataFrame:
@@ -117,7 +118,7 @@ class Reconciliation:
         if self.closing_part is not None:
             return self.closing_part
         s, p = self.sources, self.params
-        return ledger_ops.closing_balances(s.ledger, s.accounts, p.credit_code)
+        return ledger_ops.closing_balances(s.ledger, s.accounts, p.credit_code, s.ledger_is_unique)
 
     @cached_property
     def account_balances(self) -> DataFrame:
@@ -132,7 +133,9 @@ class Reconciliation:
     @cached_property
     def erp_daily_as_of(self) -> DataFrame:
         s, p = self.sources, self.params
-        return ledger_ops.erp_daily_as_of(s.ledger, s.accounts, p.cutoff, p.as_of, p.credit_code)
+        return ledger_ops.erp_daily_as_of(
+            s.ledger, s.accounts, p.cutoff, p.as_of, p.credit_code, s.ledger_is_unique
+        )
 
     # Matching ------------------------------------------------------------
     @cached_property

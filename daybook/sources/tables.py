@@ -13,7 +13,6 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook.functions import trim_right
 from daybook.schemas import ENTRY_KEYS, SOURCES
@@ -45,15 +44,22 @@ def account_numbers(accounts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ReconSources:
-    """The four relations one reconciliation run reads."""
+    """The four relations one reconciliation run reads.
+
+    ``ledger_is_unique`` says the ledger already holds one row per entry (a
+    landed copy); the ledger operators then skip deduplication, which on raw
+    extracts is a shuffle of the whole ledger.
+    """
 
     accounts: DataFrame
     ledger: DataFrame
     statement_lines: DataFrame
     manual_balances: DataFrame
+    ledger_is_unique: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> ReconSources:
+        """Raw extracts under ``source_dir``, repeats and all."""
         return cls(
             accounts=read_source(spark, source_dir, "accounts"),
             ledger=read_source(spark, source_dir, "ledger"),
@@ -61,12 +67,16 @@ class ReconSources:
             manual_balances=read_source(spark, source_dir, "manual_balances"),
         )
 
-    def known_through(self, day_end_exclusive) -> ReconSources:
-        """The rows as they stood before ``day_end_exclusive`` (entered or fetched)."""
-        limit = F.lit(day_end_exclusive)
-        return ReconSources(
-            accounts=self.accounts,
-            ledger=self.ledger.where(F.col("entered_at") < limit),
-            statement_lines=self.statement_lines.where(F.col("fetched_at") < limit),
-            manual_balances=self.manual_balances.where(F.col("entered_at") < limit),
+    @classmethod
+    def read_landed(cls, spark: SparkSession, landed_dir: str) -> ReconSources:
+        """Tables landed under ``landed_dir/<relation>`` with one row per entry."""
+        def landed(name: str) -> DataFrame:
+            return spark.read.schema(SOURCES[name]).parquet(os.path.join(landed_dir, name))
+
+        return cls(
+            accounts=landed("accounts"),
+            ledger=landed("ledger"),
+            statement_lines=landed("statement_lines"),
+            manual_balances=landed("manual_balances"),
+            ledger_is_unique=True,
         )

@@ -69,3 +69,15 @@ def test_jdbc_reads_are_split_and_bounded_by_the_high_water_mark():
     assert "MAX(entry_id)" in bounds_query(relation)
     unsplit = jdbc_options("jdbc:example://erp", JdbcRelation("SELECT * FROM accounts"))
     assert "partitionColumn" not in unsplit and unsplit["dbtable"].startswith("(SELECT * FROM accounts)")
+
+
+def test_reconciling_landed_tables_skips_the_ledger_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="landed-")
+    for name in ("accounts", "ledger", "statement_lines", "manual_balances"):
+        landing.land(spark, data_dir("odd"), name, f"{root}/{name}")
+    landed = Reconciliation(ReconSources.read_landed(spark, root), PERIOD_END)
+    raw = Reconciliation(ReconSources.read(spark, data_dir("odd")), PERIOD_END)
+    assert_same_rows([tuple(r) for r in landed.overdue_kpi.collect()], [tuple(r) for r in raw.overdue_kpi.collect()], "kpi")
+    closing_plan = landed.closing_balances._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(entry_id" not in closing_plan
+    assert "hashpartitioning(entry_id" in raw.closing_balances._jdf.queryExecution().executedPlan().toString()
