@@ -82,17 +82,15 @@ def carry_forward(
 def snapshot_balances(sources: ReconSources, params: ReconParams) -> DataFrame:
     """Per (number, snapshot): the summed closing balance and latest movement day."""
     p = params
-    entries = (
-        sources.ledger.select(
-            "entry_id",
-            "account_id",
-            day_of("posted_at").alias("day"),
-            signed_amount("direction", "amount", p.credit_code).alias("signed_amount"),
-            first_visible("entered_at", p.cutoff).alias(SNAP),
-        )
-        .where(F.col(SNAP) <= F.lit(p.as_of))
-        .distinct()
-    )
+    entries = sources.ledger.select(
+        "entry_id",
+        "account_id",
+        day_of("posted_at").alias("day"),
+        signed_amount("direction", "amount", p.credit_code).alias("signed_amount"),
+        first_visible("entered_at", p.cutoff).alias(SNAP),
+    ).where(F.col(SNAP) <= F.lit(p.as_of))
+    if not sources.ledger_is_unique:
+        entries = entries.distinct()
     per_snap = entries.groupBy("account_id", SNAP).agg(
         as_money_sum(F.sum("signed_amount")).alias("balance"), F.max("day").alias("last_day")
     )
