@@ -132,7 +132,13 @@ def reconciled_days_latest(
         F.explode(days_between(first_day, F.lit(as_of))).alias("day"),
         "erp_balance",
     )
-    bank_keys = bank_rows.where(F.col("account_no").isNotNull()).select("account_no", "day")
+    # Only the near-zero numbers' bank days matter here; filtering to them
+    # first keeps the anti-join's other side small instead of every bank key.
+    bank_keys = (
+        bank_rows.where(F.col("account_no").isNotNull())
+        .select("account_no", "day")
+        .join(near_zero.select("account_no"), "account_no", "left_semi")
+    )
     erp_side = calendar_rows.join(bank_keys, ["account_no", "day"], "left_anti").select(
         "account_no", "day", "erp_balance", F.lit(None).cast("decimal(18,2)").alias("bank_balance")
     )
