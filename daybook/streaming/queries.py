@@ -31,7 +31,15 @@ from daybook.operators import bank as bank_ops
 from daybook.params import ReconParams
 from daybook.schemas import MONEY_SUM
 from daybook.sources.tables import account_numbers
-from daybook.streaming.tables import EntryLog, StreamSource, fold, read_partials, write_partials
+from daybook.streaming.tables import (
+    EntryLog,
+    StreamSource,
+    compact_partials,
+    fold,
+    last_committed_batch,
+    read_partials,
+    write_partials,
+)
 
 DAILY_PARTIALS = T.StructType(
     [
@@ -217,3 +225,20 @@ def read_bank_balances(
         p.fee_account_ids,
         p.cutoff,
     )
+
+
+def compact(spark: SparkSession, layout: StreamLayout) -> None:
+    """Folds the committed batches of every partial table into snapshots.
+
+    Safe while the feeds run: only batches their checkpoints have committed
+    are folded, and readers keep combining the snapshot with later batches.
+    """
+    tables = [
+        ("ledger", "daily_partials", DAILY_PARTIALS, ["account_id", "day"], ["net_amount"], []),
+        ("ledger", "closing_partials", CLOSING_PARTIALS, ["account_id"], ["balance"], ["last_day"]),
+        ("statement_lines", "statement_partials", STATEMENT_PARTIALS, ["account_id"], [], ["last_at"]),
+    ]
+    for feed, name, schema, keys, sums, maxima in tables:
+        through = last_committed_batch(spark, layout.checkpoint(feed))
+        if through is not None:
+            compact_partials(spark, layout.table(name), schema, keys, sums, maxima, through)

@@ -15,7 +15,10 @@ overwrites its own folder, so a replay never doubles a row.
 
 Partial tables hold one aggregate per key and batch under ``batch_id=<n>``,
 written the same idempotent way; readers fold them (sum of sums, maximum of
-maxima).
+maxima). :func:`compact_partials` folds every committed batch into a
+snapshot under ``_snapshots/through=<n>`` (a folder Spark's readers skip),
+after which readers combine the newest snapshot with later batches only.
+Batch folders are left in place for a retention policy to remove.
 """
 
 from __future__ import annotations
@@ -121,16 +124,82 @@ class EntryLog:
         return self._logged(spark).select(*[f.name for f in SOURCES[self.name].fields])
 
 
+SNAPSHOTS = "_snapshots"
+
+
 def write_partials(partials: DataFrame, target: str, batch_id: int) -> None:
     partials.write.mode("overwrite").parquet(f"{target}/{BATCH}={batch_id}")
 
 
+def _child_numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The ``n`` of every child ``<prefix><n>`` of ``folder``, if it exists."""
+    if not path_exists(spark, folder):
+        return []
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    numbers = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and name[len(prefix):].isdigit():
+            numbers.append(int(name[len(prefix):]))
+    return numbers
+
+
+def last_committed_batch(spark: SparkSession, checkpoint: str) -> int | None:
+    """The highest batch id the streaming query at ``checkpoint`` has committed."""
+    committed = _child_numbers(spark, f"{checkpoint}/commits", "")
+    return max(committed) if committed else None
+
+
+def _latest_snapshot(spark: SparkSession, target: str) -> int | None:
+    done = [
+        n
+        for n in _child_numbers(spark, f"{target}/{SNAPSHOTS}", "through=")
+        if path_exists(spark, f"{target}/{SNAPSHOTS}/through={n}/_SUCCESS")
+    ]
+    return max(done) if done else None
+
+
 def read_partials(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Every partial row written to ``target``, without its batch."""
-    with_batch = _with_partitions(schema, (BATCH, T.LongType()))
+    """Every partial row of ``target``: the newest snapshot plus the batches after it."""
+    columns = [f.name for f in schema.fields]
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(with_batch).parquet(target).select(*[f.name for f in schema.fields])
+    with_batch = _with_partitions(schema, (BATCH, T.LongType()))
+    batches = spark.read.schema(with_batch).parquet(target)
+    through = _latest_snapshot(spark, target)
+    if through is None:
+        return batches.select(*columns)
+    snapshot = spark.read.schema(schema).parquet(f"{target}/{SNAPSHOTS}/through={through}")
+    return snapshot.select(*columns).unionByName(batches.where(F.col(BATCH) > through).select(*columns))
+
+
+def compact_partials(
+    spark: SparkSession,
+    target: str,
+    schema: T.StructType,
+    keys: Sequence[str],
+    sums: Sequence[str],
+    maxima: Sequence[str],
+    through: int,
+) -> None:
+    """Folds the snapshot and every batch up to ``through`` into a new snapshot.
+
+    ``through`` must be a batch the writing query has committed (see
+    :func:`last_committed_batch`), so no later replay can change it.
+    """
+    if not path_exists(spark, target) or through == _latest_snapshot(spark, target):
+        return
+    with_batch = _with_partitions(schema, (BATCH, T.LongType()))
+    previous = _latest_snapshot(spark, target)
+    batches = spark.read.schema(with_batch).parquet(target).where(F.col(BATCH) <= through)
+    columns = [f.name for f in schema.fields]
+    rows = batches.select(*columns)
+    if previous is not None:
+        snapshot = spark.read.schema(schema).parquet(f"{target}/{SNAPSHOTS}/through={previous}")
+        rows = snapshot.select(*columns).unionByName(batches.where(F.col(BATCH) > previous).select(*columns))
+    fold(rows, keys, sums, maxima).write.mode("overwrite").parquet(f"{target}/{SNAPSHOTS}/through={through}")
 
 
 def fold(partials: DataFrame, keys: Sequence[str], sums: Sequence[str], maxima: Sequence[str]) -> DataFrame:

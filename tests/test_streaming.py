@@ -86,6 +86,7 @@ def test_streams_resume_and_count_each_row_once(spark, arrivals):
 
     _deliver_round(root, rounds, 0)
     run_all()
+    queries.compact(spark, layout)
     _deliver_round(root, rounds, 1)
     run_all()
     run_all()
@@ -99,6 +100,10 @@ def test_streams_resume_and_count_each_row_once(spark, arrivals):
     assert_same_rows(_rows(recon.bank_balances), _rows(batch.bank_balances), "bank balances")
     assert_same_rows(_rows(recon.last_statement_days), _rows(batch.last_statement_days), "statement days")
     assert_same_rows(_rows(streams.current_kpi()), _rows(batch.overdue_kpi), "indicator")
+    queries.compact(spark, layout)
+    queries.compact(spark, layout)
+    assert_same_rows(_rows(queries.read_daily_movements(spark, layout)), _rows(batch.daily_movements), "compacted")
+    assert_same_rows(_rows(streams.current_kpi()), _rows(batch.overdue_kpi), "indicator after compaction")
 
 
 def test_a_replayed_batch_rewrites_the_same_rows(spark):
