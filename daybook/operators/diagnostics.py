@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions import name_excluded, within
+from daybook.functions import as_money_sum, name_excluded, signed_amount, within
 from daybook.operators.ledger import calendar_start, days_between
 from daybook.sources.tables import account_numbers
 
@@ -299,3 +299,30 @@ def reconciliation_streaks(status: DataFrame, cutoff: date, as_of: date) -> Data
         F.coalesce(F.col("longest_open_streak").cast("bigint"), zero).alias("longest_open_streak"),
         F.coalesce(F.col("current_open_streak").cast("bigint"), zero).alias("current_open_streak"),
     )
+
+
+def late_ledger_entries(ledger: DataFrame, credit_code: int = 1, grace_days: int = 1) -> DataFrame:
+    """Per account id: distinct dated entries recorded more than ``grace_days``
+    after their posting day, the longest delay, their signed total and the
+    range of posting days they touch.
+
+    Such entries change indicators already published for their posting days,
+    which is what a backfill recomputes. The ledger is reduced per account
+    with partial aggregation, so a hot account never gathers in one task.
+    """
+    entries = ledger.select(
+        "entry_id",
+        "account_id",
+        F.to_date("posted_at").alias("posted_day"),
+        F.to_date("entered_at").alias("entered_day"),
+        signed_amount("direction", "amount", credit_code).alias("signed_amount"),
+    ).distinct()
+    delay = F.datediff("entered_day", "posted_day")
+    late = entries.where(F.col("posted_day").isNotNull() & (delay > F.lit(grace_days)))
+    return late.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("late_entries"),
+        F.max(delay).alias("max_delay_days"),
+        as_money_sum(F.sum("signed_amount")).alias("late_signed_total"),
+        F.min("posted_day").alias("first_posted_day"),
+        F.max("posted_day").alias("last_posted_day"),
+    )

@@ -272,6 +272,12 @@ def missing_balance_days(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def late_ledger_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return diagnostics.late_ledger_entries(
+        read_source(spark, source_dir, "ledger"), PERIOD_END.credit_code, PERIOD_END.grace_days
+    )
+
+
 def reconciliation_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
     p = PERIOD_END
     return diagnostics.reconciliation_streaks(daily_reconciliation_status(spark, source_dir), p.cutoff, p.as_of)
