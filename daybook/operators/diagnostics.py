@@ -326,3 +326,14 @@ def late_ledger_entries(ledger: DataFrame, credit_code: int = 1, grace_days: int
         F.min("posted_day").alias("first_posted_day"),
         F.max("posted_day").alias("last_posted_day"),
     )
+
+
+def days_only_in(reconciled: DataFrame, other: DataFrame) -> DataFrame:
+    """(number, day) pairs reconciled in ``reconciled`` but not in ``other``, with the ERP balance."""
+    keys = other.select("account_no", "day")
+    return (
+        reconciled.where(F.col("account_no").isNotNull())
+        .groupBy("account_no", "day")
+        .agg(F.max("erp_balance").alias("erp_balance"))
+        .join(keys, ["account_no", "day"], "left_anti")
+    )

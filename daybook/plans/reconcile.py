@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators import bank as bank_ops
 from daybook.operators import ledger as ledger_ops
-from daybook.operators import matching, report
+from daybook.operators import diagnostics, matching, report
 from daybook.params import ReconParams
 from daybook.sources.tables import ReconSources
 from daybook.sources.workspace import stage
@@ -138,13 +138,12 @@ class Reconciliation:
         )
 
     # Matching ------------------------------------------------------------
-    @cached_property
-    def reconciled_days(self) -> DataFrame:
+    def _matched(self, window_bank: DataFrame) -> DataFrame:
         p = self.params
         if p.balance_mode == "latest":
             return matching.reconciled_days_latest(
                 self.account_balances,
-                self.window_bank_balances,
+                window_bank,
                 p.cutoff,
                 p.as_of,
                 p.tolerance_low,
@@ -153,7 +152,7 @@ class Reconciliation:
             )
         return matching.reconciled_days(
             self.erp_daily_as_of,
-            self.window_bank_balances,
+            window_bank,
             p.cutoff,
             p.as_of,
             p.tolerance_low,
@@ -161,6 +160,20 @@ class Reconciliation:
             p.status_threshold,
         )
 
+    @cached_property
+    def reconciled_days(self) -> DataFrame:
+        return self._matched(self.window_bank_balances)
+
+    @cached_property
+    def fee_dependent_days(self) -> DataFrame:
+        """Reconciled (number, day) pairs that would not reconcile without the pending-fee rule."""
+        p = self.params
+        unadjusted = self.available_balances.select("day", "account_id", "account_no", "balance").unionByName(
+            self.manual_bank_balances.select("day", "account_id", "account_no", "balance")
+        )
+        window = self._shared(matching.reporting_window(unadjusted, p.cutoff, p.as_of), "window_unadjusted_bank")
+        return diagnostics.days_only_in(self.reconciled_days, self._matched(window))
+
     # Report --------------------------------------------------------------
     @cached_property
     def last_statement_days(self) -> DataFrame:

@@ -272,6 +272,10 @@ def missing_balance_days(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def fee_dependent_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _recon(spark, source_dir).fee_dependent_days
+
+
 def late_ledger_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     return diagnostics.late_ledger_entries(
         read_source(spark, source_dir, "ledger"), PERIOD_END.credit_code, PERIOD_END.grace_days

@@ -227,3 +227,8 @@ def test_repeated_bank_rows_change_nothing_in_the_report(spark, golden):
     once = Reconciliation(golden, PARAMS).account_lag_report.collect()
     twice = Reconciliation(doubled, PARAMS).account_lag_report.collect()
     assert_same_rows([tuple(r) for r in twice], [tuple(r) for r in once], "report")
+
+
+def test_only_the_fee_account_depends_on_the_fee_rule(spark, golden):
+    rows = Reconciliation(golden, PARAMS).fee_dependent_days.collect()
+    assert [(r.account_no, r.day, float(r.erp_balance)) for r in rows] == [("G", feb(10), -30.0)]
