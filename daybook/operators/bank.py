@@ -42,12 +42,20 @@ def attach_pending_fees(
     )
 
 
-def available_balances(statement_lines: DataFrame, accounts: DataFrame, label: str) -> DataFrame:
+def _once(rows: DataFrame, unique: bool) -> DataFrame:
+    """Drops repeated copies unless the rows are known to be one per key already."""
+    return rows if unique else rows.distinct()
+
+
+def available_balances(
+    statement_lines: DataFrame, accounts: DataFrame, label: str, unique: bool = False
+) -> DataFrame:
     """Lines reporting the day's available balance, any date, with the account number."""
-    lines = (
-        statement_lines.where(label_equals("description", label))
-        .select("line_id", "account_id", "posted_at", "amount")
-        .distinct()
+    lines = _once(
+        statement_lines.where(label_equals("description", label)).select(
+            "line_id", "account_id", "posted_at", "amount"
+        ),
+        unique,
     )
     return _with_account_no(lines, accounts).select(
         "line_id",
@@ -59,13 +67,14 @@ def available_balances(statement_lines: DataFrame, accounts: DataFrame, label: s
 
 
 def pending_fees(
-    statement_lines: DataFrame, accounts: DataFrame, label: str, cutoff: date
+    statement_lines: DataFrame, accounts: DataFrame, label: str, cutoff: date, unique: bool = False
 ) -> DataFrame:
     """Pending-fee lines posted from ``cutoff`` on, with the account number."""
-    lines = (
-        statement_lines.where((F.col("posted_at") >= ntz(cutoff)) & label_equals("description", label))
-        .select("line_id", "account_id", "posted_at", "amount")
-        .distinct()
+    lines = _once(
+        statement_lines.where(
+            (F.col("posted_at") >= ntz(cutoff)) & label_equals("description", label)
+        ).select("line_id", "account_id", "posted_at", "amount"),
+        unique,
     )
     return _with_account_no(lines, accounts).select(
         "line_id",
@@ -76,12 +85,15 @@ def pending_fees(
     )
 
 
-def manual_bank_balances(manual_balances: DataFrame, accounts: DataFrame, cutoff: date) -> DataFrame:
+def manual_bank_balances(
+    manual_balances: DataFrame, accounts: DataFrame, cutoff: date, unique: bool = False
+) -> DataFrame:
     """Hand-kept balances posted from ``cutoff`` on, with the account number."""
-    rows = (
-        manual_balances.where(F.col("posted_at") >= ntz(cutoff))
-        .select("balance_id", "account_id", "posted_at", "balance")
-        .distinct()
+    rows = _once(
+        manual_balances.where(F.col("posted_at") >= ntz(cutoff)).select(
+            "balance_id", "account_id", "posted_at", "balance"
+        ),
+        unique,
     )
     return _with_account_no(rows, accounts).select(
         "balance_id",
@@ -134,18 +146,19 @@ def bank_balances(
     fee_label: str,
     fee_account_ids: tuple[int, ...],
     cutoff: date,
+    unique: bool = False,
 ) -> DataFrame:
     """All bank-side balance rows: fee-adjusted statement balances plus hand-kept ones.
 
     Both feeds are kept as they are: no precedence between them and no merge
     of equal rows, so each bank row is compared on its own.
     """
-    available = available_balances(statement_lines, accounts, available_label)
-    fees = pending_fees(statement_lines, accounts, fee_label, cutoff)
+    available = available_balances(statement_lines, accounts, available_label, unique)
+    fees = pending_fees(statement_lines, accounts, fee_label, cutoff, unique)
     statement_side = fee_adjusted_balances(available, fees, fee_account_ids).select(
         "day", "account_id", "account_no", "balance"
     )
-    manual_side = manual_bank_balances(manual_balances, accounts, cutoff).select(
+    manual_side = manual_bank_balances(manual_balances, accounts, cutoff, unique).select(
         "day", "account_id", "account_no", "balance"
     )
     return statement_side.unionByName(manual_side)

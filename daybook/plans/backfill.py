@@ -89,7 +89,7 @@ def snapshot_balances(sources: ReconSources, params: ReconParams) -> DataFrame:
         signed_amount("direction", "amount", p.credit_code).alias("signed_amount"),
         first_visible("entered_at", p.cutoff).alias(SNAP),
     ).where(F.col(SNAP) <= F.lit(p.as_of))
-    if not sources.ledger_is_unique:
+    if not sources.landed:
         entries = entries.distinct()
     per_snap = entries.groupBy("account_id", SNAP).agg(
         as_money_sum(F.sum("signed_amount")).alias("balance"), F.max("day").alias("last_day")
@@ -136,9 +136,10 @@ def snapshot_bank_rows(sources: ReconSources, params: ReconParams) -> DataFrame:
             first_visible("fetched_at", p.cutoff).alias("visible"),
         )
         .where((F.col("is_available") | F.col("is_fee")) & (F.col("visible") <= F.lit(p.as_of)))
-        .distinct()
-        .join(numbers, "account_id")
     )
+    if not sources.landed:
+        lines = lines.distinct()
+    lines = lines.join(numbers, "account_id")
     fee_ids = [int(i) for i in p.fee_account_ids]
     is_fee_account = F.col("account_id").isin(fee_ids)
     plain = lines.where(F.col("is_available") & ~is_fee_account).select(
@@ -160,8 +161,11 @@ def snapshot_bank_rows(sources: ReconSources, params: ReconParams) -> DataFrame:
             first_visible("entered_at", p.cutoff).alias("visible"),
         )
         .where(F.col("visible") <= F.lit(p.as_of))
-        .distinct()
-        .join(numbers, "account_id")
+    )
+    if not sources.landed:
+        manual = manual.distinct()
+    manual = (
+        manual.join(numbers, "account_id")
         .select(
             "account_no",
             "day",

@@ -63,17 +63,17 @@ class Reconciliation:
     @cached_property
     def available_balances(self) -> DataFrame:
         s, p = self.sources, self.params
-        return bank_ops.available_balances(s.statement_lines, s.accounts, p.available_label)
+        return bank_ops.available_balances(s.statement_lines, s.accounts, p.available_label, s.landed)
 
     @cached_property
     def pending_fees(self) -> DataFrame:
         s, p = self.sources, self.params
-        return bank_ops.pending_fees(s.statement_lines, s.accounts, p.fee_label, p.cutoff)
+        return bank_ops.pending_fees(s.statement_lines, s.accounts, p.fee_label, p.cutoff, s.landed)
 
     @cached_property
     def manual_bank_balances(self) -> DataFrame:
         s, p = self.sources, self.params
-        return bank_ops.manual_bank_balances(s.manual_balances, s.accounts, p.cutoff)
+        return bank_ops.manual_bank_balances(s.manual_balances, s.accounts, p.cutoff, s.landed)
 
     @cached_property
     def fee_adjusted_balances(self) -> DataFrame:
@@ -94,6 +94,7 @@ class Reconciliation:
             p.fee_label,
             p.fee_account_ids,
             p.cutoff,
+            s.landed,
         )
 
     @cached_property
@@ -107,7 +108,7 @@ class Reconciliation:
     @cached_property
     def daily_movements(self) -> DataFrame:
         s = self.sources
-        return ledger_ops.daily_movements(s.ledger, self.params.credit_code, s.ledger_is_unique)
+        return ledger_ops.daily_movements(s.ledger, self.params.credit_code, s.landed)
 
     @cached_property
     def running_balances(self) -> DataFrame:
@@ -118,7 +119,7 @@ class Reconciliation:
         if self.closing_part is not None:
             return self.closing_part
         s, p = self.sources, self.params
-        return ledger_ops.closing_balances(s.ledger, s.accounts, p.credit_code, s.ledger_is_unique)
+        return ledger_ops.closing_balances(s.ledger, s.accounts, p.credit_code, s.landed)
 
     @cached_property
     def account_balances(self) -> DataFrame:
@@ -134,7 +135,7 @@ class Reconciliation:
     def erp_daily_as_of(self) -> DataFrame:
         s, p = self.sources, self.params
         return ledger_ops.erp_daily_as_of(
-            s.ledger, s.accounts, p.cutoff, p.as_of, p.credit_code, s.ledger_is_unique
+            s.ledger, s.accounts, p.cutoff, p.as_of, p.credit_code, s.landed
         )
 
     # Matching ------------------------------------------------------------

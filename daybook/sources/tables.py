@@ -46,16 +46,16 @@ def account_numbers(accounts: DataFrame) -> DataFrame:
 class ReconSources:
     """The four relations one reconciliation run reads.
 
-    ``ledger_is_unique`` says the ledger already holds one row per entry (a
-    landed copy); the ledger operators then skip deduplication, which on raw
-    extracts is a shuffle of the whole ledger.
+    ``landed`` says every relation already holds one row per entry key
+    (landed copies); the operators then skip deduplication, which on raw
+    extracts is a shuffle of the whole relation.
     """
 
     accounts: DataFrame
     ledger: DataFrame
     statement_lines: DataFrame
     manual_balances: DataFrame
-    ledger_is_unique: bool = False
+    landed: bool = False
 
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> ReconSources:
@@ -78,5 +78,5 @@ class ReconSources:
             ledger=landed("ledger"),
             statement_lines=landed("statement_lines"),
             manual_balances=landed("manual_balances"),
-            ledger_is_unique=True,
+            landed=True,
         )

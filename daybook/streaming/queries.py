@@ -214,7 +214,10 @@ def read_last_statement_days(spark: SparkSession, layout: StreamLayout, accounts
 def read_bank_balances(
     spark: SparkSession, layout: StreamLayout, accounts: DataFrame, params: ReconParams
 ) -> DataFrame:
-    """All bank rows so far, built from the logged lines and hand-kept balances."""
+    """All bank rows so far, built from the logged lines and hand-kept balances.
+
+    The logs hold one row per key already, so no deduplication runs here.
+    """
     p = params
     return bank_ops.bank_balances(
         layout.statement_log.read(spark),
@@ -224,6 +227,7 @@ def read_bank_balances(
         p.fee_label,
         p.fee_account_ids,
         p.cutoff,
+        unique=True,
     )
 
 

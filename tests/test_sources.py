@@ -71,7 +71,7 @@ def test_jdbc_reads_are_split_and_bounded_by_the_high_water_mark():
     assert "partitionColumn" not in unsplit and unsplit["dbtable"].startswith("(SELECT * FROM accounts)")
 
 
-def test_reconciling_landed_tables_skips_the_ledger_shuffle(spark):
+def test_reconciling_landed_tables_skips_the_deduplication_shuffles(spark):
     root = tempfile.mkdtemp(prefix="landed-")
     for name in ("accounts", "ledger", "statement_lines", "manual_balances"):
         landing.land(spark, data_dir("odd"), name, f"{root}/{name}")
@@ -81,3 +81,5 @@ def test_reconciling_landed_tables_skips_the_ledger_shuffle(spark):
     closing_plan = landed.closing_balances._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(entry_id" not in closing_plan
     assert "hashpartitioning(entry_id" in raw.closing_balances._jdf.queryExecution().executedPlan().toString()
+    bank_plan = landed.bank_balances._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(line_id" not in bank_plan and "hashpartitioning(balance_id" not in bank_plan
