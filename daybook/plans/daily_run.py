@@ -13,6 +13,7 @@ run writes no indicator row.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -28,7 +29,8 @@ from daybook.sources.tables import ReconSources
 
 @dataclass(frozen=True)
 class PublishTargets:
-    """Where the run writes: the indicator history, the run log, its own staging folder."""
+    """Where the run writes: the indicator history, the run log, and a staging folder
+    under which every run takes a fresh sub-folder."""
 
     kpi_history: str
     run_log: str
@@ -47,7 +49,7 @@ def run_daily(
     try:
         sources = read_sources()
         kpi = Reconciliation(sources, params).overdue_kpi
-        staged_path = f"{targets.staging}/kpi"
+        staged_path = f"{targets.staging}/{uuid.uuid4().hex}/kpi"
         sinks.write_table(kpi, staged_path, targets.fmt)
         staged = sinks.read_table(spark, staged_path, KPI, targets.fmt)
         sinks.append_kpi(staged, targets.kpi_history, targets.fmt)

@@ -33,7 +33,7 @@ def _with_entered_day(entries: DataFrame) -> DataFrame:
 def write_landed_ledger(entries: DataFrame, path: str) -> None:
     """Writes distinct entries as the landed ledger, partitioned by entry day."""
     rows = _with_entered_day(entries.dropDuplicates(["entry_id"]))
-    rows.hint("rebalance", ENTERED_DAY).write.mode("overwrite").partitionBy(ENTERED_DAY).parquet(path)
+    rows.hint("rebalance", ENTERED_DAY).write.mode("errorifexists").partitionBy(ENTERED_DAY).parquet(path)
 
 
 def read_landed_ledger(spark: SparkSession, path: str) -> DataFrame:

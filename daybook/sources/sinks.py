@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from daybook.schemas import KPI, RUN_LOG
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
+    """Writes a new table at ``path``; an existing table there is left alone and is an error."""
     df.write.format(fmt).mode(mode).save(path)
 
 
@@ -34,7 +35,7 @@ def append_kpi(kpi: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def create_kpi_history_by_day(history: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes an indicator history partitioned by reference day."""
-    history.select(*[f.name for f in KPI.fields]).write.format(fmt).mode("overwrite").partitionBy(
+    history.select(*[f.name for f in KPI.fields]).write.format(fmt).mode("errorifexists").partitionBy(
         "as_of"
     ).save(path)
 
