@@ -82,6 +82,10 @@ READ_ONLY_QUERIES = [
     "monthly_balance_check",
     "missing_balance_days",
     "latest_run_status",
+    "kpi_backfill",
+    "fee_dependent_days",
+    "reconciliation_streaks",
+    "ledger_anomalies",
 ]
 
 
