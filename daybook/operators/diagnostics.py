@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions import as_money_sum, name_excluded, signed_amount, within
+from daybook.functions import as_money_sum, name_excluded, ntz, signed_amount, within
 from daybook.operators.ledger import calendar_start, days_between
 from daybook.sources.tables import account_numbers
 
@@ -249,17 +249,23 @@ def stalled_feeds(
     )
 
 
-def manual_balance_corrections(manual: DataFrame) -> DataFrame:
-    """Account-days of the hand-kept feed with two or more different balances.
+def manual_balance_corrections(manual_balances: DataFrame, accounts: DataFrame, cutoff: date) -> DataFrame:
+    """Account-days of the hand-kept feed, from ``cutoff`` on, with two or more different balances.
 
     Both rows take part in the match (one of them is a correction), so the
     day reconciles if either is within tolerance. ``latest_balance`` is the
     one entered last; ties on entry time keep the larger balance.
     """
+    rows = (
+        manual_balances.where(F.col("posted_at") >= ntz(cutoff))
+        .select("balance_id", "account_id", "posted_at", "balance", "entered_at")
+        .distinct()
+        .join(account_numbers(accounts).select("account_id", "account_no"), "account_id")
+        .where(F.col("account_no").isNotNull())
+    )
     latest = F.max_by("balance", F.struct("entered_at", "balance"))
     return (
-        manual.where(F.col("account_no").isNotNull())
-        .groupBy("account_no", "day")
+        rows.groupBy("account_no", F.to_date("posted_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("balance_rows"),
             F.count_distinct("balance").alias("distinct_balances"),

@@ -1,11 +1,13 @@
 """Each query of the library as a function of (spark, source folder).
 
 Every function reads the source relations it needs from ``source_dir`` with
-their declared schemas, runs one query for the reporting period in
-:data:`daybook.params.PERIOD_END`, and returns the result DataFrame without
-running it. Functions that publish (landing, histories, run logs) write under
-a fresh folder of the cluster's shared checkpoint location and return the
-table read back.
+their declared schemas and runs one query for the reporting period in
+:data:`daybook.params.PERIOD_END`. The result is returned as a DataFrame; the
+intermediates that several branches share are staged (written once) while
+the plan is built. Functions that publish (landing, histories, run logs) write
+under a fresh folder of the cluster's shared checkpoint location and return
+the table read back; streaming functions run their feeds over the extract
+present and return the state they maintain.
 """
 
 from __future__ import annotations
@@ -13,10 +15,8 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions import day_of, ntz
 from daybook.operators import diagnostics, history, matching, monthly
 from daybook.operators import ledger as ledger_ops
 from daybook.params import DAILY_JOB, PERIOD_END, ReconParams
@@ -24,7 +24,7 @@ from daybook.plans import backfill
 from daybook.plans.daily_run import PublishTargets, read_sources_from, run_daily
 from daybook.plans.reconcile import Reconciliation
 from daybook.sources import landing, sinks
-from daybook.sources.tables import ReconSources, account_numbers, read_source
+from daybook.sources.tables import ReconSources, read_source
 from daybook.sources.workspace import new_workspace
 from daybook.streaming import queries as stream_queries
 from daybook.streaming.overdue import StreamingReconciliation
@@ -293,17 +293,11 @@ def stalled_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def manual_balance_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Hand-kept balances from the cutoff on, as compared, with the entry time kept."""
-    p = PERIOD_END
-    manual = read_source(spark, source_dir, "manual_balances")
-    rows = (
-        manual.where(F.col("posted_at") >= ntz(p.cutoff))
-        .select("balance_id", "account_id", "posted_at", "balance", "entered_at")
-        .distinct()
-        .join(account_numbers(read_source(spark, source_dir, "accounts")).select("account_id", "account_no"), "account_id")
-        .select("account_no", day_of("posted_at").alias("day"), "balance", "entered_at")
+    return diagnostics.manual_balance_corrections(
+        read_source(spark, source_dir, "manual_balances"),
+        read_source(spark, source_dir, "accounts"),
+        PERIOD_END.cutoff,
     )
-    return diagnostics.manual_balance_corrections(rows)
 
 
 # Histories -----------------------------------------------------------------
