@@ -3,10 +3,12 @@
 import os
 import tempfile
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from daybook.params import PERIOD_END
 from daybook.plans.reconcile import Reconciliation
@@ -14,7 +16,14 @@ from daybook.sources.tables import ReconSources
 from daybook.streaming import queries
 from daybook.streaming.overdue import StreamingReconciliation
 from daybook.streaming.queries import StreamLayout
-from daybook.streaming.tables import EntryLog, StreamSource
+from daybook.streaming.tables import (
+    EntryLog,
+    StreamSource,
+    compact_partials,
+    fold,
+    read_partials,
+    write_partials,
+)
 from tests.builders import feb, sources
 from tests.compare import assert_same_rows, data_dir
 
@@ -130,3 +139,29 @@ def test_a_late_fee_still_adjusts_its_balance(spark):
         queries.start_statement_feed(spark, lines, layout, params).awaitTermination()
     rows = queries.read_bank_balances(spark, layout, early.accounts, params).collect()
     assert [(r.day, r.account_no, float(r.balance)) for r in rows] == [(feb(10), "G", -30.0)]
+
+
+def test_compaction_folds_committed_batches_only(spark):
+    schema = T.StructType(
+        [T.StructField("account_id", T.LongType()), T.StructField("total", T.DecimalType(38, 2))]
+    )
+    target = os.path.join(tempfile.mkdtemp(prefix="partials-"), "sums")
+    batches = {0: [(1, "1.00"), (2, "5.00")], 1: [(1, "2.50")], 2: [(2, None), (3, "4.00")]}
+    for batch_id, rows in batches.items():
+        frame = spark.createDataFrame([(k, None if v is None else Decimal(v)) for k, v in rows], schema)
+        write_partials(frame, target, batch_id)
+
+    def totals():
+        folded = fold(read_partials(spark, target, schema), ["account_id"], ["total"], [])
+        return {r.account_id: r.total for r in folded.collect()}
+
+    expected = {1: Decimal("3.50"), 2: Decimal("5.00"), 3: Decimal("4.00")}
+    assert totals() == expected
+    compact_partials(spark, target, schema, ["account_id"], ["total"], [], through=1)
+    assert totals() == expected
+    compact_partials(spark, target, schema, ["account_id"], ["total"], [], through=1)
+    compact_partials(spark, target, schema, ["account_id"], ["total"], [], through=2)
+    assert totals() == expected
+    unfinished = os.path.join(target, "_snapshots", "through=9")
+    os.makedirs(unfinished)
+    assert totals() == expected
