@@ -2,9 +2,10 @@
 
 ``as_of`` and ``run_at`` are bound once in the parameters, so a run that
 crosses midnight still describes one day. The indicator is computed once and
-staged as a table in the run's own folder, which cuts the lineage: the
-history append and the returned row both read the staged copy instead of
-recomputing the reconciliation.
+staged as a table in the run's own folder, with the intermediates the
+reconciliation stages, which cuts the lineage: the history append and the
+returned row both read the staged copy instead of recomputing the
+reconciliation.
 
 Any failure, in the read, the computation or the publish, appends a failure
 row with the error text to the run log and is then raised again; a failed
@@ -48,8 +49,9 @@ def run_daily(
     """Runs the daily indicator end to end and returns its one row."""
     try:
         sources = read_sources()
-        kpi = Reconciliation(sources, params).overdue_kpi
-        staged_path = f"{targets.staging}/{uuid.uuid4().hex}/kpi"
+        run_folder = f"{targets.staging}/{uuid.uuid4().hex}"
+        kpi = Reconciliation(sources, params, workspace=run_folder).overdue_kpi
+        staged_path = f"{run_folder}/kpi"
         sinks.write_table(kpi, staged_path, targets.fmt)
         staged = sinks.read_table(spark, staged_path, KPI, targets.fmt)
         sinks.append_kpi(staged, targets.kpi_history, targets.fmt)

@@ -8,7 +8,8 @@ different filters into each branch, so it cannot share them by exchange
 reuse; left lazy, each branch would rescan and re-aggregate the ledger and
 the statement feed. They are therefore staged once as tables in the
 cluster's shared folder (``stage=True``, the default) and every branch reads
-the staged copy. Everything else stays lazy until an action.
+the staged copy (under ``workspace`` when given). Everything else stays lazy
+until an action.
 
 A reconciliation can also start from parts that are maintained elsewhere,
 such as streaming state: closing balances per id, bank rows, and last
@@ -39,6 +40,7 @@ class Reconciliation:
     closing_part: DataFrame | None = None
     bank_part: DataFrame | None = None
     statement_days_part: DataFrame | None = None
+    workspace: str | None = None
 
     @classmethod
     def from_parts(
@@ -57,7 +59,7 @@ class Reconciliation:
         return cls(sources, params, stage, closing_balances, bank_balances, last_statement_days)
 
     def _shared(self, df: DataFrame, name: str) -> DataFrame:
-        return stage(df, name) if self.stage else df
+        return stage(df, name, self.workspace) if self.stage else df
 
     # Bank side -----------------------------------------------------------
     @cached_property

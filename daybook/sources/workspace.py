@@ -38,14 +38,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
+def stage(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Writes ``df`` once as a table in a fresh shared folder and reads it back.
 
     Used for intermediates that several branches of one plan read: each
     branch then scans the staged copy instead of recomputing it, and the
-    lineage stops here, so a lost executor recomputes from the copy.
+    lineage stops here, so a lost executor recomputes from the copy. The
+    folder is taken under ``root`` when given, else under the shared root.
     """
     spark = df.sparkSession
-    path = f"{new_workspace(spark, 'staged')}/{name}"
+    base = f"{root.rstrip('/')}/{uuid.uuid4().hex}" if root else new_workspace(spark, "staged")
+    path = f"{base}/{name}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
