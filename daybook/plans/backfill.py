@@ -27,14 +27,17 @@ read by several branches.
 
 from __future__ import annotations
 
-from datetime import date
+import argparse
+from dataclasses import replace
+from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import as_money_sum, day_of, label_equals, name_excluded, ntz, signed_amount, within
 from daybook.operators.ledger import days_between
-from daybook.params import ReconParams
+from daybook.params import PERIOD_END, ReconParams
+from daybook.sources.sinks import write_table
 from daybook.sources.tables import ReconSources, account_numbers
 from daybook.sources.workspace import stage
 
@@ -302,3 +305,28 @@ def kpi_backfill(sources: ReconSources, params: ReconParams) -> DataFrame:
         total.alias("total_accounts"),
         F.coalesce(F.try_divide(overdue.cast("double"), total.cast("double")), F.lit(0.0)).alias("overdue_ratio"),
     )
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: write the backfilled indicators of a window to a new table.
+
+        python -m daybook.plans.backfill --sources DIR --out PATH \\
+            [--as-of YYYY-MM-DD] [--cutoff YYYY-MM-DD] [--landed]
+    """
+    parser = argparse.ArgumentParser(prog="daybook-backfill", description="Recompute past daily indicators.")
+    parser.add_argument("--sources", required=True, help="folder of extracts, or of landed tables with --landed")
+    parser.add_argument("--out", required=True, help="new table for the backfilled rows")
+    parser.add_argument("--as-of", type=date.fromisoformat, help="last day of the window (default: yesterday)")
+    parser.add_argument("--cutoff", type=date.fromisoformat, default=PERIOD_END.cutoff, help="first day")
+    parser.add_argument("--landed", action="store_true", help="the sources are landed tables")
+    args = parser.parse_args(argv)
+
+    as_of = args.as_of or date.fromordinal(date.today().toordinal() - 1)
+    params = replace(PERIOD_END, as_of=as_of, cutoff=args.cutoff, run_at=datetime.combine(as_of, datetime.min.time()))
+    spark = SparkSession.builder.appName("daybook-backfill").getOrCreate()
+    sources = ReconSources.read_landed(spark, args.sources) if args.landed else ReconSources.read(spark, args.sources)
+    write_table(kpi_backfill(sources, params), args.out)
+
+
+if __name__ == "__main__":
+    main()

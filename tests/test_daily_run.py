@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.params import PERIOD_END, RUN_FAILED, RUN_SUCCEEDED
+from daybook.plans.backfill import main as backfill_main
 from daybook.plans.daily_run import PublishTargets, read_sources_from, run_daily
 from daybook.plans.reconcile import Reconciliation
 from daybook.sources import sinks
@@ -74,3 +75,12 @@ def test_the_command_line_runs_the_daily_job(spark, capsys):
     expected = Reconciliation(ReconSources.read(spark, data_dir("sf0.001")), PERIOD_END, stage=False).overdue_kpi
     assert_same_rows([tuple(r) for r in history], [tuple(r) for r in expected.collect()], "published row")
     assert [r.status for r in sinks.read_run_log(spark, targets.run_log).collect()] == [RUN_SUCCEEDED]
+
+
+def test_the_backfill_command_writes_one_row_per_day(spark):
+    out = tempfile.mkdtemp(prefix="backfill-") + "/rows"
+    backfill_main(["--sources", data_dir("sf0.001"), "--out", out, "--as-of", "2026-01-31", "--cutoff", "2026-01-20"])
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.as_of.day for r in rows) == list(range(20, 32))
+    with pytest.raises(Exception):
+        backfill_main(["--sources", data_dir("sf0.001"), "--out", out, "--as-of", "2026-01-31"])
