@@ -22,7 +22,7 @@ from daybook.sources.tables import account_numbers
 LAG_BUCKETS = ("never", "below_-1", "-1", "0", "1", "over_1")
 
 
-def ledger_anomalies(ledger: DataFrame, accounts: DataFrame, as_of: date) -> DataFrame:
+def ledger_anomalies(ledger: DataFrame, accounts: DataFrame, as_of: date, unique: bool = False) -> DataFrame:
     """Distinct entries with an unknown id, no date, a date after ``as_of``,
     a NULL direction or a NULL amount; one non-NULL flag per condition.
 
@@ -31,7 +31,9 @@ def ledger_anomalies(ledger: DataFrame, accounts: DataFrame, as_of: date) -> Dat
     the unknown ids, a small set that adaptive execution can broadcast once
     it has measured it.
     """
-    entries = ledger.select("entry_id", "account_id", "posted_at", "direction", "amount").distinct()
+    entries = ledger.select("entry_id", "account_id", "posted_at", "direction", "amount")
+    if not unique:
+        entries = entries.distinct()
     unknown_ids = (
         ledger.select("account_id")
         .distinct()
@@ -307,7 +309,9 @@ def reconciliation_streaks(status: DataFrame, cutoff: date, as_of: date) -> Data
     )
 
 
-def late_ledger_entries(ledger: DataFrame, credit_code: int = 1, grace_days: int = 1) -> DataFrame:
+def late_ledger_entries(
+    ledger: DataFrame, credit_code: int = 1, grace_days: int = 1, unique: bool = False
+) -> DataFrame:
     """Per account id: distinct dated entries recorded more than ``grace_days``
     after their posting day, the longest delay, their signed total and the
     range of posting days they touch.
@@ -322,7 +326,9 @@ def late_ledger_entries(ledger: DataFrame, credit_code: int = 1, grace_days: int
         F.to_date("posted_at").alias("posted_day"),
         F.to_date("entered_at").alias("entered_day"),
         signed_amount("direction", "amount", credit_code).alias("signed_amount"),
-    ).distinct()
+    )
+    if not unique:
+        entries = entries.distinct()
     delay = F.datediff("entered_day", "posted_day")
     late = entries.where(F.col("posted_day").isNotNull() & (delay > F.lit(grace_days)))
     return late.groupBy("account_id").agg(

@@ -34,15 +34,16 @@ def signed_entries(ledger: DataFrame, credit_code: int = 1, unique: bool = False
     return entries if unique else entries.distinct()
 
 
-def signed_amounts(ledger: DataFrame, credit_code: int = 1) -> DataFrame:
+def signed_amounts(ledger: DataFrame, credit_code: int = 1, unique: bool = False) -> DataFrame:
     """Each distinct entry with its amount signed: credits positive, all else negative."""
-    return ledger.select(
+    entries = ledger.select(
         "entry_id",
         "account_id",
         "posted_at",
         "direction",
         signed_amount("direction", "amount", credit_code).alias("signed_amount"),
-    ).distinct()
+    )
+    return entries if unique else entries.distinct()
 
 
 def daily_movements(ledger: DataFrame, credit_code: int = 1, unique: bool = False) -> DataFrame:

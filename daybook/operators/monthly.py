@@ -19,22 +19,27 @@ from daybook.sources.tables import account_numbers
 _ENTRY_COLUMNS = ["entry_id", "account_id", "posted_at", "direction", "amount"]
 
 
-def _entries(ledger: DataFrame) -> DataFrame:
-    return ledger.select(*_ENTRY_COLUMNS).distinct()
+def _entries(ledger: DataFrame, unique: bool) -> DataFrame:
+    entries = ledger.select(*_ENTRY_COLUMNS)
+    return entries if unique else entries.distinct()
 
 
-def lookup_account_no(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every distinct entry with its account number, NULL when the id is unknown."""
+def lookup_account_no(ledger: DataFrame, accounts: DataFrame, unique: bool = False) -> DataFrame:
+    """Every distinct entry with its account number, NULL when the id is unknown.
+
+    ``unique=True`` declares a landed ledger (one row per entry) and skips
+    deduplication, here and in the other ledger operators of this module.
+    """
     numbers = account_numbers(accounts).select("account_id", "account_no")
-    return _entries(ledger).join(numbers, "account_id", "left").select(
+    return _entries(ledger, unique).join(numbers, "account_id", "left").select(
         "entry_id", "account_id", "account_no", "posted_at", "direction", "amount"
     )
 
 
-def attach_account_no(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+def attach_account_no(ledger: DataFrame, accounts: DataFrame, unique: bool = False) -> DataFrame:
     """Distinct entries of known accounts with their account number."""
     numbers = account_numbers(accounts).select("account_id", "account_no")
-    return _entries(ledger).join(numbers, "account_id").select(
+    return _entries(ledger, unique).join(numbers, "account_id").select(
         "entry_id", "account_id", "account_no", "posted_at", "direction", "amount"
     )
 
@@ -84,6 +89,7 @@ def monthly_balance_check(
     accounts: DataFrame,
     since: date,
     credit_code: int = 1,
+    unique: bool = False,
 ) -> DataFrame:
     """Each snapshot against the ledger's balance at the end of its month.
 
@@ -105,7 +111,7 @@ def monthly_balance_check(
         )
     )
     nets = (
-        signed_entries(ledger, credit_code)
+        signed_entries(ledger, credit_code, unique)
         .where(F.col("day").isNotNull())
         .groupBy("account_id", F.trunc("day", "month").alias("month"))
         .agg(as_money_sum(F.sum("signed_amount")).alias("net"))

@@ -5,6 +5,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from daybook.operators import diagnostics, ledger, monthly
 from daybook.operators.history import run_log_row
 from daybook.params import DAILY_JOB, RUN_FAILED, PERIOD_END
 from daybook.plans.reconcile import Reconciliation
@@ -83,3 +84,24 @@ def test_reconciling_landed_tables_skips_the_deduplication_shuffles(spark):
     assert "hashpartitioning(entry_id" in raw.closing_balances._jdf.queryExecution().executedPlan().toString()
     bank_plan = landed.bank_balances._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(line_id" not in bank_plan and "hashpartitioning(balance_id" not in bank_plan
+
+
+def test_ledger_operators_agree_on_a_landed_ledger(spark):
+    target = tempfile.mkdtemp(prefix="landed-") + "/ledger"
+    landed = landing.land(spark, data_dir("odd"), "ledger", target)
+    raw = read_source(spark, data_dir("odd"), "ledger")
+    accounts = read_source(spark, data_dir("odd"), "accounts")
+    monthly_rows = read_source(spark, data_dir("odd"), "monthly_balances")
+    pairs = [
+        (lambda df, u: ledger.signed_amounts(df, 1, u)),
+        (lambda df, u: monthly.lookup_account_no(df, accounts, u)),
+        (lambda df, u: monthly.monthly_balance_check(monthly_rows, df, accounts, PERIOD_END.activity_since, 1, u)),
+        (lambda df, u: diagnostics.ledger_anomalies(df, accounts, PERIOD_END.as_of, u)),
+        (lambda df, u: diagnostics.late_ledger_entries(df, 1, 1, u)),
+    ]
+    for build in pairs:
+        assert_same_rows(
+            [tuple(r) for r in build(landed, True).collect()],
+            [tuple(r) for r in build(raw, False).collect()],
+            "landed ledger",
+        )
