@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from daybook.llm import packing, quality, token_files
+from daybook.llm import embeddings, ngram_join, packing, quality, suffix_dedup, token_files, warc, window_dedup
 from daybook.sources.workspace import new_workspace
 
 
@@ -13,6 +14,30 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
 
 
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label, with the vector that stays of each group."""
+    return embeddings.near_duplicates(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+
+
+def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes all pages as WARC records and reports each one as read back."""
+    folder = new_workspace(spark, "archive")
+    warc.write_archive(spark.read.parquet(f"{sf_dir}/pages.parquet"), folder)
+    return warc.page_records(warc.read_archive(spark, folder))
+
+
+def unrepeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without 50-byte strings of earlier ones."""
+    left = suffix_dedup.remove_repeated_strings(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def unrepeated_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without 50-word windows of earlier ones."""
+    left = window_dedup.remove_repeated_windows(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes all documents as token files and reports each one as read back."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
@@ -21,6 +46,11 @@ def token_file_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def similar_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree to 85 %."""
+    return ngram_join.similar_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"), words=4, percent=85)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind each verdict."""
     return quality.judge_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"))
