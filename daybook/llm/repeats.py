@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from daybook.llm.text import column_bytes, gram_hashes, ranges, text_blocks
 from daybook.sources.workspace import stage
 
-#: Anchor hashes that one task compares; 8 bytes each.
-HASHES_PER_BUCKET = 4_000_000
+#: Hashes that one task compares.
+HASHES_PER_BUCKET = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -134,6 +134,11 @@ def _each_row(batches) -> Iterator[dict]:
             yield {name: batch.column(name)[i].as_py() for name in batch.schema.names}
 
 
+def _short(hashes: np.ndarray) -> np.ndarray:
+    """Hashes without their last two bytes, which don't travel; a chance match only costs a comparison."""
+    return hashes & np.uint64(0xFFFFFFFFFFFF0000)
+
+
 def _buckets(hashes: np.ndarray, n: int) -> np.ndarray:
     """Where each of ``n`` equal ranges of hashes begins and ends in the sorted ``hashes``."""
     edges = np.array([(i << 64) // n for i in range(n)], np.uint64)
@@ -152,21 +157,25 @@ def shared_hashes(blocks: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarr
 
     def ask(batches):
         for row in _each_row(batches):
-            found, counts = np.unique(hashes(unpack_block(row["data"])), return_counts=True)
+            found, counts = np.unique(_short(hashes(unpack_block(row["data"]))), return_counts=True)
             cuts = _buckets(found, n)
             pieces = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
             yield pa.record_batch(
                 [
                     pa.array([i for i, _, _ in pieces], pa.int32()),
                     pa.array([row["block"]] * len(pieces), pa.int64()),
-                    pa.array([found[a:b].tobytes() for _, a, b in pieces], pa.binary()),
+                    pa.array([found[a:b].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for _, a, b in pieces], pa.binary()),
                     pa.array([np.packbits(counts[a:b] > 1).tobytes() for _, a, b in pieces], pa.binary()),
                 ],
                 names=["bucket", "block", "hashes", "again"],
             )
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("hashes")]
+        asked = []
+        for sent in table.column("hashes"):
+            whole = np.zeros((len(sent.as_py()) // 6, 8), np.uint8)
+            whole[:, 2:] = np.frombuffer(sent.as_py(), np.uint8).reshape(-1, 6)
+            asked.append(whole.view("<u8").ravel())
         again = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(h)) for x, h in zip(table.column("again"), asked)]
         every = np.sort(np.concatenate(asked))
         twice = np.unique(every[1:][every[1:] == every[:-1]])
@@ -184,7 +193,7 @@ def shared_hashes(blocks: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarr
 
 def shared_flags(hashes: np.ndarray, shared: list[dict], buckets: int) -> np.ndarray:
     """For each hash of a block, whether :func:`shared_hashes` found it anywhere else."""
-    found, inverse = np.unique(hashes, return_inverse=True)
+    found, inverse = np.unique(_short(hashes), return_inverse=True)
     cuts = _buckets(found, buckets)
     flags = np.zeros(len(found), np.uint8)
     for piece in shared:
@@ -194,7 +203,7 @@ def shared_flags(hashes: np.ndarray, shared: list[dict], buckets: int) -> np.nda
 
 
 #: Text of segments that one task compares.
-SEGMENT_BYTES_PER_BUCKET = 16 << 20
+SEGMENT_BYTES_PER_BUCKET = 4 << 20
 
 _SHIPPED = pa.schema(
     [("key", pa.uint64()), ("text", pa.large_binary()), ("count", pa.int32()), ("place", pa.int32())]
@@ -226,12 +235,17 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
     of windows. ``splitters`` gives the borders of a number of buckets.
     """
     anchors = lambda docs: segments(windows.units(*column_bytes(docs.column("text"))), windows).anchors
-    asking = blocks.join(shared_hashes(blocks, anchors, 2 / (windows.size - windows.anchor)), "block")
+    # Both joins of the blocks are left joins on the same columns, so Spark shuffles the blocks once.
+    asking = blocks.select("block", "data").join(
+        shared_hashes(blocks, anchors, 2 / (windows.size - windows.anchor)), "block", "left"
+    )
     total = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     borders = splitters(blocks, total // SEGMENT_BYTES_PER_BUCKET + 1)
 
     def ship(batches):
         for row in _each_row(batches):
+            if row["shared"] is None:
+                continue
             docs, units, found = _candidates(row, windows)
             if not len(found.rows):
                 continue

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at a time; longer single documents are handled whole.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _ODD = 0x9E3779B97F4A7C15
 _ODD_INVERSE = pow(_ODD, -1, 1 << 64)
