@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import embeddings, ngram_join, packing, quality, suffix_dedup, token_files, warc, window_dedup
+from daybook.llm import (
+    embeddings,
+    ngram_join,
+    packing,
+    quality,
+    sentence_pieces,
+    suffix_dedup,
+    token_counts,
+    token_files,
+    warc,
+    window_dedup,
+)
 from daybook.sources.workspace import new_workspace
 
 
@@ -26,6 +37,18 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warc.page_records(warc.read_archive(spark, folder))
 
 
+def piece_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as SentencePiece ids and as the text that these spell."""
+    return sentence_pieces.decode_pieces(
+        sentence_pieces.encode_pieces(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    )
+
+
+def line_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokens of every document and of each of its lines."""
+    return token_counts.section_token_counts(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
 def unrepeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without 50-byte strings of earlier ones."""
     left = suffix_dedup.remove_repeated_strings(spark.read.parquet(f"{sf_dir}/documents.parquet"))
