@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.llm.text import column_bytes, gram_hashes, ranges, text_blocks
 from daybook.sources.workspace import stage
@@ -109,8 +110,8 @@ def segments(units: Units, windows: Windows) -> Segments:
     return Segments(rows[begins], firsts[begins], np.diff(np.r_[begins, len(firsts)]), grams[places], places)
 
 
-def stage_blocks(docs: DataFrame) -> DataFrame:
-    """``docs`` (``doc_id, text``) as a staged table of compressed blocks, ``block, size, data``."""
+def stage_blocks(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` (``doc_id, text`` and ``carry``) as a staged table of compressed blocks, ``block, size, data``."""
 
     def pack(batches):
         block = TaskContext.get().partitionId() << 32
@@ -119,7 +120,7 @@ def stage_blocks(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([pa.array([block]), pa.array([size]), pa.array([_packed(rows)])], names=["block", "size", "data"])
             block += 1
 
-    packed = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pack, "block long, size long, data binary")
+    packed = docs.select(F.col("doc_id").cast("long"), "text", *carry).mapInArrow(pack, "block long, size long, data binary")
     return stage(packed, "blocks")
 
 
@@ -340,7 +341,7 @@ def covered_units(spans: list[bytes] | None, rows: np.ndarray, size: int) -> np.
     return np.cumsum(change[:-1]) > 0
 
 
-def without_repeats(blocks: DataFrame, spans: DataFrame, summarize: Callable[[pa.RecordBatch, list[bytes] | None], pa.RecordBatch], schema: str) -> DataFrame:
+def without_repeats(blocks: DataFrame, spans: DataFrame, summarize: Callable[[pa.RecordBatch, list[bytes] | None], pa.RecordBatch], schema: str | StructType) -> DataFrame:
     """``summarize`` of each block's documents and spans."""
 
     def finish(batches):

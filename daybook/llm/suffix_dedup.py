@@ -15,7 +15,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.llm.repeats import (
     Arrived,
@@ -116,14 +116,15 @@ def _summary(docs: pa.RecordBatch, spans: list[bytes] | None) -> tuple[np.ndarra
     return offsets, data, covered_units(spans, offsets, STRING_BYTES)
 
 
-def remove_repeated_strings(docs: DataFrame) -> DataFrame:
+def remove_repeated_strings(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """What is left of each document (``doc_id, text``): ``doc_id, n_bytes, n_removed, n_spans, kept``.
 
     Removed is every byte covered by a string of 50 bytes that also starts in a
     document with a smaller ``doc_id``. ``kept`` is binary, as a cut may part a
     character. A null text is empty. A document without ``doc_id`` stays whole and
     takes nothing from others; documents with equal ``doc_id`` don't affect each
-    other. An empty table gives an empty result.
+    other. An empty table gives an empty result. Columns
+    named in ``carry`` follow unchanged.
     """
 
     def finish(docs, spans):
@@ -143,10 +144,13 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                 pa.array(np.diff(removed[offsets])),
                 pa.array(np.diff(np.r_[0, np.cumsum(begins)][offsets])),
                 texts.cast(pa.binary()),
+                *map(docs.column, carry),
             ],
-            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+            names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *carry],
         )
 
-    blocks = stage_blocks(docs)
+    blocks = stage_blocks(docs, carry)
     spans = repeated_windows(blocks, STRINGS, _splitters)
-    return without_repeats(blocks, spans, finish, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = StructType(schema.fields + [docs.schema[name] for name in carry])
+    return without_repeats(blocks, spans, finish, schema)
