@@ -32,8 +32,6 @@ def ledger_anomalies(ledger: DataFrame, accounts: DataFrame, as_of: date, unique
     it has measured it.
     """
     entries = ledger.select("entry_id", "account_id", "posted_at", "direction", "amount")
-    if not unique:
-        entries = entries.distinct()
     unknown_ids = (
         ledger.select("account_id")
         .distinct()
@@ -49,13 +47,15 @@ def ledger_anomalies(ledger: DataFrame, accounts: DataFrame, as_of: date, unique
         F.col("direction").isNull().alias("null_direction"),
         F.col("amount").isNull().alias("null_amount"),
     )
-    return flagged.where(
+    anomalies = flagged.where(
         F.col("unknown_account")
         | F.col("undated")
         | F.col("after_as_of")
         | F.col("null_direction")
         | F.col("null_amount")
     )
+    # Copies of an entry are identical, so only the few flagged rows need it.
+    return anomalies if unique else anomalies.distinct()
 
 
 def duplicate_bank_balances(bank: DataFrame, cutoff: date, as_of: date) -> DataFrame:
@@ -235,24 +235,26 @@ def stalled_feeds(
     The lag report measures how far the last reconciled day trails the last
     statement day, so an account whose feed stopped keeps a small lag and
     never looks overdue. This counts the weekdays after the last statement
-    day through ``as_of``; more than ``max_weekdays_behind`` marks the feed
-    as stalled.
+    day through ``as_of`` and returns the numbers with more than
+    ``max_weekdays_behind``.
     """
     per_number = report.groupBy("account_no").agg(F.bool_or("is_overdue").alias("is_overdue"))
     later_days = days_between(F.date_add("last_statement_day", 1), F.lit(as_of))
     weekdays_behind = F.size(F.filter(later_days, lambda d: ~F.dayofweek(d).isin(1, 7)))
-    return per_number.join(last_statement, "account_no").select(
+    behind = per_number.join(last_statement, "account_no").select(
         "account_no",
         "last_statement_day",
         F.datediff(F.lit(as_of), "last_statement_day").alias("days_behind"),
         weekdays_behind.cast("bigint").alias("weekdays_behind"),
         "is_overdue",
-        (weekdays_behind > F.lit(max_weekdays_behind)).alias("stalled"),
     )
+    return behind.where(F.col("weekdays_behind") > F.lit(max_weekdays_behind))
 
 
 def manual_balance_corrections(manual_balances: DataFrame, accounts: DataFrame, cutoff: date) -> DataFrame:
-    """Account-days of the hand-kept feed, from ``cutoff`` on, with two or more different balances.
+    """Days of one account id in the hand-kept feed, from ``cutoff`` on, with two or more different balances.
+
+    Ids that share an account number hold balances of their own, which are no corrections.
 
     Both rows take part in the match (one of them is a correction), so the
     day reconciles if either is within tolerance. ``latest_balance`` is the
@@ -267,7 +269,7 @@ def manual_balance_corrections(manual_balances: DataFrame, accounts: DataFrame,
     )
     latest = F.max_by("balance", F.struct("entered_at", "balance"))
     return (
-        rows.groupBy("account_no", F.to_date("posted_at").alias("day"))
+        rows.groupBy("account_id", "account_no", F.to_date("posted_at").alias("day"))
         .agg(
             F.count(F.lit(1)).alias("balance_rows"),
             F.count_distinct("balance").alias("distinct_balances"),

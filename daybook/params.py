@@ -49,6 +49,7 @@ class ReconParams:
     status_threshold: Decimal = Decimal("1.00")
     excluded_name_token: str = "apl"
     grace_days: int = 1
+    recording_days: int = 1
     balance_mode: str = "latest"
 
     def __post_init__(self) -> None:

@@ -7,9 +7,9 @@ reconciliation stages, which cuts the lineage: the history append and the
 returned row both read the staged copy instead of recomputing the
 reconciliation.
 
-Any failure, in the read, the computation or the publish, appends a failure
-row with the error text to the run log and is then raised again; a failed
-run writes no indicator row.
+Any failure, in the read, the computation, the publish or the success log, takes
+back the indicator row, appends a failure row with the error text to the run log
+and is then raised again. Trouble on the way is added to that error as a note.
 """
 
 from __future__ import annotations
@@ -47,6 +47,7 @@ def run_daily(
     job: JobIdentity = DAILY_JOB,
 ) -> DataFrame:
     """Runs the daily indicator end to end and returns its one row."""
+    published: list[str] = []
     try:
         sources = read_sources()
         run_folder = f"{targets.staging}/{uuid.uuid4().hex}"
@@ -54,11 +55,20 @@ def run_daily(
         staged_path = f"{run_folder}/kpi"
         sinks.write_table(kpi, staged_path, targets.fmt)
         staged = sinks.read_table(spark, staged_path, KPI, targets.fmt)
-        sinks.append_kpi(staged, targets.kpi_history, targets.fmt)
+        published = sinks.publish_kpi(staged, f"{run_folder}/published", targets.kpi_history, targets.fmt)
+        sinks.append_run_log(run_log_row(spark, job, params.run_at), targets.run_log, targets.fmt)
     except Exception as error:
-        sinks.append_run_log(run_log_row(spark, job, params.run_at, str(error)), targets.run_log, targets.fmt)
+        for step in (
+            lambda: sinks.withdraw(spark, published),
+            lambda: sinks.append_run_log(
+                run_log_row(spark, job, params.run_at, str(error)), targets.run_log, targets.fmt
+            ),
+        ):
+            try:
+                step()
+            except Exception as further:
+                error.add_note(f"While the failure was handled: {further}")
         raise
-    sinks.append_run_log(run_log_row(spark, job, params.run_at), targets.run_log, targets.fmt)
     return staged
 
 

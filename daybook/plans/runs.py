@@ -321,7 +321,7 @@ def fee_dependent_days(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_ledger_entries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per account id, entries recorded more than a day after their posting day."""
     return diagnostics.late_ledger_entries(
-        read_source(spark, source_dir, "ledger"), PERIOD_END.credit_code, PERIOD_END.grace_days
+        read_source(spark, source_dir, "ledger"), PERIOD_END.credit_code, PERIOD_END.recording_days
     )
 
 

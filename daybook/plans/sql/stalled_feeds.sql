@@ -12,6 +12,6 @@ behind AS (
 SELECT n.account_no, b.last_statement_day,
        CAST(DATE '{AS_OF}' - b.last_statement_day AS INTEGER) AS days_behind,
        CAST(b.weekdays AS BIGINT) AS weekdays_behind,
-       n.is_overdue,
-       b.weekdays > 1 AS stalled
+       n.is_overdue
 FROM per_number n JOIN behind b ON b.account_no = n.account_no
+WHERE b.weekdays > 1

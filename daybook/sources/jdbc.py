@@ -47,7 +47,8 @@ def jdbc_options(url: str, relation: JdbcRelation, low=None, high=None) -> dict[
     if relation.partition_column is None or low is None or high is None:
         options["dbtable"] = _subquery(relation.select_sql)
         return options
-    bounded = f"SELECT * FROM {_subquery(relation.select_sql)} WHERE {relation.partition_column} <= {high}"
+    bounded = f"SELECT * FROM {_subquery(relation.select_sql)} WHERE "
+    bounded += f"{relation.partition_column} <= {high} OR {relation.partition_column} IS NULL"
     options.update(
         {
             "dbtable": _subquery(bounded),

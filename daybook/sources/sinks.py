@@ -33,6 +33,38 @@ def append_kpi(kpi: DataFrame, path: str, fmt: str = "parquet") -> None:
     append_rows(kpi.select(*[f.name for f in KPI.fields]), path, fmt)
 
 
+def publish_kpi(kpi: DataFrame, staging: str, path: str, fmt: str = "parquet") -> list[str]:
+    """Adds the run's indicator to the history as files that this run can withdraw again.
+
+    The row is written under ``staging`` first and its finished files are moved
+    into the history, under names that no other run uses. Returns those files.
+    """
+    spark = kpi.sparkSession
+    write_table(kpi.select(*[f.name for f in KPI.fields]), staging, fmt)
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    source = jvm.org.apache.hadoop.fs.Path(staging)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(target)
+    moved = []
+    for status in fs.listStatus(source):
+        name = status.getPath().getName()
+        if name.startswith("part-"):
+            file = jvm.org.apache.hadoop.fs.Path(target, name)
+            if not fs.rename(status.getPath(), file):
+                withdraw(spark, moved)
+                raise OSError(f"{file.toString()} could not be published")
+            moved.append(file.toString())
+    return moved
+
+
+def withdraw(spark: SparkSession, files: list[str]) -> None:
+    """Removes files that :func:`publish_kpi` returned in this run."""
+    for file in files:
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(file)
+        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, False)
+
+
 def create_kpi_history_by_day(history: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Writes an indicator history partitioned by reference day."""
     history.select(*[f.name for f in KPI.fields]).write.format(fmt).mode("errorifexists").partitionBy(

@@ -5,13 +5,13 @@ reads them as a stream with the relation's declared schema.
 
 An :class:`EntryLog` is the landed, deduplicated copy of one relation, written
 by ``foreachBatch``: batch ``n`` writes its new entries under
-``batch_id=<n>/recorded_day=<day>``. An entry is new when no earlier batch
+``recorded_day=<day>/batch_id=<n>``. An entry is new when no earlier batch
 logged its key; since repeated copies of an entry are identical, they share
-the day they were recorded, so that lookup reads only the log partitions of
-the days present in the batch. The log is the memory of every key ever seen,
+the day they were recorded, so that lookup opens only the folders of the days
+present in the batch, however many other days the log holds. The log is the memory of every key ever seen,
 so no streaming state grows with the feed. A batch that is replayed after a
 failure computes the same new rows (only earlier batches are excluded) and
-overwrites its own folder, so a replay never doubles a row.
+overwrites its own folders, so a replay never doubles a row.
 
 Partial tables hold one aggregate per key and batch under ``batch_id=<n>``,
 written the same idempotent way; readers fold them (sum of sums, maximum of
@@ -25,17 +25,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.schemas import ENTRY_KEYS, SOURCES
-from daybook.sources.workspace import path_exists
+from daybook.sources.workspace import is_folder, path_exists
 
 BATCH = "batch_id"
 RECORDED_DAY = "recorded_day"
 
+# Spark's folder name for a missing partition value.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+
+# A file counts as new until it was read, however old it is: re-delivered and
+# copied extracts keep their old dates.
+MAX_FILE_AGE = "36500d"
+
 # The column of each streamed relation that says when a row was recorded;
 # identical copies of an entry share it.
 RECORDED_AT = {
@@ -50,8 +58,9 @@ class StreamSource:
     """A folder where extract files of one relation arrive.
 
     ``glob`` restricts the files read (for example ``ledger.parquet`` in a
-    folder shared by several relations); ``max_files_per_trigger`` bounds a
-    micro-batch.
+    folder shared by several relations); where it names a folder, the extract
+    is that folder's part files.
+    ``max_files_per_trigger`` bounds a micro-batch.
     """
 
     path: str
@@ -64,12 +73,15 @@ class StreamSource:
         return cls(folder, f"{name}.parquet")
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
-        reader = spark.readStream.schema(SOURCES[name])
-        if self.glob:
+        reader = spark.readStream.schema(SOURCES[name]).option("maxFileAge", MAX_FILE_AGE)
+        path = self.path
+        if self.glob and is_folder(spark, f"{path}/{self.glob}"):
+            path = f"{path}/{self.glob}"
+        elif self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(self.path)
+        return reader.parquet(path)
 
 
 def _with_partitions(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:
@@ -91,10 +103,13 @@ class EntryLog:
     def _schema(self) -> T.StructType:
         return _with_partitions(SOURCES[self.name], (BATCH, T.LongType()), (RECORDED_DAY, T.DateType()))
 
-    def _logged(self, spark: SparkSession) -> DataFrame:
-        if not path_exists(spark, self.path):
+    def _logged(self, spark: SparkSession, days: Sequence[date | None] | None = None) -> DataFrame:
+        """The whole log, or its folders of the given days."""
+        folders = [self.path] if days is None else [f"{self.path}/{RECORDED_DAY}={day or NO_DAY}" for day in days]
+        folders = [folder for folder in folders if path_exists(spark, folder)]
+        if not folders:
             return spark.createDataFrame([], self._schema)
-        return spark.read.schema(self._schema).parquet(self.path)
+        return spark.read.schema(self._schema).option("basePath", self.path).parquet(*folders)
 
     def new_rows(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's entries that no earlier batch logged, one row per key."""
@@ -102,21 +117,19 @@ class EntryLog:
         rows = batch.dropDuplicates([self.key]).withColumn(
             RECORDED_DAY, F.to_date(RECORDED_AT[self.name])
         )
-        days = rows.select(RECORDED_DAY).distinct()
-        seen = (
-            self._logged(spark)
-            .where(F.col(BATCH) < F.lit(batch_id))
-            .select(RECORDED_DAY, self.key)
-            .join(days, RECORDED_DAY, "left_semi")
-        )
-        return rows.join(seen, [RECORDED_DAY, self.key], "left_anti")
+        # One row per day of the batch.
+        days = [row[0] for row in rows.select(RECORDED_DAY).distinct().collect()]
+        seen = self._logged(spark, days).where(F.col(BATCH) < F.lit(batch_id)).select(self.key)
+        return rows.join(seen, self.key, "left_anti")
 
     def write(self, new_rows: DataFrame, batch_id: int) -> None:
         (
             new_rows.hint("rebalance", RECORDED_DAY)
+            .withColumn(BATCH, F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
-            .partitionBy(RECORDED_DAY)
-            .parquet(f"{self.path}/{BATCH}={batch_id}")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(RECORDED_DAY, BATCH)
+            .parquet(self.path)
         )
 
     def read(self, spark: SparkSession) -> DataFrame:

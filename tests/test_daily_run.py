@@ -57,6 +57,27 @@ def test_a_failed_computation_is_logged_too(spark):
     assert len(log) == 1 and log[0].error_message == str(raised.value)
 
 
+@pytest.mark.parametrize("failing_logs", [1, 2])
+def test_a_failed_log_takes_the_indicator_back(spark, monkeypatch, failing_logs):
+    targets = _targets()
+    run_daily(spark, read_sources_from(spark, data_dir("sf0.001")), PERIOD_END, targets)
+    write, failed = sinks.append_run_log, []
+
+    def broken_log(row, path, fmt):
+        # The failures are made up for the test: the success log, then also the failure log.
+        if len(failed) < failing_logs:
+            failed.append(path)
+            raise OSError(f"log unreachable {len(failed)}")
+        write(row, path, fmt)
+
+    monkeypatch.setattr(sinks, "append_run_log", broken_log)
+    with pytest.raises(OSError, match="log unreachable 1"):
+        run_daily(spark, read_sources_from(spark, data_dir("sf0.001")), PERIOD_END, targets)
+    assert sinks.read_kpi_history(spark, targets.kpi_history).count() == 1
+    log = [r.status for r in sinks.read_run_log(spark, targets.run_log).collect()]
+    assert sorted(log) == sorted([RUN_SUCCEEDED] + [RUN_FAILED] * (2 - failing_logs))
+
+
 def test_the_command_line_runs_the_daily_job(spark, capsys):
     from daybook.__main__ import main
 

@@ -127,6 +127,34 @@ def test_a_replayed_batch_rewrites_the_same_rows(spark):
     assert_same_rows(_rows(log.read(spark)), _rows(made.ledger.dropDuplicates(["entry_id"])), "log")
 
 
+def test_old_files_and_folder_extracts_are_read(spark):
+    root = tempfile.mkdtemp(prefix="extracts-")
+    layout = StreamLayout(os.path.join(root, "state"))
+    source = StreamSource.table_in(root, "ledger")
+    extract = os.path.join(root, "ledger.parquet")
+    one = sources(spark, [(1, "A", "a")], [(1, feb(1), "cr", 5)]).ledger
+    one.coalesce(1).write.parquet(extract)
+    queries.start_ledger_feed(spark, source, layout).awaitTermination()
+    two = one.withColumn("entry_id", F.col("entry_id") + 100)
+    before = set(os.listdir(extract))
+    two.coalesce(1).write.mode("append").parquet(extract)
+    for name in set(os.listdir(extract)) - before:
+        os.utime(os.path.join(extract, name), (1_600_000_000, 1_600_000_000))
+    queries.start_ledger_feed(spark, source, layout).awaitTermination()
+    assert queries.read_landed_ledger(spark, layout).count() == 2
+
+
+def test_a_batch_opens_only_the_log_folders_of_its_days(spark):
+    log = EntryLog(os.path.join(tempfile.mkdtemp(prefix="log-"), "ledger"), "ledger")
+    made = sources(spark, [(1, "A", "a")], [(1, feb(d), "cr", 5) for d in range(1, 9)]).ledger
+    made = made.withColumn("entered_at", F.col("posted_at"))
+    log.write(log.new_rows(made, 0), 0)
+    batch = made.where(F.to_date("posted_at") == F.lit(feb(3)))
+    assert len(log._logged(spark).inputFiles()) == 8
+    assert len(log._logged(spark, [feb(3)]).inputFiles()) == 1
+    assert log.new_rows(batch, 1).count() == 0
+
+
 def test_a_late_fee_still_adjusts_its_balance(spark):
     params = PERIOD_END.with_as_of(feb(10))
     early = sources(spark, [(178, "G", "Fees")], bank=[(178, feb(10), "avail", 0)])
