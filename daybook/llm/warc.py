@@ -179,14 +179,16 @@ def _records(file, wanted):
         unpack = zlib.decompressobj(31)
         if sized:
             size = struct.unpack("<I", start[16:20])[0]
-            member = source.peek(size)
-            text = unpack.decompress(member, 4096)
-            while b"\r\n\r\n" not in text and unpack.unconsumed_tail:
-                text += unpack.decompress(unpack.unconsumed_tail, 4096)
+            seen = min(size, 4096)
+            text = unpack.decompress(source.peek(seen))
+            while b"\r\n\r\n" not in text and seen < size:
+                more = min(size, 2 * seen)
+                text += unpack.decompress(source.peek(more)[seen:])
+                seen = more
             headers = _parse(text.partition(b"\r\n\r\n")[0])
             take = wanted(headers)
             if take:
-                text += unpack.decompress(unpack.unconsumed_tail)
+                text += unpack.decompress(source.peek(size)[seen:])
             source.skip(size)
         else:
             text = b""
