@@ -89,10 +89,11 @@ def land_jdbc_sources(
     target_dir: str,
     fmt: str = "parquet",
 ) -> ReconSources:
-    """Extracts the four reconciliation relations, lands them and returns the landed copy."""
+    """Extracts and lands the ERP's five relations; returns the landed copy of the four that a run reads."""
     landed = {}
-    for name in ("accounts", "ledger", "statement_lines", "manual_balances"):
+    for name in ("accounts", "ledger", "statement_lines", "manual_balances", "monthly_balances"):
         path = f"{target_dir}/{name}"
         write_table(read_relation(spark, url, properties, name, relations[name]), path, fmt)
         landed[name] = read_table(spark, path, SOURCES[name], fmt)
+    del landed["monthly_balances"]
     return ReconSources(**landed)

@@ -19,7 +19,7 @@ from daybook.schemas import ENTRY_KEYS, SOURCES
 
 
 def source_path(source_dir: str, name: str) -> str:
-    """Location of relation ``name`` under ``source_dir``: ``name.parquet`` or ``name/``."""
+    """Location of relation ``name`` under ``source_dir``: ``name.parquet``, a file or a folder."""
     return os.path.join(source_dir, f"{name}.parquet")
 
 
