@@ -15,6 +15,9 @@ more. That gives four steps:
 
 A block settles equal segments of its own documents first and sends one of them,
 so a passage that a third of all documents hold travels once for each block.
+Where such a passage begins and ends, though, windows also hold each document's
+own text and all differ. An anchor with more segments than one task should hold
+is therefore split: its windows travel singly, dealt by a hash of their whole text.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.llm.text import column_bytes, gram_hashes, ranges, text_blocks
+from daybook.llm.text import column_bytes, gram_hashes, ranges, span_hashes, text_blocks
 from daybook.sources.workspace import stage
 
 #: Hashes that one task compares.
@@ -146,12 +149,23 @@ def _buckets(hashes: np.ndarray, n: int) -> np.ndarray:
     return np.r_[np.searchsorted(hashes, edges), len(hashes)]
 
 
-def shared_hashes(blocks: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], per_byte: float) -> DataFrame:
+def _frequent(asked: list[np.ndarray], extra: list[np.ndarray], every: np.ndarray, most: int) -> np.ndarray:
+    """Hashes that occur more than ``most`` times: once for each block in ``every``, and ``extra`` times in a block."""
+    values, place = np.unique(np.concatenate([h[n > 0] for h, n in zip(asked, extra)]), return_inverse=True)
+    totals = np.bincount(place, weights=np.concatenate([n[n > 0] for n in extra]), minlength=len(values))
+    totals += np.searchsorted(every, values, side="right") - np.searchsorted(every, values)
+    return np.union1d(values[totals > most], every[most:][every[most:] == every[: max(len(every) - most, 0)]])
+
+
+def shared_hashes(
+    blocks: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], per_byte: float, most: int | None = None
+) -> DataFrame:
     """Which of each block's hashes occur more than once in the corpus: ``block, shared``.
 
     ``hashes`` gives a block's hashes, about ``per_byte`` for a byte of text.
     ``shared`` is a bit for each distinct hash of the block in ascending order, in
-    one piece for each bucket.
+    one piece for each bucket. With ``most``, a piece also names those of its hashes
+    that occur more often than that.
     """
     total = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     n = int(total * per_byte) // HASHES_PER_BUCKET + 1
@@ -167,8 +181,9 @@ def shared_hashes(blocks: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarr
                     pa.array([row["block"]] * len(pieces), pa.int64()),
                     pa.array([found[a:b].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for _, a, b in pieces], pa.binary()),
                     pa.array([np.packbits(counts[a:b] > 1).tobytes() for _, a, b in pieces], pa.binary()),
+                    pa.array([(counts[a:b][counts[a:b] > 1] - 1).astype("<u4").tobytes() if most else b"" for _, a, b in pieces], pa.binary()),
                 ],
-                names=["bucket", "block", "hashes", "again"],
+                names=["bucket", "block", "hashes", "again", "extra"],
             )
 
     def answer(table: pa.Table) -> pa.Table:
@@ -180,16 +195,30 @@ def shared_hashes(blocks: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarr
         again = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(h)) for x, h in zip(table.column("again"), asked)]
         every = np.sort(np.concatenate(asked))
         twice = np.unique(every[1:][every[1:] == every[:-1]])
+        often = np.zeros(0, np.uint64)
+        if most:
+            extra = [np.zeros(len(h), np.int64) for h in asked]
+            for counts, flags, sent in zip(extra, again, table.column("extra")):
+                counts[flags > 0] = np.frombuffer(sent.as_py(), "<u4")
+            often = _frequent(asked, extra, every, most)
+        frequent = [own[np.isin(own, often)].astype("<u8").tobytes() if len(often) else b"" for own in asked]
         answers = []
         for own, repeated in zip(asked, again):
             place = np.minimum(np.searchsorted(twice, own), max(len(twice) - 1, 0))
             elsewhere = twice[place] == own if len(twice) else np.zeros(len(own), bool)
             answers.append(np.packbits(elsewhere | (repeated > 0)).tobytes())
-        return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "bits": pa.array(answers, pa.binary())})
+        return pa.table(
+            {
+                "block": table.column("block"),
+                "bucket": table.column("bucket"),
+                "bits": pa.array(answers, pa.binary()),
+                "frequent": pa.array(frequent, pa.binary()),
+            }
+        )
 
-    asked = blocks.select("block", "data").mapInArrow(ask, "bucket int, block long, hashes binary, again binary")
-    answered = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket int, bits binary")
-    return answered.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "bits"))).alias("shared")).withColumn("buckets", F.lit(n))
+    asked = blocks.select("block", "data").mapInArrow(ask, "bucket int, block long, hashes binary, again binary, extra binary")
+    answered = asked.groupBy("bucket").applyInArrow(answer, "block long, bucket int, bits binary, frequent binary")
+    return answered.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "bits", "frequent"))).alias("shared")).withColumn("buckets", F.lit(n))
 
 
 def shared_flags(hashes: np.ndarray, shared: list[dict], buckets: int) -> np.ndarray:
@@ -203,6 +232,15 @@ def shared_flags(hashes: np.ndarray, shared: list[dict], buckets: int) -> np.nda
     return flags[inverse] > 0
 
 
+def _single_windows(found: Segments, split: np.ndarray) -> Segments:
+    """``found`` with each segment in ``split`` replaced by one segment for each of its windows."""
+    pieces = np.where(split, found.counts, 1)
+    of = np.repeat(np.arange(len(pieces)), pieces)
+    firsts = found.firsts[of] + ranges(np.zeros(len(pieces), np.int64), pieces)
+    counts = np.where(split, 1, found.counts)[of]
+    return Segments(found.rows[of], firsts, counts, found.anchors[of], found.places[of])
+
+
 #: Text of segments that one task compares.
 SEGMENT_BYTES_PER_BUCKET = 4 << 20
 
@@ -236,9 +274,10 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
     of windows. ``splitters`` gives the borders of a number of buckets.
     """
     anchors = lambda docs: segments(windows.units(*column_bytes(docs.column("text"))), windows).anchors
+    most = WINDOWS_AT_A_TIME // (windows.size - windows.anchor + 1)
     # Both joins of the blocks are left joins on the same columns, so Spark shuffles the blocks once.
     asking = blocks.select("block", "data").join(
-        shared_hashes(blocks, anchors, 2 / (windows.size - windows.anchor)), "block", "left"
+        shared_hashes(blocks, anchors, 2 / (windows.size - windows.anchor), most), "block", "left"
     )
     total = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     borders = splitters(blocks, total // SEGMENT_BYTES_PER_BUCKET + 1)
@@ -250,6 +289,10 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
             docs, units, found = _candidates(row, windows)
             if not len(found.rows):
                 continue
+            often = np.frombuffer(b"".join(piece["frequent"] for piece in row["shared"]), "<u8")
+            if len(often):
+                found = _single_windows(found, np.isin(_short(found.anchors), often))
+            single = np.isin(_short(found.anchors), often)
             starts = units.starts[found.firsts]
             ends = units.ends[found.firsts + found.counts + windows.size - 2]
             ids = docs.column("doc_id").fill_null(0).to_numpy()[found.rows]
@@ -266,7 +309,15 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
             first = found.firsts - units.rows[found.rows]
             settled = np.stack([found.rows, first, found.counts], axis=1)[~goes].astype("<i4").tobytes()
             keys = windows.keys(units, found)
-            buckets = np.where(goes, np.searchsorted(borders, keys, side="right"), -1)
+            buckets = np.searchsorted(borders, keys, side="right")
+            # A key that fills several buckets stands at several borders; its anchors are dealt among them.
+            alike = np.maximum(buckets - np.searchsorted(borders, keys), 1)
+            buckets -= (found.anchors % alike.astype(np.uint64)).astype(np.int64)
+            if single.any():
+                keys = np.where(single, span_hashes(units.data, starts, ends), keys)
+                n = len(borders) + 1
+                buckets = np.where(single, n + (keys % np.uint64(n)).astype(np.int64), buckets)
+            buckets = np.where(goes, buckets, -1)
             order = np.lexsort((keys, buckets))[np.count_nonzero(~goes) :]
             columns = [keys, texts, found.counts, found.places - found.firsts, ids, found.rows, first]
             sent = pa.record_batch(
@@ -327,7 +378,7 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
     return compared.groupBy("block").agg(F.collect_list("spans").alias("spans"))
 
 
-#: Windows compared at once, unless more share a key.
+#: Windows compared at once, unless more share a key. An anchor that may have more is split.
 WINDOWS_AT_A_TIME = 500_000
 
 

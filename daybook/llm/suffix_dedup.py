@@ -5,7 +5,8 @@ repeated string of :data:`STRING_BYTES` bytes: it holds an anchor, and equal
 strings hold it in the same place. Splitters sampled from the suffixes' leading
 bytes part them into ranges. In each range the strings around an anchor are
 sorted by multikey quicksort, eight bytes at a time. Ranges meet between
-different leading bytes, so no run of equal strings crosses a border.
+different leading bytes; leading bytes that fill several ranges are dealt among
+them by their anchors. So no run of equal strings crosses a border.
 """
 
 from __future__ import annotations
@@ -108,7 +109,7 @@ def _splitters(blocks: DataFrame, n: int) -> np.ndarray:
     # The number of samples follows the number of ranges, not the text.
     leading = blocks.select("block", "data").mapInArrow(sample, "leading long").toPandas()["leading"].to_numpy()
     ordered = np.sort(leading.astype(np.int64).view(np.uint64))
-    return np.unique(ordered[np.arange(1, n) * len(ordered) // n]) if len(ordered) else ordered
+    return ordered[np.arange(1, n) * len(ordered) // n] if len(ordered) else ordered
 
 
 def _summary(docs: pa.RecordBatch, spans: list[bytes] | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
