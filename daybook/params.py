@@ -42,6 +42,8 @@ class ReconParams:
     activity_since: date = date(2024, 1, 1)
     available_label: str = "Saldo disponível"
     fee_label: str = "Tarifas Pendentes"
+    # Parts of a description, in any case, that mark a line as a balance or a pending fee.
+    balance_marks: tuple[str, ...] = ("saldo dispon", "tarifas pendentes")
     fee_account_ids: tuple[int, ...] = (178,)
     credit_code: int = 1
     tolerance_low: Decimal = Decimal("0.00")

@@ -17,13 +17,14 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.operators import diagnostics, history, matching, monthly
+from daybook.operators import diagnostics, history, matching, monthly, movements
 from daybook.operators import ledger as ledger_ops
 from daybook.params import DAILY_JOB, PERIOD_END, ReconParams
-from daybook.plans import backfill
+from daybook.plans import backfill, corrections
 from daybook.plans.daily_run import PublishTargets, read_sources_from, run_daily
 from daybook.plans.reconcile import Reconciliation
 from daybook.sources import landing, sinks
+from daybook.sources.changed_ledger import ChangedLedger
 from daybook.sources.tables import ReconSources, read_source
 from daybook.sources.workspace import new_workspace
 from daybook.streaming import queries as stream_queries
@@ -180,6 +181,57 @@ def overdue_kpi_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     return _as_of_mode(spark, source_dir).overdue_kpi
 
 
+# Movements -----------------------------------------------------------------
+
+
+def ledger_bank_matching(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bank movements paired one to one with the ledger entries that book them, and what either side lacks."""
+    return movements.ledger_bank_matching(
+        read_source(spark, source_dir, "ledger"),
+        read_source(spark, source_dir, "statement_lines"),
+        read_source(spark, source_dir, "accounts"),
+        PERIOD_END.balance_marks,
+        PERIOD_END.credit_code,
+    )
+
+
+def reconciliation_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per overdue account number, the unpaired movements and entries since it last reconciled."""
+    return movements.reconciliation_worklist(
+        _recon(spark, source_dir).account_lag_report,
+        ledger_bank_matching(spark, source_dir),
+        read_source(spark, source_dir, "accounts"),
+        PERIOD_END.cutoff,
+    )
+
+
+def statement_rollforward(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each reported bank balance against the previous one plus the movements in between."""
+    return movements.statement_rollforward(
+        read_source(spark, source_dir, "statement_lines"),
+        read_source(spark, source_dir, "accounts"),
+        PERIOD_END.available_label,
+        PERIOD_END.balance_marks,
+    )
+
+
+# Later changes of entries ---------------------------------------------------
+
+
+def ledger_change_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landed ledger after the ERP's corrections and cancellations were merged into it."""
+    landed = ChangedLedger(spark, new_workspace(spark, "changed-ledger"))
+    return landed.merge(
+        ledger=read_source(spark, source_dir, "ledger"), changes=read_source(spark, source_dir, "ledger_changes")
+    )
+
+
+def correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account numbers whose result corrections and cancellations changed, with balances before and after."""
+    changes = read_source(spark, source_dir, "ledger_changes")
+    return corrections.correction_impact(ReconSources.read(spark, source_dir), changes, PERIOD_END)
+
+
 # Account lookups and monthly snapshots --------------------------------------
 
 

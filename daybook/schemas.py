@@ -33,6 +33,17 @@ LEDGER = _schema(
     ("entered_at", T.TimestampNTZType()),
 )
 
+LEDGER_CHANGES = _schema(
+    ("change_id", T.LongType()),
+    ("entry_id", T.LongType()),
+    ("cancelled", T.BooleanType()),
+    ("account_id", T.LongType()),
+    ("posted_at", T.TimestampNTZType()),
+    ("direction", T.IntegerType()),
+    ("amount", MONEY),
+    ("changed_at", T.TimestampNTZType()),
+)
+
 STATEMENT_LINES = _schema(
     ("line_id", T.LongType()),
     ("account_id", T.LongType()),
@@ -89,6 +100,7 @@ REPORT = _schema(
 SOURCES: dict[str, T.StructType] = {
     "accounts": ACCOUNTS,
     "ledger": LEDGER,
+    "ledger_changes": LEDGER_CHANGES,
     "statement_lines": STATEMENT_LINES,
     "manual_balances": MANUAL_BALANCES,
     "monthly_balances": MONTHLY_BALANCES,
@@ -99,6 +111,7 @@ SOURCES: dict[str, T.StructType] = {
 ENTRY_KEYS: dict[str, tuple[str, ...]] = {
     "accounts": ("account_id",),
     "ledger": ("entry_id",),
+    "ledger_changes": ("change_id",),
     "statement_lines": ("line_id",),
     "manual_balances": ("balance_id",),
     "monthly_balances": ("account_id", "period"),

@@ -13,6 +13,7 @@ import duckdb
 SOURCE_TABLES = (
     "accounts",
     "ledger",
+    "ledger_changes",
     "statement_lines",
     "manual_balances",
     "monthly_balances",
