@@ -1,309 +1,356 @@
-"""The daily indicator recomputed for every past day, as the data stood then.
-
-For each day ``d`` of ``[cutoff, as_of]`` the indicator is the one a run at
-the end of ``d`` would have published: only ledger rows entered, statement
-lines fetched and hand-kept balances entered before ``d + 1`` count.
-
-Instead of one reconciliation per day, which would scan the ledger once per
-day, every row is tagged with the first day it is visible
-(``greatest(to_date(recorded), cutoff)``) and all days are computed at once,
-keyed by the snapshot day ``as_of``:
-
-* Ledger entries and statement lines are reduced to one row per account id
-  and first-visible day, then carried forward: each id emits one probe row
-  per later snapshot and running sums and maxima in (day, probe) order give
-  its state on every snapshot. Work grows with ids times snapshot days, not
-  with entries times days.
-* Only bank rows of the window are expanded per snapshot, from the day they
-  become visible; the fee account's rows are paired per snapshot with the
-  fees visible by then.
-* A calendar day without any visible bank row reconciles only when the
-  number's balance is near zero that day; those (number, day) pairs are
-  checked against the first day any bank row for them became visible.
-
-The per-snapshot state tables are staged in the shared folder, as each is
-read by several branches.
+"""Indicators recomputed as they stood at earlier moments, all in one computation.
+
+A :class:`Snapshot` names a reference day and the moment of its run: only
+ledger rows and hand-kept balances entered, and statement lines fetched, before
+that moment count. :func:`kpi_backfill` takes the end of every day of a window,
+:func:`published_kpi_check` the runs that the indicator history records.
+
+One reconciliation per snapshot would scan the ledger once for each. Instead
+every row is tagged with the first snapshot that knows it, and whatever follows
+holds for a range of snapshots, ``since`` through ``until``:
+
+* Ledger entries are reduced to one row per account id and first snapshot, and
+  running sums turn these into ranges with an unchanged balance. An account
+  without news has one range, however many snapshots there are.
+* A bank row meets only the ranges whose balance it can match. Both sides are
+  cut into bands as wide as the tolerance, so that is an equality join.
+* Only what matched is spread over its snapshots, to find each one's last
+  reconciled day.
+
+Snapshots are few, one for each published day at most. They travel as
+literals and as a small table that is broadcast.
 """
 
 from __future__ import annotations
 
 import argparse
-from dataclasses import replace
-from datetime import date, datetime
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime, time, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import as_money_sum, day_of, label_equals, name_excluded, ntz, signed_amount, within
+from daybook.operators.history import kpi_history_latest_per_day
 from daybook.operators.ledger import days_between
 from daybook.params import PERIOD_END, ReconParams
 from daybook.sources.sinks import write_table
 from daybook.sources.tables import ReconSources, account_numbers
 from daybook.sources.workspace import stage
 
-SNAP = "as_of"
 
+@dataclass(frozen=True)
+class Snapshot:
+    """A run for the reference day ``as_of`` that knew what was recorded before ``known_before``."""
 
-def first_visible(recorded: Column | str, cutoff: date) -> Column:
-    """The first snapshot day on which a row recorded at ``recorded`` counts."""
-    ts = F.col(recorded) if isinstance(recorded, str) else recorded
-    return F.greatest(F.to_date(ts), F.lit(cutoff))
+    as_of: date
+    known_before: datetime
 
 
-def carry_forward(
-    rows: DataFrame, key: str, sums: list[str], maxima: list[str], end: date
-) -> DataFrame:
-    """State of each key on every snapshot from its first through ``end``.
+def first_snapshot(recorded: str, snapshots: Sequence[Snapshot]) -> Column:
+    """Place of the first snapshot that knows a row, by binary search; their number if none does.
 
-    ``rows`` holds one row per (key, ``as_of``) with the changes of that
-    snapshot; the result holds, per (key, snapshot), the running sum of each
-    column in ``sums`` and the running maximum of each column in ``maxima``.
+    ``snapshots`` are in order of ``known_before``. A row without a time is never known.
     """
-    values = sums + maxima
-    by_key = Window.partitionBy(key)
-    change = F.struct(F.col(SNAP).alias(SNAP), *[F.col(v).alias(v) for v in values], F.lit(0).alias("probe"))
-    probe_type = {v: rows.schema[v].dataType.simpleString() for v in values}
-    probes = F.transform(
-        days_between(F.col("first_snap"), F.lit(end)),
-        lambda d: F.struct(
-            d.alias(SNAP), *[F.lit(None).cast(probe_type[v]).alias(v) for v in values], F.lit(1).alias("probe")
-        ),
-    )
-    emitted = F.when(F.col(SNAP) == F.col("first_snap"), F.array_prepend(probes, change)).otherwise(
-        F.array(change)
-    )
-    exploded = (
-        rows.withColumn("first_snap", F.min(SNAP).over(by_key))
-        .select(key, F.explode(emitted).alias("row"))
-        .select(key, "row.*")
-    )
-    upto = by_key.orderBy(SNAP, "probe").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = [F.sum(v).over(upto).alias(v) for v in sums] + [F.max(v).over(upto).alias(v) for v in maxima]
-    return exploded.select(key, SNAP, "probe", *carried).where(F.col("probe") == 1).drop("probe")
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        known = F.col(recorded) < ntz(snapshots[middle].known_before)
+        return F.when(known, search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(snapshots))
+
+
+def _until_next(key: str, count: int) -> Column:
+    """The last snapshot before the key's next row, or the last of all."""
+    return F.lead("since", 1, count).over(Window.partitionBy(key).orderBy("since")) - 1
+
+
+def _each_snapshot() -> Column:
+    return F.explode(F.sequence("since", "until")).alias("snapshot")
 
 
-def snapshot_balances(sources: ReconSources, params: ReconParams) -> DataFrame:
-    """Per (number, snapshot): the summed closing balance and latest movement day."""
-    p = params
+def lasting_balances(sources: ReconSources, snapshots: Sequence[Snapshot], credit_code: int) -> DataFrame:
+    """Per account number and range of snapshots: summed closing balance and latest movement day."""
     entries = sources.ledger.select(
         "entry_id",
         "account_id",
         day_of("posted_at").alias("day"),
-        signed_amount("direction", "amount", p.credit_code).alias("signed_amount"),
-        first_visible("entered_at", p.cutoff).alias(SNAP),
-    ).where(F.col(SNAP) <= F.lit(p.as_of))
+        signed_amount("direction", "amount", credit_code).alias("signed_amount"),
+        first_snapshot("entered_at", snapshots).alias("since"),
+    ).where(F.col("since") < len(snapshots))
     if not sources.landed:
         entries = entries.distinct()
-    per_snap = entries.groupBy("account_id", SNAP).agg(
-        as_money_sum(F.sum("signed_amount")).alias("balance"), F.max("day").alias("last_day")
-    )
-    known = per_snap.join(sources.accounts.select("account_id"), "account_id", "left_semi")
-    closing = carry_forward(known, "account_id", ["balance"], ["last_day"], p.as_of).where(
-        F.col("last_day").isNotNull()
+    by_id = Window.partitionBy("account_id").orderBy("since")
+    so_far = by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # An id counts from its first dated entry on, with everything recorded until then.
+    per_id = (
+        entries.groupBy("account_id", "since")
+        .agg(F.sum("signed_amount").alias("net"), F.max("day").alias("last_day"))
+        .select(
+            "account_id",
+            "since",
+            F.coalesce(as_money_sum(F.sum("net").over(so_far)), F.lit(0)).alias("balance"),
+            F.max("last_day").over(so_far).alias("last_day"),
+        )
+        .where(F.col("last_day").isNotNull())
+        .withColumn("change", as_money_sum(F.col("balance") - F.lag("balance", 1, 0).over(by_id)))
     )
-    numbers = account_numbers(sources.accounts).select("account_id", "account_no")
+    by_number = Window.partitionBy("account_no").orderBy("since")
+    so_far = by_number.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        closing.join(numbers, "account_id")
-        .groupBy("account_no", SNAP)
-        .agg(F.max("last_day").alias("last_day"), as_money_sum(F.sum("balance")).alias("erp_balance"))
-    )
-
-
-def snapshot_calendar_starts(balances: DataFrame, cutoff: date) -> DataFrame:
-    """Per snapshot, the first calendar day: the later of the earliest last day and ``cutoff``."""
-    return balances.groupBy(SNAP).agg(
-        F.greatest(F.min("last_day"), F.lit(cutoff)).alias("calendar_start")
+        per_id.join(account_numbers(sources.accounts).select("account_id", "account_no"), "account_id")
+        .groupBy("account_no", "since")
+        .agg(F.sum("change").alias("change"), F.max("last_day").alias("last_day"))
+        .select(
+            "account_no",
+            "since",
+            _until_next("account_no", len(snapshots)).alias("until"),
+            as_money_sum(F.sum("change").over(so_far)).alias("erp_balance"),
+            F.max("last_day").over(so_far).alias("last_day"),
+        )
     )
 
 
-def snapshot_bank_rows(sources: ReconSources, params: ReconParams) -> DataFrame:
-    """Window bank rows with the snapshot from which each counts: (account_no, day, balance, from_snap).
+def lasting_bank_rows(sources: ReconSources, snapshots: Sequence[Snapshot], params: ReconParams) -> DataFrame:
+    """Bank rows of the window and the snapshots that see them: (account_no, day, balance, since, until).
 
-    Fee-account rows depend on which fees are visible, so they come one per
-    snapshot (``from_snap`` is then that snapshot and ``to_snap`` equals it);
-    other rows count from ``from_snap`` on (``to_snap`` is NULL).
+    A fee account's balance counts as it is until the day's first pending fee
+    is known, and from then on once for every fee that is.
     """
-    p = params
-    numbers = account_numbers(sources.accounts).select("account_id", "account_no")
+    p, count = params, len(snapshots)
+    last_day = max((s.as_of for s in snapshots), default=p.cutoff)
+    in_window = (F.col("posted_at") >= ntz(p.cutoff)) & (F.col("posted_at") < ntz(last_day + timedelta(days=1)))
+    numbers = account_numbers(sources.accounts).select("account_id", "account_no").where("account_no IS NOT NULL")
     lines = (
-        sources.statement_lines.where(
-            (F.col("posted_at") >= ntz(p.cutoff)) & (day_of("posted_at") <= F.lit(p.as_of))
-        )
+        sources.statement_lines.where(in_window)
         .select(
             "line_id",
             "account_id",
             day_of("posted_at").alias("day"),
-            label_equals("description", p.available_label).alias("is_available"),
+            label_equals("description", p.available_label).alias("is_balance"),
             label_equals("description", p.fee_label).alias("is_fee"),
-            "amount",
-            first_visible("fetched_at", p.cutoff).alias("visible"),
+            F.col("amount").alias("balance"),
+            first_snapshot("fetched_at", snapshots).alias("since"),
         )
-        .where((F.col("is_available") | F.col("is_fee")) & (F.col("visible") <= F.lit(p.as_of)))
-    )
-    if not sources.landed:
-        lines = lines.distinct()
-    lines = lines.join(numbers, "account_id")
-    fee_ids = [int(i) for i in p.fee_account_ids]
-    is_fee_account = F.col("account_id").isin(fee_ids)
-    plain = lines.where(F.col("is_available") & ~is_fee_account).select(
-        "account_no",
-        "day",
-        F.col("amount").alias("balance"),
-        F.greatest("visible", "day").alias("from_snap"),
-        F.lit(None).cast("date").alias("to_snap"),
+        .where((F.col("is_balance") | F.col("is_fee")) & (F.col("since") < count))
     )
     manual = (
-        sources.manual_balances.where(
-            (F.col("posted_at") >= ntz(p.cutoff)) & (day_of("posted_at") <= F.lit(p.as_of))
-        )
+        sources.manual_balances.where(in_window)
         .select(
             "balance_id",
             "account_id",
             day_of("posted_at").alias("day"),
             "balance",
-            first_visible("entered_at", p.cutoff).alias("visible"),
+            first_snapshot("entered_at", snapshots).alias("since"),
         )
-        .where(F.col("visible") <= F.lit(p.as_of))
+        .where(F.col("since") < count)
     )
     if not sources.landed:
-        manual = manual.distinct()
-    manual = (
-        manual.join(numbers, "account_id")
-        .select(
-            "account_no",
-            "day",
-            "balance",
-            F.greatest("visible", "day").alias("from_snap"),
-            F.lit(None).cast("date").alias("to_snap"),
-        )
+        lines, manual = lines.distinct(), manual.distinct()
+    lines = lines.join(numbers, "account_id")
+    takes_fees = F.col("account_id").isin([int(i) for i in p.fee_account_ids])
+    same_day = ["account_id", "account_no", "day"]
+    with_fees = lines.where(F.col("is_balance") & takes_fees).select(*same_day, "balance", "since")
+    fees = lines.where(F.col("is_fee") & takes_fees).select(
+        *same_day, F.col("balance").alias("fee"), F.col("since").alias("fee_since")
     )
-    fee_balances = lines.where(F.col("is_available") & is_fee_account).select(
-        "line_id", "account_id", "account_no", "day", "amount", F.greatest("visible", "day").alias("from_snap")
+    to_end = F.lit(count - 1)
+    columns = ("account_no", "day", "balance")
+    plain = (
+        lines.where(F.col("is_balance") & ~takes_fees)
+        .select(*columns, "since")
+        .unionByName(manual.join(numbers, "account_id").select(*columns, "since"))
+        .withColumn("until", to_end)
     )
-    per_snapshot = fee_balances.select(
-        "line_id",
-        "account_id",
+    before_fees = (
+        with_fees.join(fees.groupBy(*same_day).agg(F.min("fee_since").alias("fee_since")), same_day, "left")
+        .select(*columns, "since", F.coalesce(F.col("fee_since") - 1, to_end).alias("until"))
+        .where(F.col("since") <= F.col("until"))
+    )
+    adjusted = F.when((F.col("balance") == 0) & (F.col("fee") < 0), F.col("fee")).otherwise(F.col("balance"))
+    after_fees = with_fees.join(fees, same_day).select(
         "account_no",
         "day",
-        "amount",
-        F.explode(days_between(F.col("from_snap"), F.lit(p.as_of))).alias(SNAP),
-    )
-    fees = lines.where(F.col("is_fee") & is_fee_account).select(
-        "account_id", "account_no", "day", F.col("amount").alias("fee"), F.col("visible").alias("fee_visible")
-    )
-    paired = per_snapshot.join(
-        fees,
-        (per_snapshot["account_id"] == fees["account_id"])
-        & (per_snapshot["account_no"] == fees["account_no"])
-        & (per_snapshot["day"] == fees["day"])
-        & (fees["fee_visible"] <= per_snapshot[SNAP]),
-        "left",
-    ).select(
-        per_snapshot["account_no"],
-        per_snapshot["day"],
-        F.when((F.col("amount") == 0) & (F.col("fee") < 0), F.col("fee")).otherwise(F.col("amount")).alias("balance"),
-        F.col(SNAP).alias("from_snap"),
-        F.col(SNAP).alias("to_snap"),
+        adjusted.alias("balance"),
+        F.greatest("since", "fee_since").alias("since"),
+        to_end.alias("until"),
     )
-    return plain.unionByName(manual).unionByName(paired).where(F.col("account_no").isNotNull())
+    return plain.unionByName(before_fees).unionByName(after_fees)
 
 
-def snapshot_statement_days(sources: ReconSources, params: ReconParams) -> DataFrame:
-    """Per (number, snapshot): the posting day of the latest line fetched by then."""
-    p = params
-    per_snap = (
-        sources.statement_lines.select(
-            "account_id", "posted_at", first_visible("fetched_at", p.cutoff).alias(SNAP)
-        )
-        .where(F.col(SNAP) <= F.lit(p.as_of))
-        .groupBy("account_id", SNAP)
-        .agg(F.max("posted_at").alias("last_at"))
+def statement_days(sources: ReconSources, snapshots: Sequence[Snapshot]) -> DataFrame:
+    """Per account number and snapshot that knows any of its lines: the latest statement day."""
+    per_id = (
+        sources.statement_lines.select("account_id", "posted_at", first_snapshot("fetched_at", snapshots).alias("since"))
+        .where(F.col("since") < len(snapshots))
+        .groupBy("account_id", "since")
+        .agg(day_of(F.max("posted_at")).alias("day"))
+    )
+    so_far = Window.partitionBy("account_no").orderBy("since").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    carried = carry_forward(per_snap, "account_id", [], ["last_at"], p.as_of)
-    numbers = account_numbers(sources.accounts).select("account_id", "account_no")
     return (
-        carried.join(numbers, "account_id")
+        per_id.join(account_numbers(sources.accounts).select("account_id", "account_no"), "account_id")
         .where(F.col("account_no").isNotNull())
-        .groupBy("account_no", SNAP)
-        .agg(day_of(F.max("last_at")).alias("last_statement_day"))
+        .groupBy("account_no", "since")
+        .agg(F.max("day").alias("day"))
+        .select(
+            "account_no",
+            "since",
+            _until_next("account_no", len(snapshots)).alias("until"),
+            F.max("day").over(so_far).alias("last_statement_day"),
+        )
+        .select("account_no", _each_snapshot(), "last_statement_day")
     )
 
 
-def kpi_backfill(sources: ReconSources, params: ReconParams) -> DataFrame:
-    """One indicator row per day of ``[cutoff, as_of]``, as published at the end of that day."""
-    p = params
-    balances = stage(snapshot_balances(sources, p), "snapshot_balances")
-    starts = F.broadcast(stage(snapshot_calendar_starts(balances, p.cutoff), "snapshot_calendar_starts"))
-    bank = stage(snapshot_bank_rows(sources, p), "snapshot_bank_rows")
+def _calendars(spark: SparkSession, balances: DataFrame, snapshots: Sequence[Snapshot], cutoff: date) -> DataFrame:
+    """One row per snapshot: its reference day and the first day of its calendar, NULL without any balance."""
+    rows = spark.createDataFrame([(i, s.as_of) for i, s in enumerate(snapshots)], "snapshot int, as_of date")
+    starts = (
+        balances.select("last_day", _each_snapshot())
+        .groupBy("snapshot")
+        .agg(F.greatest(F.min("last_day"), F.lit(cutoff)).alias("calendar_start"))
+    )
+    return rows.join(starts, "snapshot", "left")
+
+
+def matched_days(balances: DataFrame, bank: DataFrame, calendars: DataFrame, params: ReconParams) -> DataFrame:
+    """Reconciled days per number and snapshot: (account_no, snapshot, matched_day), at least the last one."""
+    low, high = params.tolerance_low, params.tolerance_high
+    width = F.lit(max(high - low, Decimal("0.01")))
+    bank_balance = as_money_sum(F.coalesce("balance", F.lit(0)))
 
-    # Bank rows on each snapshot they count in, against that snapshot's balance.
-    bank_on_snapshots = bank.select(
+    # Bank rows on days of the calendar, against the balances within reach.
+    # These span a tolerance's width, so they lie in two bands at most.
+    reach = F.array_distinct(F.array(*[F.floor((bank_balance - F.lit(edge)) / width) for edge in (high, low)]))
+    from_bank = bank.select("account_no", "day", "balance", "since", "until", F.explode(reach).alias("band"))
+    from_books = balances.select(
         "account_no",
-        "day",
-        "balance",
-        F.explode(
-            days_between(F.col("from_snap"), F.coalesce(F.col("to_snap"), F.lit(p.as_of)))
-        ).alias(SNAP),
-    )
-    erp = balances.select("account_no", SNAP, "erp_balance", F.lit(True).alias("has_erp"))
-    looked_up = bank_on_snapshots.join(erp, ["account_no", SNAP], "left").join(starts, SNAP, "left")
-    paired_erp = F.when(
-        F.coalesce(F.col("has_erp") & (F.col("day") >= F.col("calendar_start")), F.lit(False)),
-        F.col("erp_balance"),
+        "erp_balance",
+        F.floor(F.col("erp_balance") / width).alias("band"),
+        F.col("since").alias("erp_since"),
+        F.col("until").alias("erp_until"),
     )
-    diff = F.coalesce(F.col("balance"), F.lit(0)) - F.coalesce(paired_erp, F.lit(0))
-    bank_matches = (
-        looked_up.where(within(diff, p.tolerance_low, p.tolerance_high))
-        .groupBy("account_no", SNAP)
-        .agg(F.max("day").alias("matched_day"))
+    on_calendar = (
+        from_bank.join(from_books, ["account_no", "band"])
+        .where(within(bank_balance - F.col("erp_balance"), low, high))
+        .withColumns({"since": F.greatest("since", "erp_since"), "until": F.least("until", "erp_until")})
+        .where(F.col("since") <= F.col("until"))
+        .select("account_no", "day", _each_snapshot())
+        .join(calendars, "snapshot")
+        .where(F.col("day").between(F.col("calendar_start"), F.col("as_of")))
     )
 
-    # Calendar days with no visible bank row, for numbers near zero on that snapshot.
-    near_zero = balances.where(
-        within(-F.coalesce(F.col("erp_balance"), F.lit(0)), p.tolerance_low, p.tolerance_high)
-    ).join(starts, SNAP)
-    candidate_days = near_zero.select(
-        "account_no", SNAP, F.explode(days_between(F.col("calendar_start"), F.col(SNAP))).alias("day")
+    # Bank rows on other days stand against 0.
+    first_known = balances.groupBy("account_no").agg(F.min("since").alias("erp_since"))
+    off_calendar = (
+        bank.where(within(bank_balance, low, high))
+        .join(first_known, "account_no", "left")
+        .select("account_no", "day", "erp_since", _each_snapshot())
+        .join(calendars, "snapshot")
+        .where(F.col("day") <= F.col("as_of"))
+        .where(~F.coalesce((F.col("erp_since") <= F.col("snapshot")) & (F.col("day") >= F.col("calendar_start")), F.lit(False)))
     )
-    covered_from = bank.groupBy("account_no", "day").agg(F.min("from_snap").alias("covered_from"))
-    calendar_matches = (
-        candidate_days.join(covered_from, ["account_no", "day"], "left")
-        .where(F.col("covered_from").isNull() | (F.col("covered_from") > F.col(SNAP)))
-        .groupBy("account_no", SNAP)
-        .agg(F.max("day").alias("matched_day"))
-    )
-    last_reconciled = (
-        bank_matches.unionByName(calendar_matches)
-        .groupBy("account_no", SNAP)
-        .agg(F.max("matched_day").alias("last_reconciled_day"))
+
+    # Days of the calendar without a bank row reconcile where the balance is close to 0.
+    seen = bank.groupBy("account_no", "day").agg(F.min("since").alias("seen_since"))
+    without_bank = (
+        balances.where(F.col("account_no").isNotNull() & within(-F.col("erp_balance"), low, high))
+        .select("account_no", _each_snapshot())
+        .join(calendars, "snapshot")
+        .select("account_no", "snapshot", F.explode(days_between(F.col("calendar_start"), F.col("as_of"))).alias("day"))
+        .join(seen, ["account_no", "day"], "left")
+        .where(F.col("seen_since").isNull() | (F.col("seen_since") > F.col("snapshot")))
     )
+    columns = ("account_no", "snapshot", F.col("day").alias("matched_day"))
+    return on_calendar.select(*columns).unionByName(off_calendar.select(*columns)).unionByName(without_bank.select(*columns))
 
-    statement_days = snapshot_statement_days(sources, p)
+
+def indicators_at(sources: ReconSources, snapshots: Sequence[Snapshot], params: ReconParams) -> DataFrame:
+    """Overdue and reported accounts of each snapshot: (as_of, known_before, overdue_accounts, total_accounts).
+
+    ``params`` gives all rules but the dates. Balances are compared in the
+    ``latest`` mode. A reference day before the cutoff has no window, so all
+    of its accounts are overdue.
+    """
+    spark = sources.accounts.sparkSession
+    snapshots = sorted(snapshots, key=lambda s: (s.known_before, s.as_of))
+    balances = stage(lasting_balances(sources, snapshots, params.credit_code), "lasting_balances")
+    bank = stage(lasting_bank_rows(sources, snapshots, params), "lasting_bank_rows")
+    calendars = F.broadcast(stage(_calendars(spark, balances, snapshots, params.cutoff), "calendars"))
     reportable = (
         account_numbers(sources.accounts)
-        .where(F.col("account_no").isNotNull() & ~name_excluded("account_name", p.excluded_name_token))
+        .where(F.col("account_no").isNotNull() & ~name_excluded("account_name", params.excluded_name_token))
         .select("account_no")
         .distinct()
     )
+    no_day = F.lit(None).cast("date")
     lag = F.datediff("last_statement_day", "last_reconciled_day")
-    per_number = (
-        statement_days.join(reportable, "account_no", "left_semi")
-        .join(last_reconciled, ["account_no", SNAP], "left")
-        .select(SNAP, (lag.isNull() | (lag > F.lit(p.grace_days))).alias("overdue"))
+    counts = (
+        statement_days(sources, snapshots)
+        .withColumn("matched_day", no_day)
+        .unionByName(matched_days(balances, bank, calendars, params).withColumn("last_statement_day", no_day))
+        .groupBy("account_no", "snapshot")
+        .agg(F.max("last_statement_day").alias("last_statement_day"), F.max("matched_day").alias("last_reconciled_day"))
+        .where(F.col("last_statement_day").isNotNull())
+        .join(reportable, "account_no", "left_semi")
+        .groupBy("snapshot")
+        .agg(F.count_if(lag.isNull() | (lag > params.grace_days)).alias("overdue"), F.count("*").alias("total"))
+    )
+    runs = spark.createDataFrame(
+        [(i, s.as_of, s.known_before) for i, s in enumerate(snapshots)],
+        "snapshot int, as_of date, known_before timestamp_ntz",
     )
-    counts = per_number.groupBy(SNAP).agg(
-        F.count(F.lit(1)).alias("total_accounts"), F.count_if("overdue").alias("overdue_accounts")
+    return runs.join(counts, "snapshot", "left").select(
+        "as_of",
+        "known_before",
+        F.coalesce("overdue", F.lit(0)).cast("bigint").alias("overdue_accounts"),
+        F.coalesce("total", F.lit(0)).cast("bigint").alias("total_accounts"),
+    )
+
+
+def kpi_backfill(sources: ReconSources, params: ReconParams) -> DataFrame:
+    """One indicator row per day of ``[cutoff, as_of]``, as published at the end of that day."""
+    days = [params.cutoff + timedelta(days=i) for i in range((params.as_of - params.cutoff).days + 1)]
+    ends = [Snapshot(day, datetime.combine(day + timedelta(days=1), time())) for day in days]
+    ratio = F.try_divide(F.col("overdue_accounts").cast("double"), F.col("total_accounts").cast("double"))
+    return indicators_at(sources, ends, params).select(
+        "as_of", "overdue_accounts", "total_accounts", F.coalesce(ratio, F.lit(0.0)).alias("overdue_ratio")
     )
-    days = sources.accounts.sparkSession.range(1).select(
-        F.explode(days_between(F.lit(p.cutoff), F.lit(p.as_of))).alias(SNAP)
+
+
+def published_kpi_check(history: DataFrame, sources: ReconSources, params: ReconParams) -> DataFrame:
+    """Each day's published indicator beside the one recomputed from what its run could know.
+
+    Of a day's runs the latest counts. Their number is that of the days with a
+    published indicator, which is why their times may pass through the driver.
+    """
+    published = kpi_history_latest_per_day(history)
+    snapshots = [Snapshot(row.as_of, row.run_at) for row in published.select("as_of", "run_at").collect()]
+    recomputed = indicators_at(sources, snapshots, params).select(
+        "as_of",
+        F.col("overdue_accounts").alias("recomputed_overdue"),
+        F.col("total_accounts").alias("recomputed_total"),
     )
-    total = F.coalesce(F.col("total_accounts"), F.lit(0)).cast("bigint")
-    overdue = F.coalesce(F.col("overdue_accounts"), F.lit(0)).cast("bigint")
-    return days.join(counts, SNAP, "left").select(
-        SNAP,
-        overdue.alias("overdue_accounts"),
-        total.alias("total_accounts"),
-        F.coalesce(F.try_divide(overdue.cast("double"), total.cast("double")), F.lit(0.0)).alias("overdue_ratio"),
+    return (
+        published.select(
+            "as_of",
+            "run_at",
+            F.col("overdue_accounts").alias("published_overdue"),
+            F.col("total_accounts").alias("published_total"),
+        )
+        .join(recomputed, "as_of")
+        .withColumn(
+            "agrees",
+            (F.col("published_overdue") == F.col("recomputed_overdue"))
+            & (F.col("published_total") == F.col("recomputed_total")),
+        )
     )
 
 
@@ -322,7 +369,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     as_of = args.as_of or date.fromordinal(date.today().toordinal() - 1)
-    params = replace(PERIOD_END, as_of=as_of, cutoff=args.cutoff, run_at=datetime.combine(as_of, datetime.min.time()))
+    params = replace(PERIOD_END, as_of=as_of, cutoff=args.cutoff, run_at=datetime.combine(as_of, time()))
     spark = SparkSession.builder.appName("daybook-backfill").getOrCreate()
     sources = ReconSources.read_landed(spark, args.sources) if args.landed else ReconSources.read(spark, args.sources)
     write_table(kpi_backfill(sources, params), args.out)

@@ -561,3 +561,9 @@ def streaming_overdue_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
 def kpi_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     """The indicator for every day of the period's window, as known at each day's end."""
     return backfill.kpi_backfill(ReconSources.read(spark, source_dir), PERIOD_END)
+
+
+def published_kpi_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each published indicator beside the one recomputed from the data that its run could know."""
+    published = read_source(spark, source_dir, "kpi_history")
+    return backfill.published_kpi_check(published, ReconSources.read(spark, source_dir), PERIOD_END)
