@@ -14,6 +14,7 @@ from daybook.llm import (
     suffix_dedup,
     token_counts,
     token_files,
+    toxicity,
     warc,
     window_dedup,
 )
@@ -77,3 +78,16 @@ def similar_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind each verdict."""
     return quality.judge_quality(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+#: Labelled documents whose id falls into this one of five groups are never learned from.
+HELD_OUT_GROUP = 0
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labelled documents that are not held out."""
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == HELD_OUT_GROUP
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out).select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
