@@ -12,6 +12,7 @@ from daybook.llm import (
     quality,
     sentence_pieces,
     suffix_dedup,
+    token_alignment,
     token_counts,
     token_files,
     toxicity,
@@ -91,3 +92,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out).select("doc_id", "toxic")
     model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
     return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def aligned_tokenizers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How a byte-level tokenizer and a SentencePiece model cut each document, and which ids meet."""
+    return token_alignment.align_tokenizers(spark.read.parquet(f"{sf_dir}/documents.parquet"))
