@@ -20,10 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.operators import diagnostics, history, matching, monthly, movements
 from daybook.operators import ledger as ledger_ops
 from daybook.params import DAILY_JOB, PERIOD_END, ReconParams
-from daybook.plans import backfill, corrections
+from daybook.plans import backfill, corrections, dashboard
 from daybook.plans.daily_run import PublishTargets, read_sources_from, run_daily
 from daybook.plans.reconcile import Reconciliation
-from daybook.sources import landing, sinks
+from daybook.sources import catalog, landing, sinks
 from daybook.sources.changed_ledger import ChangedLedger
 from daybook.sources.tables import ReconSources, read_source
 from daybook.sources.workspace import new_workspace
@@ -484,6 +484,19 @@ def daily_reconciliation_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_daily(spark, read_sources_from(spark, source_dir), PERIOD_END, targets)
 
 
+def publish_dashboard_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the period's indicator, account report and day statuses as tables of a fresh database."""
+    workspace = new_workspace(spark, "dashboard")
+    database = f"dashboard_{workspace.rsplit('/', 1)[-1]}"
+    catalog.create_database(spark, f"{database}_sources", f"{workspace}/sources")
+    catalog.create_database(spark, database, f"{workspace}/published")
+    names = ("accounts", "ledger", "statement_lines", "manual_balances", "kpi_history")
+    catalog.register_extracts(spark, source_dir, f"{database}_sources", names)
+    return dashboard.publish_dashboard_tables(
+        spark, f"{database}_sources", database, f"{workspace}/tables", PERIOD_END
+    )
+
+
 # Streaming -----------------------------------------------------------------
 
 
