@@ -90,7 +90,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == HELD_OUT_GROUP
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit_toxicity(documents, labels)
     return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -18,6 +18,7 @@ import struct
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ WINDOW = 64
 #: Bytes of the ordinary and of the toxic part of the dictionaries.
 ORDINARY_BYTES = 90 << 10
 TOXIC_BYTES = 8 << 10
-#: Labelled documents of each class that learning reads at most, and the longest that it takes.
+#: Labelled documents of each class that learning reads, and the longest that it takes.
 SAMPLE = 4000
 SAMPLE_TEXT_BYTES = 32 << 10
 #: Share of the sampled documents kept for the calibration.
@@ -153,19 +154,33 @@ def _train(samples: list[bytes], size: int, segment: int) -> tuple[bytes, bytes]
     return trained[:end], trained[end:]
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
-    """Learns from rows of ``text`` and ``toxic`` (0 or 1); others are left out.
+def _sample(documents: DataFrame, labels: DataFrame, size: int) -> list[list[bytes]]:
+    """Distinct texts of about ``size`` ordinary and as many toxic documents.
 
-    At most ``sample`` documents of each class are read, those with the
-    smallest hash of their text; copies count once. Where one class is missing,
-    or nothing is typical of toxic texts, every document scores 0.
+    Ids are drawn by their hash, so the same ones every time. Only they meet
+    the documents, as a small broadcast table, and only their texts are collected.
     """
-    length = F.octet_length("text")
-    rows = labelled.where((length > 0) & (length <= SAMPLE_TEXT_BYTES)).select("text", "toxic")
-    taken = []
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    parts = []
     for label in (0, 1):
-        first = rows.where(F.col("toxic") == label).orderBy(F.xxhash64("text"), "text").limit(sample)
-        taken.append(list(dict.fromkeys(row.text.encode() for row in first.collect())))
+        ids = labels.where((F.col("toxic") == label) & F.col("doc_id").isNotNull())
+        share = min(size / max(ids.count(), 1), 1)
+        parts.append(ids.where(drawn < int(share * (1 << 30)) + 1).select("doc_id", "toxic").limit(2 * size))
+    length = F.octet_length("text")
+    texts = documents.where((length > 0) & (length <= SAMPLE_TEXT_BYTES)).select("doc_id", "text")
+    rows = texts.join(F.broadcast(parts[0].unionByName(parts[1])), "doc_id").select("toxic", "text").collect()
+    return [sorted({row.text.encode() for row in rows if row.toxic == label}, key=crc32) for label in (0, 1)]
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+    """Learns from the documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``: 0 or 1) covers.
+
+    About ``sample`` documents of each class are read; copies count once.
+    Other labels, and labels or documents without an id, are left out. Where
+    one class is missing, or nothing is typical of toxic texts, every document
+    scores 0.
+    """
+    taken = _sample(documents, labels, sample)
     held = [max(int(len(texts) * CALIBRATION), 1) for texts in taken]
     ordinary, toxic = (texts[n:] for texts, n in zip(taken, held))
     words = _typical_words(toxic, ordinary)

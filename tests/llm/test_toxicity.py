@@ -23,11 +23,18 @@ def texts(seed, n, toxic):
     return made
 
 
+def fit(spark, rows):
+    """A model from rows of text and label, which get ids of their own."""
+    placed = [(i, *row) for i, row in enumerate(rows)]
+    both = spark.createDataFrame([*placed, (None, "no id", 1)], "doc_id long, text string, toxic int")
+    return fit_toxicity(both.select("doc_id", "text"), both.select("doc_id", "toxic"))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(text, 0) for text in texts(1, 400, False)] + [(text, 1) for text in texts(2, 120, True)]
     rows += [(None, 1), ("", 0), ("no label", None), rows[-1]]
-    return fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    return fit(spark, rows)
 
 
 def test_windows_hold_the_whole_text():
@@ -55,7 +62,7 @@ def test_a_long_text_counts_to_its_end(model):
 
 def test_without_both_classes_nothing_is_toxic(spark):
     for rows in ([], [("some text", 0)] * 30, [("some text", 1)] * 30):
-        model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+        model = fit(spark, rows)
         assert model == ToxicityModel(b"", b"")
     found = score_toxicity(spark.createDataFrame([(1, "some text")], "doc_id long, text string"), model)
     assert [tuple(r) for r in found.collect()] == [(1, 0.0, 0)]
