@@ -88,7 +88,7 @@ class Aligner:
     """Both tokenizers, ready to align blocks of texts."""
 
     def __init__(self, definition: str, model: bytes):
-        self._words = word_tokenizer(definition)
+        self._words = word_tokenizer(definition, marks_are_text=True)
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._spellings = Spelling(byte_level_tokens(definition)), Spelling(piece_tokens(self._pieces))
 

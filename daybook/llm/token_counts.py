@@ -23,10 +23,11 @@ from daybook.llm.tokens import share_tokenizer, word_tokenizer
 
 def token_bytes(definition: str) -> np.ndarray:
     """Bytes that each id of a byte-level tokenizer stands for."""
-    vocabulary = json.loads(definition)["model"]["vocab"]
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    for token, number in vocabulary.items():
-        sizes[number] = len(token)
+    parts = json.loads(definition)
+    lengths = {number: len(token) for token, number in parts["model"]["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in parts["added_tokens"]}
+    sizes = np.zeros(max(lengths) + 1, np.int64)
+    sizes[list(lengths)] = list(lengths.values())
     return sizes
 
 

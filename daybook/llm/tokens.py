@@ -69,12 +69,13 @@ def _word_starts(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
 class WordTokenizer:
     """Encodes blocks of texts exactly as the tokenizer encodes each text alone.
 
-    Marks such as ``<|endoftext|>`` inside a text are ordinary text.
+    Special marks such as ``<|endoftext|>`` inside a text get their own id, unless
+    ``marks_are_text``.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, marks_are_text: bool = False):
         self._tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = marks_are_text
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"] or {}
         self._by_word = (
@@ -83,7 +84,11 @@ class WordTokenizer:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and all(token["special"] for token in parts["added_tokens"])
+            and not any(token[rule] for token in parts["added_tokens"] for rule in ("single_word", "lstrip", "rstrip"))
         )
+        # Of marks that begin at one place the longest counts.
+        marks = sorted((token["content"].encode() for token in parts["added_tokens"]), key=len, reverse=True)
+        self._marks = re.compile(b"|".join(map(re.escape, marks))) if marks and not marks_are_text else None
         # Byte-level models spell each byte as one printable character.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [byte for byte in range(256) if byte not in printable]
@@ -117,11 +122,26 @@ class WordTokenizer:
         self._ends = np.concatenate([self._ends, ends])
         self._places.update(zip(words, range(len(self._places), len(self._places) + len(words))))
 
+    def _mark_spans(self, offsets: np.ndarray, data: np.ndarray) -> list[tuple[int, int]]:
+        """Where special marks begin and end."""
+        text = data.tobytes() if self._marks else b""
+        if not text or not self._marks.search(text):
+            return []
+        return [mark.span() for a, b in pairwise(offsets.tolist()) for mark in self._marks.finditer(text, a, b)]
+
     def encode(self, offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the offsets of each text in it."""
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        starts = _word_starts(offsets, data) if self._by_word else np.unique(offsets[:-1][offsets[:-1] < len(data)])
+        if self._by_word:
+            starts = _word_starts(offsets, data)
+            if marks := self._mark_spans(offsets, data):
+                # A mark is one word, and the text between marks is split as if it stood alone.
+                begins, ends = np.array(marks).T
+                within = np.searchsorted(begins, starts, side="right") > np.searchsorted(ends, starts, side="right")
+                starts = np.union1d(starts[~within], np.r_[begins, ends[ends < len(data)]])
+        else:
+            starts = np.unique(offsets[:-1][offsets[:-1] < len(data)])
         bounds = np.r_[starts, len(data)].astype(np.int64)
         words = pa.Array.from_buffers(
             pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data))]
@@ -140,14 +160,14 @@ class WordTokenizer:
         return ids, np.r_[0, np.cumsum(lengths)][np.searchsorted(starts, offsets)]
 
 
-_known: dict[int, WordTokenizer] = {}
+_known: dict[tuple[int, bool], WordTokenizer] = {}
 
 
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, marks_are_text: bool = False) -> WordTokenizer:
     """This process's tokenizer for ``definition``, with the words that it remembers."""
-    key = hash(definition)
+    key = hash(definition), marks_are_text
     if key not in _known:
-        _known[key] = WordTokenizer(definition)
+        _known[key] = WordTokenizer(definition, marks_are_text)
     return _known[key]
 
 

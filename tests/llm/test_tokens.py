@@ -21,13 +21,12 @@ from tests.llm.texts import SCHEMA, documents
 
 @pytest.fixture(scope="module")
 def rows():
-    return documents(3) + [(500, "long " * 3000, "en", None), (501, "<|endoftext|> a  b\n\n c", "en", None)]
+    return documents(3) + [(500, "long " * 3000, "en", None), (501, "<|endoftext|> a  b\n\n c", "en", None), (502, "word  <|endoftext|>", "en", None), (503, "a<|endoftext|><|endoftext|>b <|endof", "en", None), (504, "text|> c", "en", None)]
 
 
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
