@@ -27,6 +27,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -347,8 +348,10 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
         # Pieces end where a key ends, so equal windows are always in one piece.
         at = 0
         before = np.cumsum(counts)
+        sizes = np.cumsum(pc.binary_length(every.column("text")).to_numpy()[order])
         while at < len(order):
             to = int(np.searchsorted(before, before[at] + WINDOWS_AT_A_TIME))
+            to = min(to, int(np.searchsorted(sizes, sizes[at] + TEXT_AT_A_TIME)))
             to = int(np.searchsorted(keys, keys[min(to, len(keys) - 1)], side="right"))
             piece = every.take(pa.array(order[at:to]))
             offsets, data = column_bytes(piece.column("text").combine_chunks())
@@ -381,6 +384,9 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
 #: Windows compared at once, unless more share a key. An anchor that may have more is split.
 WINDOWS_AT_A_TIME = 500_000
 
+#: Bytes of their text, which is long where windows travel singly.
+TEXT_AT_A_TIME = 16 << 20
+
 
 def covered_units(spans: list[bytes] | None, rows: np.ndarray, size: int) -> np.ndarray:
     """For each unit of a block, whether one of the windows in ``spans`` covers it."""

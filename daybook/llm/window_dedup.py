@@ -42,18 +42,36 @@ def _minimisers(units: Units, found: Segments) -> np.ndarray:
     return found.anchors
 
 
+def run_names(names: np.ndarray, size: int) -> np.ndarray:
+    """A number for each run of ``size`` neighbours in ``names``, equal for equal runs alone.
+
+    Sorting pairs of numbered runs numbers the runs of twice their length.
+    """
+    length = 1
+    while length < size:
+        step = min(length, size - length)
+        pairs = names[:-step] * (names.max() + 1) + names[step:]
+        names = np.unique(pairs, return_inverse=True)[1]
+        length += step
+    return names
+
+
 def _seen_before(arrived: Arrived) -> np.ndarray:
-    text = arrived.data.tobytes()
     starts, ends, rows = word_spans(arrived.offsets, arrived.data)
-    first = ranges(rows[:-1], arrived.counts)
-    docs = np.repeat(arrived.docs, arrived.counts).tolist()
-    windows = [text[a:b] for a, b in zip(starts[first].tolist(), ends[first + WINDOW_WORDS - 1].tolist())]
-    seen = np.zeros(len(windows), bool)
-    last, least = None, 0
-    for i in sorted(range(len(windows)), key=lambda i: (windows[i], docs[i])):
-        if windows[i] != last:
-            last, least = windows[i], docs[i]
-        seen[i] = docs[i] > least
+    lengths = ends - starts
+    words = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(),
+        len(starts),
+        [None, pa.py_buffer(np.r_[0, np.cumsum(lengths)]), pa.py_buffer(arrived.data[ranges(starts, lengths)])],
+    )
+    names = words.dictionary_encode().indices.to_numpy().astype(np.int64)
+    windows = run_names(names, WINDOW_WORDS)[ranges(rows[:-1], arrived.counts)]
+    docs = np.repeat(arrived.docs, arrived.counts)
+    order = np.argsort(windows)
+    run = np.flatnonzero(np.r_[True, np.diff(windows[order]) > 0])
+    least = np.repeat(np.minimum.reduceat(docs[order], run), np.diff(np.r_[run, len(order)]))
+    seen = np.empty(len(docs), bool)
+    seen[order] = docs[order] > least
     return seen
 
 
