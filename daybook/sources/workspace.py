@@ -38,13 +38,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder on the cluster's file system."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
-
-
 def stage(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Writes ``df`` once as a table in a fresh shared folder and reads it back.
 

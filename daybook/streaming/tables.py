@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from daybook.schemas import ENTRY_KEYS, SOURCES
-from daybook.sources.workspace import is_folder, path_exists
+from daybook.sources.workspace import path_exists
 
 BATCH = "batch_id"
 RECORDED_DAY = "recorded_day"
@@ -57,9 +57,9 @@ RECORDED_AT = {
 class StreamSource:
     """A folder where extract files of one relation arrive.
 
-    ``glob`` restricts the files read (for example ``ledger.parquet`` in a
-    folder shared by several relations); where it names a folder, the extract
-    is that folder's part files.
+    An extract is a file, or a folder of part files; both may arrive at any
+    time. ``glob`` restricts the extracts read (for example ``ledger.parquet`` in
+    a folder shared by several relations).
     ``max_files_per_trigger`` bounds a micro-batch.
     """
 
@@ -74,14 +74,11 @@ class StreamSource:
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         reader = spark.readStream.schema(SOURCES[name]).option("maxFileAge", MAX_FILE_AGE)
-        path = self.path
-        if self.glob and is_folder(spark, f"{path}/{self.glob}"):
-            path = f"{path}/{self.glob}"
-        elif self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return reader.parquet(path)
+        # Every micro-batch looks again for what a pattern matches, files and folders alike.
+        # The braces make a pattern of a plain name.
+        return reader.parquet(f"{self.path}/{{{self.glob}}}" if self.glob else f"{self.path}/[^_.]*")
 
 
 def _with_partitions(schema: T.StructType, *extra: tuple[str, T.DataType]) -> T.StructType:

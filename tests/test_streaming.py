@@ -71,6 +71,25 @@ def _deliver_round(root, rounds, which):
             _deliver(df, os.path.join(root, name), label)
 
 
+@pytest.mark.parametrize("glob", [None, "ledger*.parquet"])
+def test_files_and_folders_that_arrive_later_are_read(spark, glob):
+    ledger = ReconSources.read(spark, data_dir("sf0.001")).ledger.limit(30).cache()
+    root = tempfile.mkdtemp(prefix="mixed-")
+    feed = StreamSource(root, glob).read(spark, "ledger")
+    target = tempfile.mkdtemp(prefix="landed-")
+
+    def land():
+        writer = feed.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{target}/checkpoint")
+        writer.start(f"{target}/rows").awaitTermination()
+        return spark.read.schema(ledger.schema).parquet(f"{target}/rows").count()
+
+    land()
+    _deliver(ledger, root, "ledger-1")
+    assert land() == 30
+    ledger.repartition(2).write.parquet(f"{root}/ledger-2.parquet")
+    assert land() == 60
+
+
 def _source(root, name):
     return StreamSource(os.path.join(root, name), max_files_per_trigger=1)
 
