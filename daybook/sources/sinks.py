@@ -8,10 +8,13 @@ so only that day's partition is rewritten and other days are never touched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from daybook.params import RUN_SUCCEEDED
 from daybook.schemas import KPI, RUN_LOG
+from daybook.sources.workspace import path_exists
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> None:
@@ -33,14 +36,28 @@ def append_kpi(kpi: DataFrame, path: str, fmt: str = "parquet") -> None:
     append_rows(kpi.select(*[f.name for f in KPI.fields]), path, fmt)
 
 
-def publish_kpi(kpi: DataFrame, staging: str, path: str, fmt: str = "parquet") -> list[str]:
+#: Begins the names of a run's files; its id follows.
+_RUN_FILE = "run-"
+
+
+def _run_of(file_name: Column) -> Column:
+    """The id of the run that published a file, or an empty text for files without one."""
+    return F.regexp_extract(file_name, f"^{_RUN_FILE}([0-9a-f]+)-", 1)
+
+
+def publish_kpi(kpi: DataFrame, staging: str, path: str, run_id: str, fmt: str = "parquet") -> list[str]:
     """Adds the run's indicator to the history as files that this run can withdraw again.
 
-    The row is written under ``staging`` first and its finished files are moved
-    into the history, under names that no other run uses. Returns those files.
+    Returns those files. Readers of :func:`read_committed_kpi` see them once the
+    log has a success row of the same run.
     """
-    spark = kpi.sparkSession
-    write_table(kpi.select(*[f.name for f in KPI.fields]), staging, fmt)
+    return _move_in(kpi.select(*[f.name for f in KPI.fields]), staging, path, run_id, fmt)
+
+
+def _move_in(rows: DataFrame, staging: str, path: str, run_id: str, fmt: str) -> list[str]:
+    """Writes ``rows`` under ``staging`` and moves the finished files to ``path``, named for their run."""
+    spark = rows.sparkSession
+    write_table(rows, staging, fmt)
     jvm = spark.sparkContext._jvm
     target = jvm.org.apache.hadoop.fs.Path(path)
     source = jvm.org.apache.hadoop.fs.Path(staging)
@@ -50,7 +67,7 @@ def publish_kpi(kpi: DataFrame, staging: str, path: str, fmt: str = "parquet") -
     for status in fs.listStatus(source):
         name = status.getPath().getName()
         if name.startswith("part-"):
-            file = jvm.org.apache.hadoop.fs.Path(target, name)
+            file = jvm.org.apache.hadoop.fs.Path(target, f"{_RUN_FILE}{run_id}-{name}")
             if not fs.rename(status.getPath(), file):
                 withdraw(spark, moved)
                 raise OSError(f"{file.toString()} could not be published")
@@ -92,8 +109,41 @@ def read_kpi_history(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return read_table(spark, path, KPI, fmt)
 
 
-def append_run_log(row: DataFrame, path: str, fmt: str = "parquet") -> None:
-    append_rows(row.select(*[f.name for f in RUN_LOG.fields]), path, fmt)
+def _by_run(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+    """The table at ``path`` with the id of the run that published each row, as ``run_id``."""
+    rows = spark.read.format(fmt).schema(schema).load(path)
+    return rows.select(*[f.name for f in schema.fields], _run_of(F.col("_metadata.file_name")).alias("run_id"))
+
+
+def read_committed_kpi(spark: SparkSession, path: str, run_log: str, fmt: str = "parquet") -> DataFrame:
+    """The indicator history without rows of runs whose success isn't logged.
+
+    Rows that no run published, such as imported ones, always show.
+    """
+    history = _by_run(spark, path, KPI, fmt)
+    succeeded = _by_run(spark, run_log, RUN_LOG, fmt).where(F.col("status") == RUN_SUCCEEDED)
+    committed = succeeded.select("run_id").where("run_id <> ''").distinct().withColumn("committed", F.lit(True))
+    shown = history.join(committed, "run_id", "left").where("run_id = '' OR committed")
+    return shown.select(*[f.name for f in KPI.fields])
+
+
+def interrupted_runs(spark: SparkSession, path: str, run_log: str, fmt: str = "parquet") -> DataFrame:
+    """Runs that published an indicator and never logged an outcome: ``run_id, run_at``."""
+    published = _by_run(spark, path, KPI, fmt).select("run_id", "run_at").where("run_id <> ''")
+    if path_exists(spark, run_log):
+        published = published.join(_by_run(spark, run_log, RUN_LOG, fmt).select("run_id"), "run_id", "left_anti")
+    return published.distinct()
+
+
+def append_run_log(
+    row: DataFrame, path: str, fmt: str = "parquet", staging: str | None = None, run_id: str = ""
+) -> None:
+    """Adds a row to the run log; with ``run_id``, as the outcome of that run, by way of ``staging``."""
+    row = row.select(*[f.name for f in RUN_LOG.fields])
+    if staging:
+        _move_in(row, staging, path, run_id, fmt)
+    else:
+        append_rows(row, path, fmt)
 
 
 def read_run_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.params import PERIOD_END, RUN_FAILED, RUN_SUCCEEDED
 from daybook.plans.backfill import main as backfill_main
-from daybook.plans.daily_run import PublishTargets, read_sources_from, run_daily
+from daybook.plans.daily_run import INTERRUPTED, PublishTargets, read_sources_from, run_daily
 from daybook.plans.reconcile import Reconciliation
 from daybook.sources import sinks
 from daybook.sources.tables import ReconSources
@@ -63,12 +63,12 @@ def test_a_failed_log_takes_the_indicator_back(spark, monkeypatch, failing_logs)
     run_daily(spark, read_sources_from(spark, data_dir("sf0.001")), PERIOD_END, targets)
     write, failed = sinks.append_run_log, []
 
-    def broken_log(row, path, fmt):
+    def broken_log(row, path, *place):
         # The failures are made up for the test: the success log, then also the failure log.
         if len(failed) < failing_logs:
             failed.append(path)
             raise OSError(f"log unreachable {len(failed)}")
-        write(row, path, fmt)
+        write(row, path, *place)
 
     monkeypatch.setattr(sinks, "append_run_log", broken_log)
     with pytest.raises(OSError, match="log unreachable 1"):
@@ -78,6 +78,29 @@ def test_a_failed_log_takes_the_indicator_back(spark, monkeypatch, failing_logs)
     assert sorted(log) == sorted([RUN_SUCCEEDED] + [RUN_FAILED] * (2 - failing_logs))
 
 
+def test_a_run_that_dies_before_its_log_row_never_shows(spark, monkeypatch):
+    targets = _targets()
+    read = read_sources_from(spark, data_dir("sf0.001"))
+    committed = lambda: sinks.read_committed_kpi(spark, targets.kpi_history, targets.run_log).count()
+    run_daily(spark, read, PERIOD_END, targets)
+
+    class Killed(BaseException):
+        """Made up for the test: an end that no handler of errors sees."""
+
+    def killed(*place):
+        raise Killed
+
+    with monkeypatch.context() as patch, pytest.raises(Killed):
+        patch.setattr(sinks, "append_run_log", killed)
+        run_daily(spark, read, PERIOD_END, targets)
+    assert (sinks.read_kpi_history(spark, targets.kpi_history).count(), committed()) == (2, 1)
+    for runs in (2, 3):
+        run_daily(spark, read, PERIOD_END, targets)
+        assert committed() == runs
+    log = [(r.status, r.error_message) for r in sinks.read_run_log(spark, targets.run_log).collect()]
+    assert sorted(log, key=str) == sorted([(RUN_SUCCEEDED, None)] * 3 + [(RUN_FAILED, INTERRUPTED)], key=str)
+
+
 def test_the_command_line_runs_the_daily_job(spark, capsys):
     from daybook.__main__ import main
 
