@@ -8,7 +8,7 @@ arrive, and repeated ones harmless.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions import as_money_sum, day_of, signed_amount
@@ -73,3 +73,34 @@ def closing_balances_before_and_after(
             as_money_sum(F.sum(F.when(F.col(side), F.col("signed_amount")))).alias(f"balance_{side}"),
         ]
     return versions.groupBy("account_id").agg(*sides)
+
+
+def ledger_history(ledger: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each entry with the time it was in force.
+
+    ``valid_to`` is when the next version took over, NULL for the current one.
+    Cancellations end a version and give no row. The ledger at a moment ``t`` is
+    the rows with ``valid_from <= t`` and ``valid_to`` after ``t`` or NULL.
+
+    One shuffle by entry serves it all: an entry's own values sort before its
+    changes. Versions that were replaced at once, repeated rows among them, have
+    no time in force and go, so neither input needs its repeats removed first.
+    """
+    first = ledger.select(
+        "entry_id", *CHANGEABLE, "entered_at",
+        F.lit(None).cast("timestamp_ntz").alias("changed_at"),
+        F.lit(None).cast("bigint").alias("change_id"),
+        F.lit(False).alias("cancelled"),
+    )
+    later = changes.select(
+        "entry_id", *CHANGEABLE, F.lit(None).cast("timestamp_ntz").alias("entered_at"), "changed_at", "change_id", "cancelled"
+    )
+    in_order = Window.partitionBy("entry_id").orderBy(F.asc_nulls_first("changed_at"), F.asc_nulls_first("change_id"))
+    return (
+        first.unionByName(later)
+        .withColumn("entered_at", F.first("entered_at").over(in_order))
+        .withColumn("valid_from", F.greatest("entered_at", "changed_at"))
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .where("entered_at IS NOT NULL AND NOT cancelled AND (valid_to IS NULL OR valid_to > valid_from)")
+        .select("entry_id", "valid_from", "valid_to", "change_id", *CHANGEABLE)
+    )

@@ -17,7 +17,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.operators import diagnostics, history, matching, monthly, movements
+from daybook.operators import changes, diagnostics, history, matching, monthly, movements
 from daybook.operators import ledger as ledger_ops
 from daybook.params import DAILY_JOB, PERIOD_END, ReconParams
 from daybook.plans import backfill, corrections, dashboard
@@ -226,10 +226,17 @@ def ledger_change_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def ledger_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each ledger entry with the time it was in force."""
+    return changes.ledger_history(
+        read_source(spark, source_dir, "ledger"), read_source(spark, source_dir, "ledger_changes")
+    )
+
+
 def correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Account numbers whose result corrections and cancellations changed, with balances before and after."""
-    changes = read_source(spark, source_dir, "ledger_changes")
-    return corrections.correction_impact(ReconSources.read(spark, source_dir), changes, PERIOD_END)
+    later = read_source(spark, source_dir, "ledger_changes")
+    return corrections.correction_impact(ReconSources.read(spark, source_dir), later, PERIOD_END)
 
 
 # Account lookups and monthly snapshots --------------------------------------

@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from daybook import schemas
-from daybook.operators.changes import closing_balances_before_and_after
+from daybook.operators.changes import closing_balances_before_and_after, ledger_history
 from daybook.params import PERIOD_END
 from daybook.plans.corrections import correction_impact
 from daybook.plans.reconcile import Reconciliation
@@ -45,6 +45,38 @@ EXPECTED = [
 ]
 
 
+def test_each_version_lasts_until_the_next_one(spark):
+    # Change 51 is dated before its entry, so the entry never stood as first recorded.
+    early = (51, 5, False, 1, at(feb(3), 9), -1, money(51), datetime(2026, 2, 1))
+    back = change(22, 2, 8, 22)
+    ledger = spark.createDataFrame([*ENTRIES, ENTRIES[0]], schemas.LEDGER)
+    changes = spark.createDataFrame([*CHANGES, early, back, back], schemas.LEDGER_CHANGES)
+    found = ledger_history(ledger, changes).select("entry_id", "valid_from", "valid_to", "change_id", "amount")
+    on = lambda day, hour=0: datetime(2026, 2, day, hour)
+    expected = [
+        (1, on(1, 10), on(5), None, money(10)),
+        (1, on(5), on(6), 11, money(11)),
+        (1, on(6), None, 12, money(12)),
+        (2, on(1, 10), on(5), None, money(20)),
+        (2, on(8), None, 22, money(22)),
+        (3, on(2, 10), on(5), None, money(30)),
+        (3, on(6), None, 32, None),
+        (4, on(2, 10), on(7), None, money(40)),
+        (4, on(7), None, 42, money(42)),
+        (5, on(3, 10), None, 51, money(51)),
+    ]
+    assert_same_rows(spark_rows(found)[1], expected, "versions")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_current_versions_are_the_merged_ledger(spark, scale):
+    ledger, changes = (read_source(spark, data_dir(scale), name) for name in ("ledger", "ledger_changes"))
+    columns = ("entry_id", "account_id", "posted_at", "direction", "amount")
+    current = ledger_history(ledger, changes).where("valid_to IS NULL").select(*columns)
+    merged = fresh(spark).merge(ledger, changes).select(*columns)
+    assert_same_rows(spark_rows(current)[1], spark_rows(merged)[1], scale)
+
+
 def fresh(spark):
     return ChangedLedger(spark, new_workspace(spark, "changed-ledger"))
 
