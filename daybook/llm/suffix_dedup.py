@@ -46,31 +46,32 @@ def _byte_units(offsets: np.ndarray, data: np.ndarray) -> Units:
 
 def _leading(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The eight bytes from each start on as a number that sorts as they do."""
-    number = np.zeros(len(starts), np.uint64)
-    for i in range(8):
-        number = (number << np.uint64(8)) | data[starts + i]
-    return number
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    # One overlapping number for each byte of the text; only those asked for are read.
+    return np.ndarray(len(data) - 7, ">u8", np.ascontiguousarray(data), strides=(1,))[starts].astype(np.uint64)
 
 
 def _suffix_keys(units: Units, found: Segments) -> np.ndarray:
     return _leading(units.data, found.places)
 
 
-def multikey_runs(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorts strings given as columns of eight-byte characters.
+def multikey_runs(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorts the strings of :data:`STRING_BYTES` bytes at ``starts``, eight bytes at a time.
 
     Returns the order and, in that order, the number of each string's run of
-    equals. Each column only sorts strings that all columns before it left equal.
+    equals. Further bytes are read only of strings that all bytes before left equal.
     """
-    order = np.argsort(keys[0], kind="stable")
-    first = keys[0][order]
+    first = _leading(data, starts)
+    order = np.argsort(first)
+    first = first[order]
     run = np.cumsum(np.r_[False, first[1:] != first[:-1]])
-    for column in keys[1:]:
+    for at in (*range(8, STRING_BYTES - 8, 8), STRING_BYTES - 8):
         same = run[1:] == run[:-1]
         tied = np.flatnonzero(np.r_[False, same] | np.r_[same, False])
         if not len(tied):
             break
-        values = column[order[tied]]
+        values = _leading(data, starts[order[tied]] + at)
         within = np.lexsort((values, run[tied]))
         order[tied] = order[tied][within]
         values = values[within]
@@ -83,8 +84,7 @@ def multikey_runs(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 def _seen_before(arrived: Arrived) -> np.ndarray:
     starts = ranges(arrived.offsets[:-1], arrived.counts)
     docs = np.repeat(arrived.docs, arrived.counts)
-    columns = [_leading(arrived.data, starts + i) for i in (*range(0, STRING_BYTES - 8, 8), STRING_BYTES - 8)]
-    order, run = multikey_runs(columns)
+    order, run = multikey_runs(arrived.data, starts)
     least = np.minimum.reduceat(docs[order], np.flatnonzero(np.r_[True, run[1:] != run[:-1]]))
     seen = np.empty(len(docs), bool)
     seen[order] = docs[order] > least[run]
