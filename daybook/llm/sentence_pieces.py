@@ -31,7 +31,10 @@ MARK = "▁"
 _WORDS = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+").findall
 
 #: Words that a process remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
+
+#: Rows whose texts are decoded before they are sent on.
+DECODED_ROWS = 500
 
 #: A character without a piece costs this much more than the rarest piece.
 UNKNOWN_PENALTY = 10.0
@@ -67,7 +70,7 @@ class PieceEncoder:
         self.least = min(self.scores.values(), default=0.0) - UNKNOWN_PENALTY
         # Words may be encoded apart only if no piece has a mark behind another character.
         self.by_word = not any(MARK in piece.lstrip(MARK) for piece in self.pieces)
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 17)(self._fits)
         self.known: dict[str, list[int]] = {}
 
     def _merge(self, text: str) -> list[str]:
@@ -172,7 +175,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None) -> DataFrame:
 
     def encode(batches):
         encoder = piece_encoder(shared.value)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=512 << 10):
             ids = encoder.encode(block.column("text").fill_null("").to_pylist())
             yield pa.record_batch([block.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "piece_ids"])
 
@@ -184,9 +187,11 @@ def decode_pieces(encoded: DataFrame, model: str | None = None) -> DataFrame:
     shared = _share_model(encoded, model)
 
     def decode(batches):
-        known = piece_encoder(shared.value).model
+        model = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
         for batch in batches:
-            ids = [x or [] for x in batch.column("piece_ids").to_pylist()]
-            yield pa.record_batch([*batch.columns, pa.array(known.decode(ids), pa.string())], names=[*batch.schema.names, "text"])
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                rows = batch.slice(at, DECODED_ROWS)
+                texts = [model.decode(ids.as_py() or []) for ids in rows.column("piece_ids")]
+                yield pa.record_batch([*rows.columns, pa.array(texts, pa.string())], names=[*rows.schema.names, "text"])
 
     return encoded.select("doc_id", "piece_ids").mapInArrow(decode, "doc_id long, piece_ids array<int>, text string")
