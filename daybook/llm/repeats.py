@@ -106,12 +106,16 @@ def segments(units: Units, windows: Windows) -> Segments:
         span *= 2
     if span < width:
         least = np.minimum(least[: span - width], least[width - span :])
-    firsts = ranges(units.rows[:-1], n)
-    rows = np.repeat(np.arange(len(n)), n)
-    places = (least[firsts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    begins = np.flatnonzero(np.r_[True, (places[1:] != places[:-1]) | (rows[1:] != rows[:-1])])
-    places = places[begins]
-    return Segments(rows[begins], firsts[begins], np.diff(np.r_[begins, len(firsts)]), grams[places], places)
+    least = least.astype(np.uint32)
+    # A text's last units begin no window, so windows of two texts are never neighbours.
+    whole = np.repeat(np.tile([True, False], len(n)), np.stack([n, np.diff(units.rows) - n], axis=1).ravel())[: len(least)]
+    begins, ends = whole.copy(), whole.copy()
+    begins[1:] &= (least[1:] != least[:-1]) | ~whole[:-1]
+    ends[:-1] &= begins[1:] | ~whole[1:]
+    firsts = np.flatnonzero(begins)
+    places = least[firsts].astype(np.int64)
+    rows = np.searchsorted(units.rows, firsts, side="right") - 1
+    return Segments(rows, firsts, np.flatnonzero(ends) + 1 - firsts, grams[places], places)
 
 
 def stage_blocks(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -103,7 +103,8 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for i in range(size):
-        total = total * np.uint64(_ODD) + hashes[i : i + n]
+        total *= np.uint64(_ODD)
+        total += hashes[i : i + n]
     return mix(total)
 
 
