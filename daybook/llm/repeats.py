@@ -249,12 +249,26 @@ def _single_windows(found: Segments, split: np.ndarray) -> Segments:
 #: Text of segments that one task compares.
 SEGMENT_BYTES_PER_BUCKET = 4 << 20
 
+#: Text of segments that a task gathers from its blocks before it sends them, so that each bucket gets few pieces.
+SEGMENT_BYTES_AT_A_TIME = 24 << 20
+
 _SHIPPED = pa.schema(
     [("key", pa.uint64()), ("text", pa.large_binary()), ("count", pa.int32()), ("place", pa.int32())]
-    + [("doc", pa.int64()), ("row", pa.int32()), ("first", pa.int32())]
+    + [("doc", pa.int64()), ("block", pa.int64()), ("row", pa.int32()), ("first", pa.int32())]
 )
 
 
+def _pieces(gathered: list[tuple[np.ndarray, pa.RecordBatch]]) -> pa.RecordBatch:
+    """One piece for each bucket (``bucket, block, data``; no block) from several blocks' segments, each sorted by the buckets beside them."""
+    names = np.unique(np.concatenate([buckets for buckets, _ in gathered]))
+    cuts = np.stack([np.r_[np.searchsorted(buckets, names), len(buckets)] for buckets, _ in gathered])
+    data = []
+    for i in range(len(names)):
+        own = [sent.slice(a, b - a) for (_, sent), a, b in zip(gathered, cuts[:, i], cuts[:, i + 1]) if a < b]
+        data.append(_packed(pa.concat_batches(own)))
+    return pa.record_batch([pa.array(names, pa.int32()), pa.nulls(len(names), pa.int64()), pa.array(data, pa.binary())], names=["bucket", "block", "data"])
+
+
 def _packed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -288,6 +302,7 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
     borders = splitters(blocks, total // SEGMENT_BYTES_PER_BUCKET + 1)
 
     def ship(batches):
+        gathered, size = [], 0
         for row in _each_row(batches):
             if row["shared"] is None:
                 continue
@@ -324,27 +339,26 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
                 buckets = np.where(single, n + (keys % np.uint64(n)).astype(np.int64), buckets)
             buckets = np.where(goes, buckets, -1)
             order = np.lexsort((keys, buckets))[np.count_nonzero(~goes) :]
-            columns = [keys, texts, found.counts, found.places - found.firsts, ids, found.rows, first]
+            home = np.full(len(keys), row["block"])
+            columns = [keys, texts, found.counts, found.places - found.firsts, ids, home, found.rows, first]
             sent = pa.record_batch(
                 [c.take(pa.array(order)) if isinstance(c, pa.Array) else pa.array(c[order], f.type) for c, f in zip(columns, _SHIPPED)],
                 schema=_SHIPPED,
             )
-            names, begins = np.unique(buckets[order], return_index=True)
-            cuts = np.r_[begins, len(order)]
-            yield pa.record_batch(
-                [
-                    pa.array(names, pa.int32()),
-                    pa.array([row["block"]] * len(names), pa.int64()),
-                    pa.array([_packed(sent.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-                    pa.array([settled] + [b""] * (len(names) - 1), pa.binary()),
-                ],
-                names=["bucket", "block", "data", "settled"],
-            )
+            gathered.append((buckets[order], sent))
+            size += sent.nbytes
+            if settled:
+                yield pa.record_batch([pa.array(buckets[order[:1]], pa.int32()), pa.array([row["block"]]), pa.array([settled], pa.binary())], names=["bucket", "block", "data"])
+            if size > SEGMENT_BYTES_AT_A_TIME:
+                yield _pieces(gathered)
+                gathered, size = [], 0
+        if gathered:
+            yield _pieces(gathered)
 
     def compare(table: pa.Table) -> pa.Table:
-        parts = [unpack_block(x.as_py()) for x in table.column("data")]
-        source = np.repeat(np.arange(len(parts)), [p.num_rows for p in parts])
-        every = pa.Table.from_batches(parts)
+        # Rows with a block hold spans that it settled itself.
+        settled = table.filter(pc.is_valid(table.column("block"))).select(["block", "data"]).rename_columns(["block", "spans"])
+        every = pa.Table.from_batches([unpack_block(x.as_py()) for x in table.filter(pc.is_null(table.column("block"))).column("data")])
         order = np.argsort(every.column("key").to_numpy(), kind="stable")
         rows, firsts, counts = (every.column(c).to_numpy()[order] for c in ("row", "first", "count"))
         keys = every.column("key").to_numpy()[order]
@@ -373,14 +387,13 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
         lengths = np.diff(np.r_[begins, len(seen)])
         begins, lengths = begins[seen[begins]], lengths[seen[begins]]
         spans = np.stack([rows[owner[begins]], firsts[owner[begins]] + window[begins], lengths], axis=1).astype("<i4")
-        home = source[order][owner[begins]]
+        home = every.column("block").to_numpy()[order[owner[begins]]]
         by_home = np.argsort(home, kind="stable")
-        cuts = np.searchsorted(home[by_home], np.arange(len(parts) + 1))
-        found = [spans[by_home[a:b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-        settled = table.column("settled").to_pylist()
-        return pa.table({"block": table.column("block"), "spans": pa.array([a + b for a, b in zip(found, settled)], pa.binary())})
+        blocks, firsts = np.unique(home[by_home], return_index=True)
+        found = [part.tobytes() for part in np.split(spans[by_home], firsts[1:])] if len(blocks) else []
+        return pa.concat_tables([settled, pa.table({"block": pa.array(blocks, pa.int64()), "spans": pa.array(found, pa.binary())})])
 
-    shipped = asking.select("block", "data", "shared", "buckets").mapInArrow(ship, "bucket int, block long, data binary, settled binary")
+    shipped = asking.select("block", "data", "shared", "buckets").mapInArrow(ship, "bucket int, block long, data binary")
     compared = shipped.groupBy("bucket").applyInArrow(compare, "block long, spans binary")
     return compared.groupBy("block").agg(F.collect_list("spans").alias("spans"))
 

@@ -74,6 +74,14 @@ def test_a_line_that_most_documents_hold_is_compared_in_parts(spark, monkeypatch
     assert {r.doc_id: r.kept for r in remove_repeated_windows(docs).collect()} == expected
 
 
+def test_blocks_sent_together_give_each_bucket_one_piece():
+    blocks = [pa.record_batch([pa.array([10 * i, 10 * i + 1, 10 * i + 2])], names=["key"]) for i in range(3)]
+    sent = repeats._pieces([(np.array(buckets), rows) for buckets, rows in zip([[0, 0, 4], [4, 4, 4], [0, 2, 4]], blocks)])
+    assert sent.column("bucket").to_pylist() == [0, 2, 4]
+    found = [repeats.unpack_block(x.as_py()).column("key").to_pylist() for x in sent.column("data")]
+    assert found == [[0, 1, 20], [21], [2, 10, 11, 12, 22]]
+
+
 def _smallest_linked(nodes, linked) -> dict:
     label = {node: node for node in nodes}
     for a, b in linked:
