@@ -1,10 +1,11 @@
 """Near-duplicate documents by the Jaccard similarity of their word n-grams.
 
 If two sets are similar enough, any k more than the usual prefix of each, in one
-global order, hold k common tokens. Any order will do; here the tokens that a
-sample shows to be common come last, so that few prefixes hold them. So documents are indexed by the single rare
-tokens of that extended prefix, and by pairs of its frequent tokens (k is 2): a
-similar pair shares a rare token or a pair of frequent ones.
+global order, hold k common tokens. Any order will do; here the tokens that the
+corpus holds most often come last, so that few prefixes hold them. So documents
+are indexed by the single rare tokens of that extended prefix, and by pairs of its
+frequent tokens (k is 2): a similar pair shares a rare token or a pair of frequent
+ones.
 
 Documents under the same index entry are compared by size and by a parity bitmap
 of their sets, which bounds the number of differing tokens from below. What is
@@ -27,10 +28,9 @@ from daybook.sources.workspace import stage
 #: Tokens in more documents than this are indexed in pairs.
 FREQUENT = 100
 
-#: Text searched for tokens that are common, in how many of its documents they must be, and how many are kept.
-SAMPLE_BYTES = 16 << 20
-SAMPLE_DOCS = 4
-COMMON_TOKENS = 200_000
+#: Counters for the tokens of all documents, and how many of them are added up at once.
+COUNTERS = 1 << 20
+COUNTERS_AT_A_TIME = 1 << 13
 
 #: Documents compared in one task; larger groups are cut into tiles.
 GROUP_ROWS = 4000
@@ -42,6 +42,9 @@ _COLUMNS_AT_A_TIME = 1024
 
 _WORDS_AT_A_TIME = 1 << 20
 
+#: Text whose n-grams are found at once; longer single texts are handled whole.
+_BYTES_AT_A_TIME = 1 << 19
+
 
 def _lower(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
@@ -52,6 +55,19 @@ def shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.
 
     A text of fewer words has its whole sequence as its one n-gram.
     """
+    cuts = np.searchsorted(offsets, np.arange(_BYTES_AT_A_TIME, len(data), _BYTES_AT_A_TIME), side="right") - 1
+    cuts = np.unique(np.r_[0, cuts, len(offsets) - 1])
+    if len(cuts) < 3:
+        return _shingle_sets(offsets, data, words)
+    parts = [
+        _shingle_sets(offsets[a : b + 1] - offsets[a], data[offsets[a] : offsets[b]], words)
+        for a, b in zip(cuts[:-1], cuts[1:])
+    ]
+    sizes = np.concatenate([np.diff(sets) for _, sets in parts])
+    return np.concatenate([values for values, _ in parts]), np.r_[0, np.cumsum(sizes)]
+
+
+def _shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     data = _lower(data)
     starts, ends, rows = word_spans(offsets, data)
     hashes = span_hashes(data, starts, ends)
@@ -69,46 +85,51 @@ def shingle_sets(offsets: np.ndarray, data: np.ndarray, words: int) -> tuple[np.
     return values, np.searchsorted(owners, np.arange(len(n) + 1))
 
 
-def _common_tokens(blocks: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Tokens that many documents of a sample hold, ascending, and how many do.
+def _counter(tokens: np.ndarray) -> np.ndarray:
+    return (tokens % np.uint64(COUNTERS)).astype(np.int64)
+
 
-    The sample and the number of tokens are bounded. Both only shape the order of
-    tokens, on which the work depends and the result does not.
+def token_counts(blocks: DataFrame, words: int) -> np.ndarray:
+    """How many sets of the whole corpus hold the tokens of each counter.
+
+    Tokens that share a counter count together, so the result has one size for any
+    corpus. A common token still stands out from the even sum of many rare ones.
     """
-    total = blocks.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    limit = np.uint64(min(SAMPLE_BYTES / max(total, 1), 1) * ((1 << 64) - 2048))
 
     def count(batches):
+        counts = np.zeros(COUNTERS, np.int64)
         for row in _each_row(batches):
-            docs = unpack_block(row["data"])
-            drawn = mix(docs.column("doc_id").fill_null(0).to_numpy().astype(np.uint64) + np.uint64(1)) <= limit
-            values, _ = shingle_sets(*column_bytes(docs.filter(pa.array(drawn)).column("text")), words)
-            values, counts = np.unique(values, return_counts=True)
-            yield pa.record_batch([pa.array(values.view(np.int64)), pa.array(counts)], names=["token", "n"])
-
-    counted = blocks.select("data").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-    found = counted.filter(F.col("n") >= SAMPLE_DOCS).orderBy(F.desc("n"), "token").limit(COMMON_TOKENS).toArrow()
-    tokens = found.column("token").to_numpy().view(np.uint64)
-    order = np.argsort(tokens)
-    return tokens[order], found.column("n").to_numpy()[order]
-
-
-def _prefixes(
-    values: np.ndarray, sets: np.ndarray, percent: int, common: tuple[np.ndarray, np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
+            values, _ = shingle_sets(*column_bytes(unpack_block(row["data"]).column("text")), words)
+            counts += np.bincount(_counter(values), minlength=COUNTERS)
+        parts = counts.astype("<u4").reshape(-1, COUNTERS_AT_A_TIME)
+        yield pa.record_batch(
+            [pa.array(np.arange(len(parts))), pa.array([pa.compress(part.tobytes(), "zstd", asbytes=True) for part in parts], pa.binary())],
+            names=["part", "counts"],
+        )
+
+    def add(table: pa.Table) -> pa.Table:
+        total = np.zeros(COUNTERS_AT_A_TIME, np.int64)
+        for part in table.column("counts"):
+            total += np.frombuffer(pa.decompress(part.as_py(), 4 * COUNTERS_AT_A_TIME, "zstd"), "<u4")
+        return pa.table({"part": table.column("part")[:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "part long, counts binary"
+    counted = blocks.select("data").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema)
+    counts = np.zeros((COUNTERS // COUNTERS_AT_A_TIME, COUNTERS_AT_A_TIME), np.int64)
+    for row in counted.collect():
+        counts[row.part] = np.frombuffer(row.counts, np.int64)
+    return counts.ravel()
+
+
+def _prefixes(values: np.ndarray, sets: np.ndarray, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of every set's extended prefix among ``values``, and their number per set.
 
-    Tokens count in order of their number in ``common``, others first, and then of their hash.
+    Tokens count in order of their counter in ``counts`` and then of their hash.
     """
     sizes = np.diff(sets)
     lengths = np.minimum(sizes, sizes + (-percent * sizes) // 100 + 2)
-    tokens, counts = common
-    if not len(tokens) or not len(values):
-        return ranges(sets[:-1], lengths), lengths
-    at = np.minimum(np.searchsorted(tokens, values), len(tokens) - 1)
-    rank = np.where(tokens[at] == values, counts[at], 0)
     owners = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.argsort(owners * (int(counts.max()) + 1) + rank, kind="stable")
+    order = np.lexsort((counts[_counter(values)], owners))
     return order[ranges(sets[:-1], lengths)], lengths
 
 
@@ -120,20 +141,20 @@ def _bitmap(tokens: np.ndarray) -> bytes:
 
 def _sketches(blocks: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document: the size, sums and bitmap of its set, and the prefix tokens that other documents share."""
-    common = blocks.sparkSession.sparkContext.broadcast(_common_tokens(blocks, words))
+    counts = blocks.sparkSession.sparkContext.broadcast(token_counts(blocks, words))
 
     def sets_of(docs):
         return shingle_sets(*column_bytes(docs.column("text")), words)
 
     def prefix(docs):
         values, sets = sets_of(docs)
-        return values[_prefixes(values, sets, percent, common.value)[0]]
+        return values[_prefixes(values, sets, percent, counts.value)[0]]
 
     def sketch(batches):
         for row in _each_row(batches):
             docs = unpack_block(row["data"])
             values, sets = sets_of(docs)
-            places, lengths = _prefixes(values, sets, percent, common.value)
+            places, lengths = _prefixes(values, sets, percent, counts.value)
             shared = shared_flags(values[places], row["shared"], row["buckets"])
             tokens = values[places[shared]].view(np.int64)
             bounds = np.r_[0, np.cumsum(shared)][np.r_[0, np.cumsum(lengths)]]

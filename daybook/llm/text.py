@@ -52,7 +52,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below n."""
     known = _powers.get(base)
     if known is None or len(known) < n:
-        size = max(BLOCK_BYTES + (1 << 17), n)
+        size = n + (1 << 17)
         known = np.full(size, base, np.uint64)
         known[0] = 1
         known = np.multiply.accumulate(known)

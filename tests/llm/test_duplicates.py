@@ -7,12 +7,14 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from daybook.llm import repeats, suffix_dedup, window_dedup
+from daybook.llm import ngram_join, repeats, suffix_dedup, window_dedup
 from daybook.llm.embeddings import near_duplicates
 from daybook.llm.groups import stars
 from daybook.llm.ngram_join import _bitmap, _by_bitmap, similar_documents
 from daybook.llm.suffix_dedup import remove_repeated_strings
+from daybook.llm.text import column_bytes
 from daybook.llm.window_dedup import remove_repeated_windows
 from tests.llm.texts import SCHEMA, documents
 
@@ -114,6 +116,19 @@ def test_similar_documents_share_a_component(spark, words, percent):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_tokens_of_every_document_are_counted(spark, monkeypatch):
+    texts = [text or "" for _, text, _, _ in documents(7, 80)]
+    whole, bounds = ngram_join.shingle_sets(*column_bytes(pa.array(texts)), 3)
+    monkeypatch.setattr(ngram_join, "_BYTES_AT_A_TIME", 1000)
+    parted, parted_bounds = ngram_join.shingle_sets(*column_bytes(pa.array(texts)), 3)
+    assert (whole == parted).all() and (bounds == parted_bounds).all()
+    blocks = repeats.stage_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    # What a sample would hold of a corpus far larger than this one: nothing.
+    huge = blocks.withColumn("size", F.lit(1 << 50))
+    expected = np.bincount((whole % np.uint64(ngram_join.COUNTERS)).astype(np.int64), minlength=ngram_join.COUNTERS)
+    assert (ngram_join.token_counts(huge, 3) == expected).all()
+
+
 def test_stars_join_the_nodes_that_edges_join():
     rng = np.random.default_rng(3)
     chain = np.arange(50), np.arange(1, 51)
