@@ -38,6 +38,15 @@ _CURRENT = T.StructType(
 )
 
 
+def one_of_each(rows: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, which few rows share.
+
+    Rows are dealt by key first. Otherwise every task would sort all it reads, and
+    spill it, to find copies that mostly aren't there.
+    """
+    return rows.repartition(key).dropDuplicates([key])
+
+
 @dataclass(frozen=True)
 class ChangedLedger:
     """The tables of one landed ledger, created empty where they are missing.
@@ -92,7 +101,7 @@ class ChangedLedger:
         """
         table = self._table(name, rows.schema)
         known = table.where(F.col(recorded) >= rows.select(F.min(recorded)).scalar()).select(key)
-        new = rows.dropDuplicates([key]).join(known, key, "left_anti")
+        new = one_of_each(rows, key).join(known, key, "left_anti")
         new.hint("rebalance", *parts).write.mode("append").partitionBy(*parts).parquet(self._path(name))
 
     def _rebuild(self, periods: DataFrame) -> None:

@@ -11,7 +11,7 @@ from daybook.operators.changes import closing_balances_before_and_after, ledger_
 from daybook.params import PERIOD_END
 from daybook.plans.corrections import correction_impact
 from daybook.plans.reconcile import Reconciliation
-from daybook.sources.changed_ledger import ChangedLedger
+from daybook.sources.changed_ledger import ChangedLedger, one_of_each
 from daybook.sources.tables import ReconSources, read_source
 from daybook.sources.workspace import new_workspace
 from tests.builders import at, feb, money
@@ -110,6 +110,15 @@ def test_order_batches_and_repeats_do_not_matter(spark, seed):
     assert_same_rows(spark_rows(landed.read())[1], EXPECTED, f"seed {seed}")
 
 
+def test_copies_are_looked_for_only_after_rows_were_dealt_by_key(spark):
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (1, "a"), (None, "c"), (None, "c")], "entry_id long, memo string")
+    found = one_of_each(rows, "entry_id")
+    above, *below = found._jdf.queryExecution().executedPlan().toString().split("Exchange ")
+    assert "Aggregate" in above and len(below) == 1
+    assert "Aggregate" not in below[0] and "Sort" not in below[0]
+    assert sorted(tuple(r)[::-1] for r in found.collect()) == [("a", 1), ("b", 2), ("c", None)]
+
+
 def test_an_unused_ledger_is_empty(spark):
     assert fresh(spark).merge().count() == 0
 
