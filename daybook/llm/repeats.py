@@ -14,7 +14,9 @@ more. That gives four steps:
 4. The answers go back to their blocks.
 
 A block settles equal segments of its own documents first and sends one of them,
-so a passage that a third of all documents hold travels once for each block.
+so a passage that a third of all documents hold travels once for each block. Where
+segments of all blocks meet, equal ones are settled the same way, and only the
+windows of different segments are sorted.
 Where such a passage begins and ends, though, windows also hold each document's
 own text and all differ. An anchor with more segments than one task should hold
 is therefore split: its windows travel singly, dealt by a hash of their whole text.
@@ -269,6 +271,14 @@ def _pieces(gathered: list[tuple[np.ndarray, pa.RecordBatch]]) -> pa.RecordBatch
     return pa.record_batch([pa.array(names, pa.int32()), pa.nulls(len(names), pa.int64()), pa.array(data, pa.binary())], names=["bucket", "block", "data"])
 
 
+def held_earlier(texts: pa.Array, docs: np.ndarray) -> np.ndarray:
+    """Which segments a smaller document holds as a whole, so that all their windows are settled."""
+    same = texts.dictionary_encode().indices.to_numpy()
+    least = np.full(same.max(initial=-1) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, same, docs)
+    return docs > least[same]
+
+
 def _packed(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
@@ -322,10 +332,7 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
                 [None, pa.py_buffer(np.r_[0, np.cumsum(ends - starts)]), pa.py_buffer(units.data[ranges(starts, ends - starts)])],
             )
             # Of equal segments, those of the smallest document travel; the others are settled.
-            same = texts.dictionary_encode().indices.to_numpy()
-            least = np.full(same.max() + 1, np.iinfo(np.int64).max)
-            np.minimum.at(least, same, ids)
-            goes = ids == least[same]
+            goes = ~held_earlier(texts, ids)
             first = found.firsts - units.rows[found.rows]
             settled = np.stack([found.rows, first, found.counts], axis=1)[~goes].astype("<i4").tobytes()
             keys = windows.keys(units, found)
@@ -335,8 +342,7 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
             buckets -= (found.anchors % alike.astype(np.uint64)).astype(np.int64)
             if single.any():
                 keys = np.where(single, span_hashes(units.data, starts, ends), keys)
-                n = len(borders) + 1
-                buckets = np.where(single, n + (keys % np.uint64(n)).astype(np.int64), buckets)
+                buckets = np.where(single, (keys % np.uint64(len(borders) + 1)).astype(np.int64), buckets)
             buckets = np.where(goes, buckets, -1)
             order = np.lexsort((keys, buckets))[np.count_nonzero(~goes) :]
             home = np.full(len(keys), row["block"])
@@ -359,6 +365,9 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
         # Rows with a block hold spans that it settled itself.
         settled = table.filter(pc.is_valid(table.column("block"))).select(["block", "data"]).rename_columns(["block", "spans"])
         every = pa.Table.from_batches([unpack_block(x.as_py()) for x in table.filter(pc.is_null(table.column("block"))).column("data")])
+        gone = held_earlier(every.column("text").combine_chunks(), every.column("doc").to_numpy())
+        whole = every.select(["block", "row", "first", "count"]).filter(pa.array(gone))
+        every = every.filter(pa.array(~gone))
         order = np.argsort(every.column("key").to_numpy(), kind="stable")
         rows, firsts, counts = (every.column(c).to_numpy()[order] for c in ("row", "first", "count"))
         keys = every.column("key").to_numpy()[order]
@@ -387,7 +396,8 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
         lengths = np.diff(np.r_[begins, len(seen)])
         begins, lengths = begins[seen[begins]], lengths[seen[begins]]
         spans = np.stack([rows[owner[begins]], firsts[owner[begins]] + window[begins], lengths], axis=1).astype("<i4")
-        home = every.column("block").to_numpy()[order[owner[begins]]]
+        spans = np.r_[spans, np.stack([whole.column(c).to_numpy() for c in ("row", "first", "count")], axis=1)]
+        home = np.r_[every.column("block").to_numpy()[order[owner[begins]]], whole.column("block").to_numpy()]
         by_home = np.argsort(home, kind="stable")
         blocks, firsts = np.unique(home[by_home], return_index=True)
         found = [part.tobytes() for part in np.split(spans[by_home], firsts[1:])] if len(blocks) else []

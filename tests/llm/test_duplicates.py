@@ -76,6 +76,16 @@ def test_a_line_that_most_documents_hold_is_compared_in_parts(spark, monkeypatch
     assert {r.doc_id: r.kept for r in remove_repeated_windows(docs).collect()} == expected
 
 
+def test_a_passage_of_many_blocks_is_compared_once(spark, monkeypatch):
+    text = " ".join("".join(random.Random(i).choices("abcdefgh", k=5)) for i in range(200))
+    monkeypatch.setattr(suffix_dedup, "STRINGS", _within(suffix_dedup.STRINGS, len(text) - 49))
+    monkeypatch.setattr(window_dedup, "WORDS", _within(window_dedup.WORDS, 200 - 49))
+    docs = spark.createDataFrame([(i, text) for i in range(40)], "doc_id long, text string").repartition(10, "doc_id")
+    expected = {i: "" if i else text for i in range(40)}
+    assert {r.doc_id: r.kept.decode() for r in remove_repeated_strings(docs).collect()} == expected
+    assert {r.doc_id: r.kept for r in remove_repeated_windows(docs).collect()} == expected
+
+
 def test_blocks_sent_together_give_each_bucket_one_piece():
     blocks = [pa.record_batch([pa.array([10 * i, 10 * i + 1, 10 * i + 2])], names=["key"]) for i in range(3)]
     sent = repeats._pieces([(np.array(buckets), rows) for buckets, rows in zip([[0, 0, 4], [4, 4, 4], [0, 2, 4]], blocks)])
