@@ -26,6 +26,12 @@ REPEAT_WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 
+#: Text handled at a time. Counts and scores take many arrays of its length, times eight.
+BLOCK_BYTES = 1 << 19
+
+#: Counted n-grams that a task holds before it adds up equal ones.
+ROWS_HELD = 1_000_000
+
 #: A band reaches this many typical deviations to either side of the language's median.
 BAND_WIDTH = 5.0
 
@@ -88,7 +94,7 @@ def _count_batches(batches):
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         return keys[first], np.add.reduceat(counts[order], first)
 
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
         offsets, data = column_bytes(block.column("text"))
         if not len(data):
             continue
@@ -96,7 +102,7 @@ def _count_batches(batches):
         keys = _grams(offsets, data) | np.repeat(languages << GRAM_BITS, np.diff(offsets))
         held.append(np.unique(keys, return_counts=True))
         rows += len(held[-1][0])
-        if rows > 4_000_000:
+        if rows > ROWS_HELD:
             held = [merged()]
             rows = len(held[0][0])
     if held:
@@ -214,7 +220,7 @@ def score_documents(docs: DataFrame, model: DataFrame) -> DataFrame:
 
     def score(batches):
         known, keys, logp = shared.value
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
             offsets, data = column_bytes(block.column("text"))
             found = text_features(offsets, data)
             lengths = np.diff(offsets)

@@ -34,7 +34,7 @@ from daybook.llm.tokens import share_tokenizer, word_tokenizer
 from daybook.sources.workspace import stage
 
 #: Text aligned at a time.
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 3 << 19
 
 _MEASURES = "digest binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 _BLOCK = (
@@ -92,6 +92,10 @@ class Aligner:
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._spellings = Spelling(byte_level_tokens(definition)), Spelling(piece_tokens(self._pieces))
 
+    def forget(self) -> None:
+        """Gives back the memory that remembered words take."""
+        self._words.forget()
+
     def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """Ids of all texts, and where each text's ids begin, by either tokenizer."""
         spaced = [b" " + text for text in texts]
@@ -205,6 +209,7 @@ def _aligned_blocks(texts: DataFrame, definition: Broadcast, model: Broadcast) -
             row |= {name: _one_list(pa.array(found[name], pa.int32())) for name in ("ends", "places", "times")}
             row |= {name: _one_list(pa.array(found[name], pa.int64())) for name in ("pairs", "documents")}
             yield pa.RecordBatch.from_pydict(row)
+        aligner.forget()
 
     return texts.mapInArrow(align, _BLOCK)
 

@@ -84,6 +84,7 @@ def section_token_counts(docs: DataFrame, tokenizer: str | None = None) -> DataF
                 ],
                 names=["doc_id", "n_tokens", "section_tokens"],
             )
+        known.forget()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         count, "doc_id long, n_tokens long, section_tokens array<long>"

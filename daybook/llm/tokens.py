@@ -93,9 +93,10 @@ class WordTokenizer:
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [byte for byte in range(256) if byte not in printable]
         self._spelling = dict(zip(others, map(chr, range(256, 256 + len(others)))))
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Gives back the memory that remembered words take."""
         self._places: dict[bytes, int] = {}
         self._ids = np.zeros(0, np.uint32)
         self._ends = np.zeros(1, np.int64)
@@ -150,7 +151,7 @@ class WordTokenizer:
         letters = letters.tobytes()
         distinct = [letters[a:b] for a, b in pairwise(ends.tolist())]
         if len(self._places) > REMEMBERED_WORDS:
-            self._forget()
+            self.forget()
         if new := [word for word in distinct if word not in self._places]:
             self._learn(new)
         places = np.fromiter(map(self._places.__getitem__, distinct), np.int64, len(distinct))
@@ -183,6 +184,8 @@ def encode_blocks(batches, definition: str, end_id: int):
         ended = np.full(len(ids) + len(rows) - 1, end_id, np.uint32)
         ended[ranges((offsets + rows)[:-1], np.diff(offsets))] = ids
         yield block, ended, offsets + rows
+    # Python workers live on after a task, and the next one may need the memory.
+    tokenizer.forget()
 
 
 def id_checksums(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

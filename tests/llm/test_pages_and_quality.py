@@ -6,9 +6,12 @@ import os
 import random
 import re
 import tempfile
+import tracemalloc
 from collections import Counter
 
-from daybook.llm.quality import judge_quality
+import pyarrow as pa
+
+from daybook.llm.quality import _count_batches, judge_quality
 from daybook.llm.warc import page_records, read_archive, write_archive
 from tests.llm.texts import SCHEMA, documents
 
@@ -58,6 +61,16 @@ def test_quality_counts_and_rules(spark):
     assert judge_quality(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_counting_takes_little_memory_beside_the_text():
+    texts = pa.record_batch([pa.array(["the cat sat on a mat and ran " * 300] * 500), pa.array(["en"] * 500)], names=["text", "lang"])
+    tracemalloc.start()
+    counted = list(_count_batches(iter([texts])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(counted[0].column("n").to_pylist()) == 500 * 300 * 29
+    assert peak < 10 * texts.nbytes
+
+
 def test_text_unlike_its_language_is_rejected(spark):
     rng = random.Random(6)
     words = "the cat sat on a mat and then it ran to red barn near old river where nine birds sang all day long".split()

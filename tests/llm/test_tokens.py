@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -15,7 +16,7 @@ from daybook.llm.packing import best_fit_decreasing, pack_documents
 from daybook.llm.sentence_pieces import decode_pieces, encode_pieces, model_file
 from daybook.llm.token_counts import section_token_counts
 from daybook.llm.token_files import pack_ids, read_token_files, token_file_checksums, unpack_ids, write_token_files
-from daybook.llm.tokens import tokenizer_file
+from daybook.llm.tokens import encode_blocks, tokenizer_file, word_tokenizer
 from tests.llm.texts import SCHEMA, documents
 
 
@@ -34,6 +35,14 @@ def _checksum(ids):
     return zlib.crc32(np.array(ids, "<u4").tobytes())
 
 
+def test_a_finished_task_remembers_no_words():
+    with open(tokenizer_file(), encoding="utf-8") as file:
+        definition = file.read()
+    texts = pa.record_batch([pa.array(["one word and another", None])], names=["text"])
+    assert len(list(encode_blocks(iter([texts]), definition, 0))) == 1
+    assert not word_tokenizer(definition)._places
+
+
 def test_packing_matches_one_by_one_best_fit():
     rng = np.random.default_rng(1)
     for _ in range(200):
