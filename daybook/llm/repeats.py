@@ -127,7 +127,7 @@ def stage_blocks(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         block = TaskContext.get().partitionId() << 32
         for rows in text_blocks(batches):
             size = int(column_bytes(rows.column("text"))[0][-1])
-            yield pa.record_batch([pa.array([block]), pa.array([size]), pa.array([_packed(rows)])], names=["block", "size", "data"])
+            yield pa.record_batch([pa.array([block]), pa.array([size]), pa.array([pack_rows(rows)])], names=["block", "size", "data"])
             block += 1
 
     packed = docs.select(F.col("doc_id").cast("long"), "text", *carry).mapInArrow(pack, "block long, size long, data binary")
@@ -267,7 +267,7 @@ def _pieces(gathered: list[tuple[np.ndarray, pa.RecordBatch]]) -> pa.RecordBatch
     data = []
     for i in range(len(names)):
         own = [sent.slice(a, b - a) for (_, sent), a, b in zip(gathered, cuts[:, i], cuts[:, i + 1]) if a < b]
-        data.append(_packed(pa.concat_batches(own)))
+        data.append(pack_rows(pa.concat_batches(own)))
     return pa.record_batch([pa.array(names, pa.int32()), pa.nulls(len(names), pa.int64()), pa.array(data, pa.binary())], names=["bucket", "block", "data"])
 
 
@@ -279,7 +279,8 @@ def held_earlier(texts: pa.Array, docs: np.ndarray) -> np.ndarray:
     return docs > least[same]
 
 
-def _packed(batch: pa.RecordBatch) -> bytes:
+def pack_rows(batch: pa.RecordBatch) -> bytes:
+    """``batch`` compressed, for :func:`unpack_block`."""
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_batch(batch)

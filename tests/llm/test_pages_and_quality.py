@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+import math
 import os
 import random
 import re
@@ -10,8 +11,9 @@ import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 
-from daybook.llm.quality import _count_batches, judge_quality
+from daybook.llm.quality import CHARACTERS, _count_batches, judge_quality, kneser_ney
 from daybook.llm.warc import page_records, read_archive, write_archive
 from tests.llm.texts import SCHEMA, documents
 
@@ -91,3 +93,28 @@ def test_an_ordinary_opening_does_not_save_a_text(spark):
     kept = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
     assert not kept.pop(999)
     assert sum(kept.values()) >= 0.97 * len(kept)
+
+
+def test_every_character_counts_as_itself(spark):
+    rng = random.Random(9)
+    words = "как мала новая алая лодка на волне и над нами белая пена".split()
+    rows = [(i, " ".join(rng.choices(words, k=80)), "ru", None) for i in range(200)]
+    # Made-up junk: letters of an ordinary text in capitals, and only those that UTF-8 writes alike but for one bit.
+    capitals = str.maketrans({chr(c): chr(c - 32) for c in range(0x430, 0x440)})
+    rows.append((999, " ".join(rng.choices(words, k=80)).translate(capitals), "ru", None))
+    kept = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert not kept.pop(999)
+    assert sum(kept.values()) >= 0.97 * len(kept)
+
+
+def test_left_out_ngrams_get_what_shorter_ones_leave(spark):
+    counts = [("aaaa", 3), ("aaab", 1), ("aaac", 0), ("bbba", 0)]
+    found = {r.gram: math.exp(r.logp) for r in kneser_ney(spark.createDataFrame([("en", *x) for x in counts], "lang string, gram string, n long")).collect()}
+    # One n-gram each occurs once and thrice, so discounts are 0.5 and 1.5; any shorter n-gram counts once at most.
+    a, b, c = (0.5 / 2 + 0.5 / CHARACTERS, 0.5 / 2 + 0.5 / CHARACTERS, 0.5 / CHARACTERS)
+    for _ in range(2):
+        a, b, c = 0.25 + 0.5 * a, 0.25 + 0.5 * b, 0.5 * c
+    spare = (1.5 + 0.5) / 4
+    assert found["aaaa"] == pytest.approx(1.5 / 4 + spare * a)
+    assert found["aaab"] == pytest.approx(0.5 / 4 + spare * b)
+    assert found["aaac"] == pytest.approx(spare * c)
