@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from daybook.llm.text import column_bytes, gram_hashes, ranges, span_hashes, text_blocks
+from daybook.llm.text import column_bytes, gram_hashes, ranges, span_bytes, span_hashes, text_blocks
 from daybook.sources.workspace import stage
 
 #: Hashes that one task compares.
@@ -330,7 +330,7 @@ def repeated_windows(blocks: DataFrame, windows: Windows, splitters: Callable[[D
             texts = pa.LargeBinaryArray.from_buffers(
                 pa.large_binary(),
                 len(starts),
-                [None, pa.py_buffer(np.r_[0, np.cumsum(ends - starts)]), pa.py_buffer(units.data[ranges(starts, ends - starts)])],
+                [None, pa.py_buffer(np.r_[0, np.cumsum(ends - starts)]), pa.py_buffer(span_bytes(units.data, starts, ends))],
             )
             # Of equal segments, those of the smallest document travel; the others are settled.
             goes = ~held_earlier(texts, ids)

@@ -113,3 +113,18 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     lengths = np.asarray(lengths, np.int64)
     before = np.cumsum(lengths) - lengths
     return np.repeat(np.asarray(starts, np.int64) - before, lengths) + np.arange(int(lengths.sum()))
+
+
+#: Spans copied at a time; their places take eight times the memory of their bytes, and more while they are made.
+_SPANS_COPIED = 1 << 12
+
+
+def span_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bytes of every span, one span after another."""
+    lengths = ends - starts
+    bounds = np.r_[0, np.cumsum(lengths)].astype(np.int64)
+    copied = np.empty(bounds[-1], np.uint8)
+    for at in range(0, len(starts), _SPANS_COPIED):
+        some = slice(at, at + _SPANS_COPIED)
+        copied[bounds[at] : bounds[min(at + _SPANS_COPIED, len(starts))]] = data[ranges(starts[some], lengths[some])]
+    return copied

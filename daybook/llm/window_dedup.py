@@ -21,7 +21,7 @@ from daybook.llm.repeats import (
     stage_blocks,
     without_repeats,
 )
-from daybook.llm.text import column_bytes, ranges, span_hashes, word_spans
+from daybook.llm.text import column_bytes, ranges, span_bytes, span_hashes, word_spans
 
 WINDOW_WORDS = 50
 
@@ -62,7 +62,7 @@ def _seen_before(arrived: Arrived) -> np.ndarray:
     words = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(),
         len(starts),
-        [None, pa.py_buffer(np.r_[0, np.cumsum(lengths)]), pa.py_buffer(arrived.data[ranges(starts, lengths)])],
+        [None, pa.py_buffer(np.r_[0, np.cumsum(lengths)]), pa.py_buffer(span_bytes(arrived.data, starts, ends))],
     )
     names = words.dictionary_encode().indices.to_numpy().astype(np.int64)
     windows = run_names(names, WINDOW_WORDS)[ranges(rows[:-1], arrived.counts)]
@@ -96,7 +96,7 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
         units = _word_units(*column_bytes(docs.column("text")))
         stays = np.flatnonzero(~covered_units(spans, units.rows, WINDOW_WORDS))
         lengths = units.ends[stays] - units.starts[stays] + 1
-        kept = units.data[ranges(units.starts[stays], lengths)]
+        kept = span_bytes(units.data, units.starts[stays], units.ends[stays] + 1)
         edges = np.searchsorted(stays, units.rows)
         bounds = np.r_[0, np.cumsum(lengths)][edges]
         text = kept.tobytes()

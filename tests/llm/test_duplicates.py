@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -14,7 +15,7 @@ from daybook.llm.embeddings import near_duplicates
 from daybook.llm.groups import stars
 from daybook.llm.ngram_join import _bitmap, _by_bitmap, similar_documents
 from daybook.llm.suffix_dedup import remove_repeated_strings
-from daybook.llm.text import column_bytes
+from daybook.llm.text import column_bytes, span_bytes
 from daybook.llm.window_dedup import remove_repeated_windows
 from tests.llm.texts import SCHEMA, documents
 
@@ -192,3 +193,16 @@ def test_vectors_link_by_cosine_within_a_label(spark):
         assert r.component_id == component[r.vec_id]
         assert r.kept == (r.vec_id == r.component_id)
     assert links
+
+
+def test_copying_spans_takes_little_memory_beside_their_bytes():
+    data = np.random.default_rng(4).integers(0, 256, 500_000, np.uint8)
+    starts = np.arange(0, len(data) - 70, 7)
+    ends = starts + np.arange(len(starts)) % 70
+    tracemalloc.start()
+    copied = span_bytes(data, starts, ends)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert copied.tobytes() == b"".join(data[a:b].tobytes() for a, b in zip(starts, ends))
+    assert peak < 5 * copied.nbytes
+    assert not len(span_bytes(data, starts[:0], ends[:0]))
